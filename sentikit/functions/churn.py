@@ -49,16 +49,16 @@ def parse_select_list(key: str = "subscriber_id") -> list[str]:
     return items
 
 
+NEEDED_COLUMNS = ("age", "monthly_usage", "satisfaction", "monthly_charge", "plan", "contract_term")
+VALID_SQL = " AND ".join(f"{c} IS NOT NULL" for c in NEEDED_COLUMNS)
+
+
 def parse_churn(df: DataFrame, key: str = "subscriber_id") -> DataFrame:
     """Typed churn rows with ``valid`` true when every feature reads."""
-    typed = df.selectExpr(*parse_select_list(key))
-    needed = ["age", "monthly_usage", "satisfaction", "monthly_charge", "plan", "contract_term"]
-    valid = F.lit(True)
-    for c in needed:
-        valid = valid & F.col(c).isNotNull()
-    return typed.withColumn("valid", valid)
+    return df.selectExpr(*parse_select_list(key)).withColumn("valid", F.expr(VALID_SQL))
 
 
 def parse_statement(key: str = "subscriber_id") -> str:
-    """A SQLTransformer statement that types the export and keeps other columns out."""
-    return "SELECT " + ", ".join(parse_select_list(key)) + " FROM __THIS__"
+    """A SQLTransformer statement that types the export, ``valid`` included."""
+    inner = "SELECT " + ", ".join(parse_select_list(key)) + " FROM __THIS__"
+    return f"SELECT *, {VALID_SQL} AS valid FROM ({inner})"
