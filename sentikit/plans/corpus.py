@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentikit.functions.text import clean_text, strip_markup
+from sentikit.functions.text import ENGLISH_STOP_WORDS, clean_text, strip_markup
 from sentikit.operators import profile
 from sentikit.operators.features import kept_reviews, label_indexer, term_buckets, with_tokens
 from sentikit.sources.tables import REVIEW_CORPUS, read_table
@@ -144,3 +144,100 @@ def index_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each kept row with its numeric class index."""
     kept = kept_reviews(corpus(spark, data_dir)).select("review_id", "sentiment")
     return label_indexer().fit(kept).transform(kept)
+
+
+# -- reference SQL (DuckDB), used by the tests to check the queries above ----
+
+_KEPT = "review IS NOT NULL AND sentiment IS NOT NULL"
+# Java's '.' stops at these line ends; RE2's only at LF, so they are listed.
+_STRIP_SQL = "regexp_replace(review, '<[^\\n\\r\\x{0085}\\x{2028}\\x{2029}]*/>', '', 'g')"
+_CLEAN_SQL = (
+    f"lower(regexp_replace(regexp_replace({_STRIP_SQL}, '[^A-Za-z ]+', '', 'g'), ' +', ' ', 'g'))"
+)
+_WORDS_SQL = f"list_filter(string_split_regex({_CLEAN_SQL}, '[^a-zA-Z0-9_]'), lambda t: t <> '')"
+_STOP_LIST_SQL = "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in ENGLISH_STOP_WORDS) + "]"
+_FILTERED_SQL = f"list_filter({_WORDS_SQL}, lambda t: NOT list_contains({_STOP_LIST_SQL}, lower(t)))"
+
+ROW_COUNTS_SQL = """
+SELECT count(*) AS rows_read,
+       count(*) FILTER (WHERE review_id IS NOT NULL AND title_id IS NOT NULL AND review IS NOT NULL
+                        AND sentiment IS NOT NULL AND written_at IS NOT NULL
+                        AND uploaded_at IS NOT NULL AND source_file IS NOT NULL) AS rows_complete
+FROM review_corpus
+"""
+
+NULL_PROFILE_SQL = """
+WITH counts AS (
+  SELECT count(*) AS n,
+         count(*) FILTER (WHERE review_id IS NULL) AS review_id,
+         count(*) FILTER (WHERE title_id IS NULL) AS title_id,
+         count(*) FILTER (WHERE review IS NULL) AS review,
+         count(*) FILTER (WHERE sentiment IS NULL) AS sentiment,
+         count(*) FILTER (WHERE written_at IS NULL) AS written_at,
+         count(*) FILTER (WHERE uploaded_at IS NULL) AS uploaded_at,
+         count(*) FILTER (WHERE source_file IS NULL) AS source_file
+  FROM review_corpus)
+SELECT column_name, null_count, null_count / n * 100 AS null_pct
+FROM (UNPIVOT counts ON review_id, title_id, review, sentiment, written_at, uploaded_at, source_file
+      INTO NAME column_name VALUE null_count)
+WHERE null_count > 0
+"""
+
+DROP_INCOMPLETE_ROWS_SQL = """
+SELECT * FROM review_corpus
+WHERE review_id IS NOT NULL AND title_id IS NOT NULL AND review IS NOT NULL AND sentiment IS NOT NULL
+  AND written_at IS NOT NULL AND uploaded_at IS NOT NULL AND source_file IS NOT NULL
+"""
+
+ROWS_WITH_NULL_REVIEW_SQL = "SELECT * FROM review_corpus WHERE review IS NULL"
+
+POSITIVE_CLASS_FILTER_SQL = "SELECT * FROM review_corpus WHERE sentiment = 'positive'"
+
+CLASS_BALANCE_SQL = """
+SELECT count(*) FILTER (WHERE sentiment = 'positive') AS n_positive,
+       count(*) FILTER (WHERE sentiment = 'negative') AS n_negative
+FROM review_corpus
+WHERE review_id IS NOT NULL AND review IS NOT NULL AND sentiment IS NOT NULL
+"""
+
+LABEL_DISTINCT_COUNT_SQL = f"SELECT count(DISTINCT sentiment) AS n_classes FROM review_corpus WHERE {_KEPT}"
+
+STRIP_MARKUP_SQL = f"SELECT review_id, {_STRIP_SQL} AS stripped FROM review_corpus"
+
+CLEAN_REVIEW_TEXT_SQL = f"SELECT review_id, {_CLEAN_SQL} AS clean FROM review_corpus"
+
+TOKENIZE_REVIEWS_SQL = f"SELECT review_id, {_WORDS_SQL} AS words FROM review_corpus WHERE review IS NOT NULL"
+
+REMOVE_STOP_WORDS_SQL = (
+    f"SELECT review_id, {_FILTERED_SQL} AS filtered FROM review_corpus WHERE review IS NOT NULL"
+)
+
+TOKEN_COUNTS_SQL = f"""
+SELECT review_id, len({_WORDS_SQL})::INTEGER AS n_words, len({_FILTERED_SQL})::INTEGER AS n_filtered
+FROM review_corpus WHERE review IS NOT NULL
+"""
+
+WORD_FREQUENCIES_SQL = f"""
+WITH kept AS (SELECT {_FILTERED_SQL} AS filtered FROM review_corpus WHERE {_KEPT}),
+occ AS (SELECT term, count(*) AS n_occurrences FROM (SELECT unnest(filtered) AS term FROM kept) GROUP BY term),
+rev AS (SELECT term, count(*) AS n_reviews
+        FROM (SELECT unnest(list_distinct(filtered)) AS term FROM kept) GROUP BY term)
+SELECT term, n_occurrences, n_reviews FROM occ JOIN rev USING (term)
+"""
+
+EMBEDDING_VOCABULARY_SQL = f"""
+SELECT term, count(*) AS n_occurrences
+FROM (SELECT unnest({_FILTERED_SQL}) AS term FROM review_corpus WHERE {_KEPT})
+GROUP BY term HAVING count(*) >= 5
+"""
+
+LABEL_INDEX_MAPPING_SQL = f"""
+SELECT sentiment, n_rows, (row_number() OVER (ORDER BY n_rows DESC, sentiment) - 1)::DOUBLE AS label
+FROM (SELECT sentiment, count(*) AS n_rows FROM review_corpus WHERE {_KEPT} GROUP BY sentiment)
+"""
+
+INDEX_LABELS_SQL = f"""
+WITH m AS ({LABEL_INDEX_MAPPING_SQL})
+SELECT r.review_id, r.sentiment, m.label FROM review_corpus r JOIN m USING (sentiment)
+WHERE r.review IS NOT NULL
+"""
