@@ -185,3 +185,93 @@ def churn_scoring_job(
     output_path = output_path or f"{folder}/scores"
     score_churn(model, raw).write.mode("overwrite").parquet(output_path)
     return spark.read.parquet(output_path)
+
+
+# -- reference SQL (DuckDB), used by the tests to check the queries above ----
+
+_TRIM = "nullif(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '')"
+
+
+def _int_sql(c: str) -> str:
+    t = _TRIM.format(c=c)
+    return f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN TRY_CAST({t} AS INTEGER) END"
+
+
+def _double_sql(c: str) -> str:
+    t = _TRIM.format(c=c)
+    return f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST({t} AS DOUBLE) END"
+
+
+_PARSED = f"""
+SELECT subscriber_id, {_int_sql('age')} AS age, {_int_sql('monthly_usage')} AS monthly_usage,
+       {_TRIM.format(c='plan')} AS plan, {_int_sql('satisfaction')} AS satisfaction,
+       {_TRIM.format(c='contract_term')} AS contract_term, {_double_sql('monthly_charge')} AS monthly_charge,
+       CASE WHEN {_TRIM.format(c='churn')} IN ('0', '1') THEN {_TRIM.format(c='churn')}::INTEGER END AS churn
+FROM subscriber_churn
+"""
+
+PARSE_CHURN_ROWS_SQL = f"""
+SELECT *, (age IS NOT NULL AND monthly_usage IS NOT NULL AND satisfaction IS NOT NULL
+           AND monthly_charge IS NOT NULL AND plan IS NOT NULL AND contract_term IS NOT NULL) AS valid
+FROM ({_PARSED})
+"""
+
+CHURN_FEATURE_VECTORS_SQL = f"""
+WITH v AS (SELECT * FROM ({PARSE_CHURN_ROWS_SQL}) WHERE valid),
+pi AS (SELECT plan, row_number() OVER (ORDER BY count(*) DESC, plan) - 1 AS plan_index FROM v GROUP BY plan),
+ci AS (SELECT contract_term, row_number() OVER (ORDER BY count(*) DESC, contract_term) - 1 AS contract_term_index
+       FROM v GROUP BY contract_term)
+SELECT subscriber_id, age::DOUBLE AS age, monthly_usage::DOUBLE AS monthly_usage,
+       satisfaction::DOUBLE AS satisfaction, monthly_charge, plan_index::DOUBLE AS plan_index,
+       contract_term_index::DOUBLE AS contract_term_index, churn
+FROM v JOIN pi USING (plan) JOIN ci USING (contract_term)
+"""
+
+CHURN_NULL_PROFILE_SQL = """
+WITH counts AS (
+  SELECT count(*) AS n,
+         count(*) FILTER (WHERE subscriber_id IS NULL) AS subscriber_id,
+         count(*) FILTER (WHERE age IS NULL) AS age,
+         count(*) FILTER (WHERE monthly_usage IS NULL) AS monthly_usage,
+         count(*) FILTER (WHERE plan IS NULL) AS plan,
+         count(*) FILTER (WHERE satisfaction IS NULL) AS satisfaction,
+         count(*) FILTER (WHERE contract_term IS NULL) AS contract_term,
+         count(*) FILTER (WHERE monthly_charge IS NULL) AS monthly_charge,
+         count(*) FILTER (WHERE churn IS NULL) AS churn,
+         count(*) FILTER (WHERE extracted_at IS NULL) AS extracted_at
+  FROM subscriber_churn)
+SELECT column_name, null_count, null_count / n * 100 AS null_pct
+FROM (UNPIVOT counts ON subscriber_id, age, monthly_usage, plan, satisfaction, contract_term, monthly_charge,
+      churn, extracted_at INTO NAME column_name VALUE null_count)
+WHERE null_count > 0
+"""
+
+CHURN_CLASS_BALANCE_SQL = "SELECT churn, count(*) AS n_rows FROM subscriber_churn GROUP BY churn"
+
+_RULE_ROWS = f"""
+SELECT churn AS label, (satisfaction <= 2)::INTEGER AS prediction
+FROM ({_PARSED}) WHERE churn IS NOT NULL AND satisfaction IS NOT NULL
+"""
+
+RULE_CONFUSION_COUNTS_SQL = f"SELECT label, prediction, count(*) AS n_rows FROM ({_RULE_ROWS}) GROUP BY ALL"
+
+RULE_ACCURACY_SQL = f"""
+SELECT count(*) AS n_rows, count(*) FILTER (WHERE label = prediction) AS n_correct,
+       count(*) FILTER (WHERE label = prediction) / count(*) * 100 AS accuracy_pct
+FROM ({_RULE_ROWS})
+"""
+
+RULE_WEIGHTED_F1_SQL = f"""
+WITH r AS ({_RULE_ROWS}),
+c AS (SELECT label AS cls, count(*) AS n_label, count(*) FILTER (WHERE label = prediction) AS tp
+      FROM r GROUP BY label),
+p AS (SELECT prediction AS cls, count(*) AS n_pred FROM r GROUP BY prediction),
+f AS (SELECT n_label, coalesce(tp / n_pred, 0) AS pr, tp / n_label AS rc FROM c LEFT JOIN p USING (cls))
+SELECT sum(CASE WHEN pr + rc = 0 THEN 0 ELSE 2 * pr * rc / (pr + rc) END * n_label) / sum(n_label) AS weighted_f1
+FROM f
+"""
+
+RULE_ACCURACY_REPORT_SQL = f"""
+SELECT 'satisfaction_rule' AS classifier, left(CAST(accuracy_pct AS VARCHAR), 5) AS result
+FROM ({RULE_ACCURACY_SQL})
+"""

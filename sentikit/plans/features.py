@@ -115,3 +115,38 @@ def minmax_scale_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
     bounds = fit_bounds(emb.where(F.col("label") == 0), "embedding")
     rest = emb.where(~F.coalesce(F.col("label") == 0, F.lit(False)))
     return rest.select("vec_id", scale_array("embedding", bounds).alias("scaled"))
+
+
+# -- reference SQL (DuckDB), used by the tests to check the queries above ----
+
+_ELEMENTS = """
+SELECT vec_id, unnest(range(1, len(embedding) + 1)) AS pos, unnest(embedding)::DOUBLE AS x
+FROM embeddings WHERE embedding IS NOT NULL
+"""
+
+
+def _scaled_sql(fit_rows: str, apply_rows: str) -> str:
+    return f"""
+WITH fit_x AS (SELECT e.pos, e.x FROM ({_ELEMENTS}) e JOIN ({fit_rows}) f USING (vec_id)),
+b AS (SELECT pos, min(x) AS lo, max(x) AS hi FROM fit_x WHERE x IS NOT NULL AND NOT isnan(x) GROUP BY pos),
+s AS (
+  SELECT e.vec_id, e.pos,
+         CASE WHEN e.x IS NULL OR isnan(e.x) OR b.lo IS NULL THEN NULL
+              WHEN b.hi = b.lo THEN 0.5 ELSE (e.x - b.lo) / (b.hi - b.lo) END AS v
+  FROM ({_ELEMENTS}) e LEFT JOIN b USING (pos)),
+agg AS (SELECT vec_id, list(v ORDER BY pos) AS scaled FROM s GROUP BY vec_id)
+SELECT a.vec_id,
+       CASE WHEN a.embedding IS NULL THEN NULL WHEN len(a.embedding) = 0 THEN []::DOUBLE[] ELSE agg.scaled END
+         AS scaled
+FROM ({apply_rows}) a LEFT JOIN agg USING (vec_id)
+"""
+
+
+MINMAX_SCALE_EMBEDDINGS_SQL = _scaled_sql(
+    "SELECT vec_id FROM embeddings", "SELECT vec_id, embedding FROM embeddings"
+)
+
+MINMAX_SCALE_UNSEEN_SQL = _scaled_sql(
+    "SELECT vec_id FROM embeddings WHERE label = 0",
+    "SELECT vec_id, embedding FROM embeddings WHERE label IS NULL OR label <> 0",
+)

@@ -358,3 +358,37 @@ def csv_round_trip_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     write_exact_csv(rows, path)
     schema = T.StructType([REVIEW_CORPUS_SCHEMA[c] for c in ("review_id", "review", "sentiment")])
     return read_exact_csv(spark, path, schema)
+
+
+# -- reference SQL (DuckDB), used by the tests to check the queries above ----
+
+LATEST_INBOX_VERSIONS_SQL = """
+SELECT * FROM review_inbox
+QUALIFY row_number() OVER (
+  PARTITION BY review_id
+  ORDER BY received_at DESC NULLS LAST, review DESC NULLS LAST, sentiment DESC NULLS LAST,
+           lang_hint DESC NULLS LAST, written_at DESC NULLS LAST, title_id DESC NULLS LAST,
+           batch_id DESC NULLS LAST) = 1
+"""
+
+REVIEW_CSV_ROWS_SQL = "SELECT review_id, review, sentiment FROM review_corpus"
+
+RUN_INPUT_FIGURES_SQL = """
+WITH c AS (
+  SELECT count(*) AS rows_read,
+         count(*) FILTER (WHERE review_id IS NULL) AS n_id,
+         count(*) FILTER (WHERE review IS NULL) AS n_review,
+         count(*) FILTER (WHERE sentiment IS NULL) AS n_sentiment,
+         count(*) FILTER (WHERE review_id IS NOT NULL AND review IS NOT NULL AND sentiment IS NOT NULL) AS kept,
+         count(*) FILTER (WHERE review_id IS NOT NULL AND review IS NOT NULL AND sentiment = 'positive') AS pos,
+         count(*) FILTER (WHERE review_id IS NOT NULL AND review IS NOT NULL AND sentiment = 'negative') AS neg
+  FROM review_corpus)
+SELECT stage, metric, value FROM (
+  SELECT 'load' AS stage, 'rows_read' AS metric, rows_read::DOUBLE AS value FROM c
+  UNION ALL SELECT 'profile', 'nulls:review_id', n_id FROM c WHERE n_id > 0
+  UNION ALL SELECT 'profile', 'nulls:review', n_review FROM c WHERE n_review > 0
+  UNION ALL SELECT 'profile', 'nulls:sentiment', n_sentiment FROM c WHERE n_sentiment > 0
+  UNION ALL SELECT 'clean', 'rows_kept', kept FROM c
+  UNION ALL SELECT 'balance', 'positive', pos FROM c
+  UNION ALL SELECT 'balance', 'negative', neg FROM c)
+"""

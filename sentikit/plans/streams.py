@@ -51,3 +51,17 @@ def stream_score_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_dir(spark, "stream_scores")
     _await(streams.start_scoring(_inbox_stream(spark, data_dir), model, f"{folder}/sink", f"{folder}/checkpoint"))
     return spark.read.parquet(f"{folder}/sink")
+
+
+# -- reference SQL (DuckDB), used by the tests to check the queries above ----
+
+INBOX_BATCH_AUDIT_SQL = """
+SELECT batch_id, count(*) AS n_rows, count(*) FILTER (WHERE review IS NULL) AS n_null_review,
+       count(sentiment) AS n_labelled, count(DISTINCT review_id) AS n_distinct_reviews,
+       min(received_at) AS first_received, max(received_at) AS last_received
+FROM review_inbox GROUP BY batch_id
+"""
+
+INBOX_CLASS_BALANCE_SQL = """
+SELECT sentiment, count(*) AS n_rows FROM review_inbox WHERE sentiment IS NOT NULL GROUP BY sentiment
+"""
