@@ -54,9 +54,10 @@ def fit_featurizers(
     sets: tuple[str, ...] = FEATURE_SETS,
     w2v_partitions: int = 1,
     width: int = FEATURE_WIDTH,
+    indexer: Transformer | None = None,
 ) -> Featurizers:
-    """Fit the label index and the transformers of ``sets`` on ``tokens``."""
-    fitted = Featurizers(indexer=label_indexer().fit(tokens))
+    """Fit the label index (unless given) and the transformers of ``sets`` on ``tokens``."""
+    fitted = Featurizers(indexer=indexer if indexer is not None else label_indexer().fit(tokens))
     tf_counts = hashing_tf("filtered", "rawfeatures", width)
     if "hashed_tf" in sets:
         fitted.stages["hashed_tf"] = [hashing_tf("filtered", "features", width)]

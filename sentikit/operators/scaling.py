@@ -16,7 +16,7 @@ Bounds = list[tuple[float | None, float | None]]
 
 def fit_bounds(df: DataFrame, array_col: str) -> Bounds:
     """Per position, the smallest and largest value that is neither null nor NaN."""
-    values = df.select(F.posexplode(F.col(array_col)).alias("pos", "x")).select(
+    values = df.select(F.posexplode_outer(F.col(array_col)).alias("pos", "x")).select(
         "pos", F.col("x").cast("double").alias("x")
     )
     values = values.where(F.col("x").isNotNull() & ~F.isnan("x"))

@@ -94,38 +94,50 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def word_terms(tokens: DataFrame, words: str = "filtered") -> DataFrame:
+    """One row per word occurrence: term, and whether it is the term's first in its row.
+
+    Each row's words are sorted and compared with their predecessor, so
+    first occurrences are marked in O(n log n) per row without a row key or
+    a second pass.  ``explode_outer`` keeps Catalyst from inferring a filter
+    that would evaluate the whole token chain twice.
+    """
+    ordered = tokens.select(F.array_sort(F.col(words)).alias("_sorted"))
+    previous = F.concat(
+        F.array(F.lit(None).cast("string")), F.slice("_sorted", 1, F.greatest(F.size("_sorted") - 1, F.lit(0)))
+    )
+    pairs = ordered.select(F.explode_outer(F.arrays_zip(F.col("_sorted").alias("term"), previous.alias("prev"))).alias("p"))
+    pairs = pairs.where(F.col("p.term").isNotNull())
+    first = F.col("p.prev").isNull() | (F.col("p.prev") != F.col("p.term"))
+    return pairs.select(F.col("p.term").alias("term"), first.alias("first"))
+
+
 def word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences and containing reviews per filtered word of the kept rows.
 
-    Both counts pre-aggregate per task, so only vocabulary-sized partial
-    results are shuffled, and the two are joined on the term.
+    One pass and one shuffle: every task pre-aggregates per term, so only
+    vocabulary-sized partial counts move.
     """
-    tokens = kept_tokens(spark, data_dir)
-    occurrences = (
-        tokens.select(F.explode("filtered").alias("term"))
-        .groupBy("term")
-        .agg(F.count(F.lit(1)).alias("n_occurrences"))
-    )
-    reviews = (
-        tokens.select(F.explode(F.array_distinct("filtered")).alias("term"))
-        .groupBy("term")
-        .agg(F.count(F.lit(1)).alias("n_reviews"))
+    terms = word_terms(kept_tokens(spark, data_dir))
+    return terms.groupBy("term").agg(
+        F.count(F.lit(1)).alias("n_occurrences"), F.count_if("first").alias("n_reviews")
     )
-    return occurrences.join(reviews, "term").select("term", "n_occurrences", "n_reviews")
+
+
+def _occurrences(tokens: DataFrame) -> DataFrame:
+    exploded = tokens.select(F.explode_outer("filtered").alias("term")).where(F.col("term").isNotNull())
+    return exploded.groupBy("term").agg(F.count(F.lit(1)).alias("n_occurrences"))
 
 
 def embedding_vocabulary(spark: SparkSession, data_dir: str, min_count: int = 5) -> DataFrame:
     """Filtered words occurring at least ``min_count`` times in the kept rows."""
-    tokens = kept_tokens(spark, data_dir)
-    counts = tokens.select(F.explode("filtered").alias("term")).groupBy("term").agg(
-        F.count(F.lit(1)).alias("n_occurrences")
-    )
+    counts = _occurrences(kept_tokens(spark, data_dir))
     return counts.where(F.col("n_occurrences") >= min_count)
 
 
 def term_bucket_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct filtered word and its hashed bucket out of 250."""
-    terms = kept_tokens(spark, data_dir).select(F.explode("filtered").alias("term")).distinct()
+    terms = _occurrences(kept_tokens(spark, data_dir)).select("term")
     return term_buckets(terms).select("term", "bucket")
 
 
@@ -146,6 +158,37 @@ def index_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_indexer().fit(kept).transform(kept)
 
 
+def title_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per title: kept reviews, exactly positive and negative ones, and the positive share.
+
+    One title can hold a large share of all rows; the grouped counts are
+    pre-aggregated in every task, so that title costs no single task more
+    than its share of the scan.
+    """
+    kept = kept_reviews(corpus(spark, data_dir))
+    counts = kept.groupBy("title_id").agg(
+        F.count(F.lit(1)).alias("n_reviews"),
+        F.count_if(F.col("sentiment") == "positive").alias("n_positive"),
+        F.count_if(F.col("sentiment") == "negative").alias("n_negative"),
+    )
+    return counts.withColumn("positive_pct", F.col("n_positive") / F.col("n_reviews") * 100)
+
+
+def duplicate_review_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review texts found under more than one review_id, with row and id counts.
+
+    Copies posted under other ids can land on both sides of a random split;
+    this lists them.  Distinct ids are counted in two grouped steps, each
+    pre-aggregated per task, so a text copied many times stays cheap.
+    """
+    rows = corpus(spark, data_dir).where(F.col("review").isNotNull())
+    pairs = rows.groupBy("review", "review_id").agg(F.count(F.lit(1)).alias("n"))
+    texts = pairs.groupBy("review").agg(
+        F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_review_ids")
+    )
+    return texts.where(F.col("n_review_ids") > 1)
+
+
 # -- reference SQL (DuckDB), used by the tests to check the queries above ----
 
 _KEPT = "review IS NOT NULL AND sentiment IS NOT NULL"
@@ -241,3 +284,16 @@ WITH m AS ({LABEL_INDEX_MAPPING_SQL})
 SELECT r.review_id, r.sentiment, m.label FROM review_corpus r JOIN m USING (sentiment)
 WHERE r.review IS NOT NULL
 """
+
+TITLE_SENTIMENT_SUMMARY_SQL = f"""
+SELECT title_id, count(*) AS n_reviews,
+       count(*) FILTER (WHERE sentiment = 'positive') AS n_positive,
+       count(*) FILTER (WHERE sentiment = 'negative') AS n_negative,
+       count(*) FILTER (WHERE sentiment = 'positive') / count(*) * 100 AS positive_pct
+FROM review_corpus WHERE {_KEPT} GROUP BY title_id
+"""
+
+DUPLICATE_REVIEW_TEXTS_SQL = """
+SELECT review, count(*) AS n_rows, count(DISTINCT review_id) AS n_review_ids
+FROM review_corpus WHERE review IS NOT NULL GROUP BY review HAVING count(DISTINCT review_id) > 1
+"""

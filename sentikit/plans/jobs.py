@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -21,9 +22,9 @@ from pyspark.sql import types as T
 from sentikit.functions.text import truncated_text
 from sentikit.operators import audit, profile
 from sentikit.operators.featurize import feature_set, fit_featurizers, tokens_frame
-from sentikit.operators.features import FEATURE_SETS, text_stages, with_tokens
+from sentikit.operators.features import FEATURE_SETS, label_indexer, text_stages, with_tokens
 from sentikit.operators.splitting import random_sides, sides
-from sentikit.operators.text_model import holdout_accuracy, score_reviews, train_text_model
+from sentikit.operators.text_model import fit_text_model, holdout_accuracy, score_reviews, train_text_model, training_tokens
 from sentikit.operators.training import CLASSIFIER_NAME, best_max_iter, cross_validate
 from sentikit.operators.versions import INBOX_VERSION_ORDER, latest_versions
 from sentikit.plans.features import default_w2v_partitions
@@ -81,12 +82,16 @@ def featurize_reviews_job(
     tokens = tokens_frame(with_tokens(kept)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fitted = fit_featurizers(tokens, FEATURE_SETS, w2v_partitions)
-        for name in FEATURE_SETS:
+
+        def write(name: str) -> None:
             feature_set(tokens, name, fitted).write.mode("overwrite").partitionBy("label").parquet(
                 f"{out_dir}/{name}"
             )
             stages = [*text_stages(), fitted.indexer, *fitted.stages[name]]
             save_model(PipelineModel(stages=stages), f"{out_dir}/transformers/{name}")
+
+        with ThreadPoolExecutor(max_workers=len(FEATURE_SETS)) as pool:
+            list(pool.map(write, FEATURE_SETS))
     finally:
         tokens.unpersist()
     counts = None
@@ -102,16 +107,17 @@ def featurize_reviews_job(
 
 
 def train_compare_feature_sets(
-    spark: SparkSession, feature_dirs: dict[str, str], model_dir: str
+    spark: SparkSession, feature_dirs: dict[str, str], model_dir: str, parallelism: int = 3
 ) -> DataFrame:
     """Tune and test a logistic regression per written feature set.
 
     Each set is split 70/30 (seed 11) straight after its scan; the best model
-    of each set is saved in ``model_dir/<set>``.
+    of each set is saved in ``model_dir/<set>``.  Sets are tuned concurrently
+    from ``parallelism`` driver threads.
     """
-    results = []
-    for name, path in feature_dirs.items():
-        data = random_sides(spark.read.parquet(path).select("label", "features"))
+
+    def one(name: str) -> tuple:
+        data = random_sides(spark.read.parquet(feature_dirs[name]).select("label", "features"))
         data = data.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             train, test = sides(data)
@@ -125,7 +131,10 @@ def train_compare_feature_sets(
             data.unpersist()
         cv_model.bestModel.write().overwrite().save(f"{model_dir}/{name}")
         pct = acc["ok"] / acc["n"] * 100 if acc["n"] else None
-        results.append((name, CLASSIFIER_NAME, best_max_iter(cv_model), n_train, acc["n"], pct, None))
+        return (name, CLASSIFIER_NAME, best_max_iter(cv_model), n_train, acc["n"], pct, None)
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(feature_dirs)))) as pool:
+        results = list(pool.map(one, list(feature_dirs)))
     return _results_frame(spark, results)
 
 
@@ -140,6 +149,7 @@ def end_to_end_training_job(
     run_id: str | None = None,
     sets: tuple[str, ...] = FEATURE_SETS,
     w2v_partitions: int = 1,
+    parallelism: int = 3,
 ) -> DataFrame:
     """Audit, split, fit every stage on training rows, tune, test and save.
 
@@ -156,19 +166,23 @@ def end_to_end_training_job(
         stage = "split"
         data = random_sides(profile.drop_incomplete(rows)).persist(StorageLevel.MEMORY_AND_DISK)
         train, test = sides(data)
-        results, accuracies = [], {}
-        for name in sets:
-            stage = f"train:{name}"
-            trained = train_text_model(train, name, w2v_partitions=w2v_partitions)
+        stage = "train"
+        stages, tokens = training_tokens(train)
+        indexer = label_indexer().fit(tokens)
+
+        def run_set(name: str) -> tuple:
+            trained = fit_text_model(stages, tokens, indexer, name, w2v_partitions=w2v_partitions)
             save_model(trained.model, f"{out_dir}/models/{name}")
-            stage = f"features:{name}"
             _write_feature_set(trained.model, data, f"{out_dir}/features/{name}")
-            stage = f"evaluate:{name}"
             acc = holdout_accuracy(trained.model, test).first()
-            accuracies[name] = acc["accuracy_pct"]
-            results.append(
-                (name, CLASSIFIER_NAME, trained.best_max_iter, trained.n_train, acc["n_rows"], acc["accuracy_pct"], None)
-            )
+            return (name, CLASSIFIER_NAME, trained.best_max_iter, trained.n_train, acc["n_rows"], acc["accuracy_pct"], None)
+
+        try:
+            with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(sets)))) as pool:
+                results = list(pool.map(run_set, sets))
+        finally:
+            tokens.unpersist()
+        accuracies = {r[0]: r[5] for r in results}
         stage = "audit"
         audit.append_audit(
             audit.metric_rows(spark, run_id, "train", {f"accuracy_pct:{k}": v for k, v in accuracies.items()}),
@@ -197,9 +211,13 @@ def _write_feature_set(model: PipelineModel, rows: DataFrame, path: str) -> None
 # -- scoring -----------------------------------------------------------------
 
 
+# Bumped whenever the training recipe changes, so older saved models are not reused.
+SCORING_RECIPE = "r1"
+
+
 def scoring_model_path(spark: SparkSession, data_dir: str, feature_set_name: str = "word2vec") -> str:
-    """Stable model folder for a training table, under the shared folder."""
-    key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    """Stable model folder for a training table and recipe, under the shared folder."""
+    key = hashlib.sha1(f"{SCORING_RECIPE}:{data_dir.rstrip('/')}".encode()).hexdigest()[:16]
     return store_dir(spark, f"text_models/{key}/{feature_set_name}")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sentikit.operators.features import FEATURE_SETS, as_array, hashing_tf, idf, kept_reviews, label_indexer, with_tokens
 from sentikit.operators.splitting import random_sides, sides, text_sides
-from sentikit.operators.text_model import holdout_accuracy, train_text_model
+from sentikit.operators.text_model import holdout_accuracy, train_text_model, train_text_models
 from sentikit.operators.training import (
     CLASSIFIER_NAME,
     best_max_iter,
@@ -99,9 +99,10 @@ def tfidf_holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def leakage_free_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feature set, accuracy with every transformer fitted on training texts only."""
     train, test = sides(text_sides(kept_job_rows(spark, data_dir)))
+    trained_sets = train_text_models(train, FEATURE_SETS, w2v_partitions=default_w2v_partitions(spark))
     results = None
     for name in FEATURE_SETS:
-        trained = train_text_model(train, name, w2v_partitions=default_w2v_partitions(spark))
+        trained = trained_sets[name]
         row = holdout_accuracy(trained.model, test).select(
             F.lit(name).alias("feature_set"),
             F.lit(trained.n_train).cast("long").alias("n_train"),

@@ -22,6 +22,8 @@ CASES = [
     (corpus.embedding_vocabulary, corpus.EMBEDDING_VOCABULARY_SQL),
     (corpus.label_index_mapping, corpus.LABEL_INDEX_MAPPING_SQL),
     (corpus.index_labels, corpus.INDEX_LABELS_SQL),
+    (corpus.title_sentiment_summary, corpus.TITLE_SENTIMENT_SUMMARY_SQL),
+    (corpus.duplicate_review_texts, corpus.DUPLICATE_REVIEW_TEXTS_SQL),
 ]
 
 
