@@ -76,8 +76,8 @@ def featurize_reviews_job(
     input).  Fitted transformers are saved under ``out_dir/transformers``.
     """
     rows = _job_rows(reviews)
-    nulls = profile.null_profile(rows).persist()
-    nulls.count()
+    profile_rows = profile.null_profile(rows)
+    nulls = spark.createDataFrame(profile_rows.collect(), profile_rows.schema)
     kept = profile.drop_incomplete(rows)
     tokens = tokens_frame(with_tokens(kept)).persist(StorageLevel.MEMORY_AND_DISK)
     try:

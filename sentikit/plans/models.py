@@ -19,6 +19,7 @@ from sentikit.operators.training import (
 )
 from sentikit.plans.corpus import JOB_COLUMNS, corpus
 from sentikit.plans.features import default_w2v_partitions
+from sentikit.session import materialize
 
 
 def kept_job_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,9 +41,7 @@ def tfidf_with_sides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept rows with side, label and TF-IDF features fitted on all kept rows."""
     rows = with_tokens(random_sides(kept_job_rows(spark, data_dir)))
     counts = hashing_tf("filtered", "rawfeatures").transform(rows)
-    counts = counts.select("review_id", "sentiment", "side", "rawfeatures").persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    counts = materialize(counts.select("review_id", "sentiment", "side", "rawfeatures"))
     labelled = label_indexer().fit(counts).transform(counts)
     weighted = idf("rawfeatures", "features").fit(counts).transform(labelled)
     return weighted.select("review_id", "side", "label", "features")
@@ -59,7 +58,10 @@ def _tuned(spark: SparkSession, data_dir: str):
     data = tfidf_with_sides(spark, data_dir)
     train, test = sides(data)
     train_table = train.select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
-    return cross_validate(train_table), test
+    try:
+        return cross_validate(train_table), test
+    finally:
+        train_table.unpersist()
 
 
 def cross_validated_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:

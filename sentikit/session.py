@@ -11,7 +11,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 PACKAGE_FOLDER = "sentikit"
 
@@ -47,3 +48,18 @@ def run_dir(spark: SparkSession, job: str) -> str:
 def store_dir(spark: SparkSession, name: str) -> str:
     """A stable folder under the shared folder, for artifacts reused across runs."""
     return f"{shared_dir(spark)}/{PACKAGE_FOLDER}/store/{name}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Used where a result is reused by several jobs and also returned lazily:
+    the lineage is cut, nothing stays pinned in executor memory, and a lost
+    executor costs a re-read, not a recomputation.
+    """
+    shared_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)  # the checkpoint write reads this, not the source
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
