@@ -26,9 +26,14 @@ from sentikit.plans.corpus import kept_tokens
 from sentikit.sources.tables import EMBEDDINGS, read_table
 
 
+# Upper bound on Word2Vec training partitions: each holds a full copy of the
+# vocabulary's vectors, and many small partitions average into weaker vectors.
+MAX_W2V_PARTITIONS = 64
+
+
 def default_w2v_partitions(spark: SparkSession) -> int:
-    """Word2Vec training partitions: one per core of the session."""
-    return max(1, spark.sparkContext.defaultParallelism)
+    """Word2Vec training partitions: two per core of the session, at most 64."""
+    return max(1, min(MAX_W2V_PARTITIONS, 2 * spark.sparkContext.defaultParallelism))
 
 
 def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
