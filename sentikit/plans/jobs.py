@@ -338,18 +338,21 @@ def merge_inbox_predictions(model: PipelineModel, current: DataFrame | None, arr
     """Merge arriving inbox rows into a table of latest versions with predictions.
 
     ``current`` holds inbox columns plus prediction columns.  The latest
-    version per review wins; only winners that are new are scored again.  A
-    review whose latest version has no text has no prediction row.
+    version per review wins; only winners that are new and have a text are
+    scored.  A review whose latest version has no text stays in the table
+    without a prediction, so that an older version arriving later cannot
+    bring its text back; ``current_predictions`` leaves such rows out.
     """
     inbox_cols = arriving.columns
     pred_cols = ["prediction", "predicted_sentiment", "probability"]
-    candidates = arriving.select(*inbox_cols, *[F.lit(None).cast(t).alias(c) for c, t in zip(pred_cols, ("double", "string", "double"))])
+    empty = [F.lit(None).cast(t).alias(c) for c, t in zip(pred_cols, ("double", "string", "double"))]
+    candidates = arriving.select(*inbox_cols, *empty)
     if current is not None:
         candidates = candidates.unionByName(current.select(*inbox_cols, *pred_cols))
     winners = latest_versions(candidates, "review_id", (*INBOX_VERSION_ORDER, "prediction"))
-    winners = winners.where(F.col("review").isNotNull())
-    scored_before = winners.where(F.col("prediction").isNotNull())
-    to_score = winners.where(F.col("prediction").isNull()).drop(*pred_cols)
+    needs_score = F.col("prediction").isNull() & F.col("review").isNotNull()
+    kept = winners.where(~needs_score)
+    to_score = winners.where(needs_score).drop(*pred_cols)
     fresh = model.transform(to_score.withColumn("__sentiment", F.col("sentiment")).drop("sentiment"))
     fresh = fresh.select(
         *[c for c in inbox_cols if c != "sentiment"],
@@ -358,15 +361,21 @@ def merge_inbox_predictions(model: PipelineModel, current: DataFrame | None, arr
         "predicted_sentiment",
         F.array_max(vector_to_array("probability")).alias("probability"),
     )
-    return scored_before.unionByName(fresh.select(*inbox_cols, *pred_cols))
+    return kept.unionByName(fresh.select(*inbox_cols, *pred_cols))
+
+
+def current_predictions(table: DataFrame) -> DataFrame:
+    """One current prediction per review whose latest version has a text."""
+    return table.where(F.col("review").isNotNull()).select(
+        "review_id", "received_at", "prediction", "predicted_sentiment", "probability"
+    )
 
 
 def upsert_inbox_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current prediction per review after merging the whole inbox."""
     model = ensure_scoring_model(spark, data_dir)
     inbox = read_table(spark, data_dir, REVIEW_INBOX)
-    table = merge_inbox_predictions(model, None, inbox)
-    return table.select("review_id", "received_at", "prediction", "predicted_sentiment", "probability")
+    return current_predictions(merge_inbox_predictions(model, None, inbox))
 
 
 def csv_round_trip_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
