@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sentikit.functions.text import ENGLISH_STOP_WORDS, clean_text, strip_markup
 from sentikit.operators import profile
 from sentikit.operators.features import kept_reviews, label_indexer, term_buckets, with_tokens
-from sentikit.sources.tables import REVIEW_CORPUS, read_table
+from sentikit.sources.tables import REVIEW_CORPUS, read_table, spread_rows
 
 # Columns a review job needs from the corpus.
 JOB_COLUMNS = ["review_id", "review", "sentiment"]
@@ -24,7 +24,7 @@ def corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kept_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept rows with clean text, words and filtered words."""
-    return with_tokens(kept_reviews(corpus(spark, data_dir)))
+    return with_tokens(spread_rows(kept_reviews(corpus(spark, data_dir))))
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,16 +65,16 @@ def label_distinct_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strip_markup_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """review_id and the text without self-closing markup spans."""
-    return corpus(spark, data_dir).select("review_id", strip_markup("review").alias("stripped"))
+    return spread_rows(corpus(spark, data_dir)).select("review_id", strip_markup("review").alias("stripped"))
 
 
 def clean_review_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """review_id and the fully cleaned text."""
-    return corpus(spark, data_dir).select("review_id", clean_text("review").alias("clean"))
+    return spread_rows(corpus(spark, data_dir)).select("review_id", clean_text("review").alias("clean"))
 
 
 def _tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_tokens(corpus(spark, data_dir).where(F.col("review").isNotNull()))
+    return with_tokens(spread_rows(corpus(spark, data_dir).where(F.col("review").isNotNull())))
 
 
 def tokenize_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
