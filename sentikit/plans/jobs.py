@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from sentikit.functions.text import truncated_text
 from sentikit.operators import audit, profile
 from sentikit.operators.featurize import feature_set, fit_featurizers, tokens_frame
-from sentikit.operators.features import FEATURE_SETS, label_indexer, text_stages, with_tokens
+from sentikit.operators.features import FEATURE_SETS, FEATURE_WIDTH, label_indexer, text_stages, with_tokens
 from sentikit.operators.splitting import random_sides, sides
 from sentikit.operators.text_model import fit_text_model, holdout_accuracy, score_reviews, train_text_model, training_tokens
 from sentikit.operators.training import CLASSIFIER_NAME, best_max_iter, cross_validate
@@ -96,12 +96,12 @@ def featurize_reviews_job(
         tokens.unpersist()
     counts = None
     for name in FEATURE_SETS:
-        written = spark.read.parquet(f"{out_dir}/{name}")
-        part = written.groupBy("label").agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.max(F.size(vector_to_array("features"))).cast("int").alias("vector_size"),
+        # Row counts per label folder; the width is the fitted stages' own, so no vector is read.
+        written = spark.read.parquet(f"{out_dir}/{name}").select("label")
+        part = written.groupBy("label").agg(F.count(F.lit(1)).alias("n_rows"))
+        part = part.select(
+            F.lit(name).alias("feature_set"), "label", "n_rows", F.lit(FEATURE_WIDTH).alias("vector_size")
         )
-        part = part.select(F.lit(name).alias("feature_set"), "label", "n_rows", "vector_size")
         counts = part if counts is None else counts.unionByName(part)
     return counts, nulls
 
@@ -159,7 +159,7 @@ def end_to_end_training_job(
     """
     run_id = run_id or uuid.uuid4().hex
     audit_path = audit_path or f"{out_dir}/audit"
-    stage = "audit"
+    stage, data = "audit", None
     try:
         rows = _job_rows(reviews)
         audit.append_audit(audit.input_figures(rows, run_id), audit_path)
@@ -188,9 +188,11 @@ def end_to_end_training_job(
             audit.metric_rows(spark, run_id, "train", {f"accuracy_pct:{k}": v for k, v in accuracies.items()}),
             audit_path,
         )
-        data.unpersist()
     except Exception as err:
         raise StageFailed(f"stage {stage} failed: {err}") from err
+    finally:
+        if data is not None:
+            data.unpersist()
     return _results_frame(spark, results)
 
 
