@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sentikit.functions.text import ENGLISH_STOP_WORDS, clean_text, strip_markup
 from sentikit.operators import profile
 from sentikit.operators.features import kept_reviews, label_indexer, term_buckets, with_tokens
+from sentikit.plans.murmur_sql import term_bucket_sql
 from sentikit.sources.tables import REVIEW_CORPUS, read_table, spread_rows
 
 # Columns a review job needs from the corpus.
@@ -200,6 +201,10 @@ _CLEAN_SQL = (
 _WORDS_SQL = f"list_filter(string_split_regex({_CLEAN_SQL}, '[^a-zA-Z0-9_]'), lambda t: t <> '')"
 _STOP_LIST_SQL = "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in ENGLISH_STOP_WORDS) + "]"
 _FILTERED_SQL = f"list_filter({_WORDS_SQL}, lambda t: NOT list_contains({_STOP_LIST_SQL}, lower(t)))"
+# Kept rows with a row number (rows may repeat) and their filtered words.
+KEPT_FILTERED_SQL = (
+    f"SELECT row_number() OVER () AS rid, review_id, {_FILTERED_SQL} AS filtered FROM review_corpus WHERE {_KEPT}"
+)
 
 ROW_COUNTS_SQL = """
 SELECT count(*) AS rows_read,
@@ -297,3 +302,7 @@ DUPLICATE_REVIEW_TEXTS_SQL = """
 SELECT review, count(*) AS n_rows, count(DISTINCT review_id) AS n_review_ids
 FROM review_corpus WHERE review IS NOT NULL GROUP BY review HAVING count(DISTINCT review_id) > 1
 """
+
+TERM_BUCKET_MAP_SQL = term_bucket_sql(
+    f"SELECT DISTINCT unnest(filtered) AS term FROM ({KEPT_FILTERED_SQL})"
+)

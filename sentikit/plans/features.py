@@ -22,7 +22,8 @@ from sentikit.operators.features import (
     word_vector_table,
 )
 from sentikit.operators.scaling import fit_bounds, scale_array
-from sentikit.plans.corpus import kept_tokens
+from sentikit.plans.corpus import KEPT_FILTERED_SQL, kept_tokens
+from sentikit.plans.murmur_sql import term_bucket_sql
 from sentikit.sources.tables import EMBEDDINGS, read_table
 
 
@@ -155,3 +156,29 @@ MINMAX_SCALE_UNSEEN_SQL = _scaled_sql(
     "SELECT vec_id FROM embeddings WHERE label = 0",
     "SELECT vec_id, embedding FROM embeddings WHERE label IS NULL OR label <> 0",
 )
+
+_TF_ROWS = f"""
+WITH kept AS ({KEPT_FILTERED_SQL}),
+occ AS (SELECT rid, review_id, unnest(filtered) AS term FROM kept),
+buckets AS ({term_bucket_sql("SELECT DISTINCT term FROM occ WHERE term IS NOT NULL")})
+SELECT rid, review_id, bucket, count(*)::DOUBLE AS tf FROM occ JOIN buckets USING (term)
+GROUP BY rid, review_id, bucket
+"""
+
+_IDF_ROWS = f"""
+WITH tf AS ({_TF_ROWS}),
+df AS (SELECT bucket, count(DISTINCT rid) AS doc_freq FROM tf GROUP BY bucket),
+b AS (SELECT range::INTEGER AS bucket FROM range(0, 250))
+SELECT b.bucket, coalesce(df.doc_freq, 0) AS doc_freq,
+       ln(((SELECT count(*) FROM ({KEPT_FILTERED_SQL})) + 1) / (coalesce(df.doc_freq, 0) + 1)) AS idf
+FROM b LEFT JOIN df USING (bucket)
+"""
+
+HASHED_TERM_FREQUENCY_SQL = f"SELECT review_id, bucket, tf FROM ({_TF_ROWS})"
+
+IDF_WEIGHTS_SQL = _IDF_ROWS
+
+TFIDF_VECTORS_SQL = f"""
+SELECT t.review_id, t.bucket, t.tf * i.idf AS tfidf
+FROM ({_TF_ROWS}) t JOIN ({_IDF_ROWS}) i USING (bucket)
+"""

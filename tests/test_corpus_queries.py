@@ -24,6 +24,7 @@ CASES = [
     (corpus.index_labels, corpus.INDEX_LABELS_SQL),
     (corpus.title_sentiment_summary, corpus.TITLE_SENTIMENT_SUMMARY_SQL),
     (corpus.duplicate_review_texts, corpus.DUPLICATE_REVIEW_TEXTS_SQL),
+    (corpus.term_bucket_map, corpus.TERM_BUCKET_MAP_SQL),
 ]
 
 

@@ -22,6 +22,9 @@ CASES = [
     (uploads.validate_upload_headers, uploads.UPLOAD_HEADER_STATUS_SQL),
     (features.minmax_scale_embeddings, features.MINMAX_SCALE_EMBEDDINGS_SQL),
     (features.minmax_scale_unseen, features.MINMAX_SCALE_UNSEEN_SQL),
+    (features.hashed_term_frequency, features.HASHED_TERM_FREQUENCY_SQL),
+    (features.idf_weights, features.IDF_WEIGHTS_SQL),
+    (features.tfidf_vectors, features.TFIDF_VECTORS_SQL),
 ]
 
 
