@@ -16,7 +16,7 @@ TRAIN = "train"
 TEST = "test"
 SPLIT_SEED = 11
 TRAIN_FRACTION = 0.7
-HASH_BUCKETS = 1_000_000
+HASH_BUCKETS = 10_000
 
 
 def random_sides(
@@ -33,8 +33,14 @@ def text_sides(
     salt: str = "split",
     side: str = "side",
 ) -> DataFrame:
-    """Add ``side`` from a 64-bit hash of the text; equal texts share a side."""
-    bucket = F.pmod(F.xxhash64(F.lit(salt), F.col(text)), F.lit(HASH_BUCKETS))
+    """Add ``side`` from the MD5 of ``<salt>:<text>``; equal texts share a side.
+
+    The first 32 bits of the digest, modulo 10,000, below ``train_fraction``
+    times 10,000 means training.  MD5 is available in every SQL engine, so
+    the split can be reproduced outside Spark.
+    """
+    digest = F.md5(F.concat(F.lit(f"{salt}:"), F.col(text)))
+    bucket = F.pmod(F.conv(F.substring(digest, 1, 8), 16, 10).cast("long"), F.lit(HASH_BUCKETS))
     return df.withColumn(side, F.when(bucket < int(train_fraction * HASH_BUCKETS), TRAIN).otherwise(TEST))
 
 

@@ -284,9 +284,13 @@ def end_to_end_training(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def run_audit_job(spark: SparkSession, data_dir: str, run_id: str | None = None, audit_path: str | None = None) -> DataFrame:
+AD_HOC_RUN = "ad-hoc"
+
+
+def run_audit_job(
+    spark: SparkSession, data_dir: str, run_id: str = AD_HOC_RUN, audit_path: str | None = None
+) -> DataFrame:
     """Append a run's input figures to an audit table and return that run's rows."""
-    run_id = run_id or uuid.uuid4().hex
     audit_path = audit_path or f"{run_dir(spark, 'audit')}/audit"
     rows = _job_rows(read_table(spark, data_dir, REVIEW_CORPUS))
     audit.append_audit(audit.input_figures(rows, run_id), audit_path)
@@ -412,7 +416,7 @@ WITH c AS (
          count(*) FILTER (WHERE review_id IS NOT NULL AND review IS NOT NULL AND sentiment = 'positive') AS pos,
          count(*) FILTER (WHERE review_id IS NOT NULL AND review IS NOT NULL AND sentiment = 'negative') AS neg
   FROM review_corpus)
-SELECT stage, metric, value FROM (
+SELECT 'ad-hoc' AS run_id, stage, metric, value FROM (
   SELECT 'load' AS stage, 'rows_read' AS metric, rows_read::DOUBLE AS value FROM c
   UNION ALL SELECT 'profile', 'nulls:review_id', n_id FROM c WHERE n_id > 0
   UNION ALL SELECT 'profile', 'nulls:review', n_review FROM c WHERE n_review > 0

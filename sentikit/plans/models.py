@@ -113,3 +113,14 @@ def leakage_free_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         results = row if results is None else results.unionByName(row)
     return results
+
+
+# -- reference SQL (DuckDB), used by the tests to check the queries above ----
+
+SPLIT_BY_REVIEW_TEXT_SQL = """
+SELECT review_id,
+       CASE WHEN ('0x' || substr(md5('split:' || review), 1, 8))::BIGINT % 10000 < 7000 THEN 'train' ELSE 'test' END
+         AS side
+FROM review_corpus
+WHERE review_id IS NOT NULL AND review IS NOT NULL AND sentiment IS NOT NULL
+"""

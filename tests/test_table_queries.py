@@ -2,7 +2,7 @@
 
 import pytest
 
-from sentikit.plans import churn, features, jobs, streams, uploads
+from sentikit.plans import churn, features, jobs, models, streams, uploads
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -25,6 +25,7 @@ CASES = [
     (features.hashed_term_frequency, features.HASHED_TERM_FREQUENCY_SQL),
     (features.idf_weights, features.IDF_WEIGHTS_SQL),
     (features.tfidf_vectors, features.TFIDF_VECTORS_SQL),
+    (models.split_by_review_text, models.SPLIT_BY_REVIEW_TEXT_SQL),
 ]
 
 
@@ -35,6 +36,14 @@ def test_query_matches_sql(spark, data_root, query, sql, folder):
     assert_same_rows(query(spark, data_dir), data_dir, sql)
 
 
-def test_run_audit_matches_sql(spark, sf001):
-    got = jobs.run_audit_job(spark, sf001, run_id="r1").drop("run_id")
-    assert_same_rows(got, sf001, jobs.RUN_INPUT_FIGURES_SQL)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_run_audit_matches_sql(spark, data_root, folder):
+    data_dir = str(data_root / folder)
+    assert_same_rows(jobs.run_audit_job(spark, data_dir), data_dir, jobs.RUN_INPUT_FIGURES_SQL)
+
+
+def test_audit_table_appends(spark, sf001, scratch):
+    jobs.run_audit_job(spark, sf001, run_id="first", audit_path=f"{scratch}/audit")
+    jobs.run_audit_job(spark, sf001, run_id="second", audit_path=f"{scratch}/audit")
+    table = spark.read.parquet(f"{scratch}/audit")
+    assert {r.run_id for r in table.select("run_id").distinct().collect()} == {"first", "second"}
