@@ -187,7 +187,7 @@ def churn_scoring_job(
     return spark.read.parquet(output_path)
 
 
-# -- reference SQL (DuckDB), used by the tests to check the queries above ----
+# -- expected results as DuckDB SQL, which the tests compare with the queries above ----
 
 _TRIM = "nullif(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '')"
 

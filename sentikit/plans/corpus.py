@@ -190,7 +190,7 @@ def duplicate_review_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.where(F.col("n_review_ids") > 1)
 
 
-# -- reference SQL (DuckDB), used by the tests to check the queries above ----
+# -- expected results as DuckDB SQL, which the tests compare with the queries above ----
 
 _KEPT = "review IS NOT NULL AND sentiment IS NOT NULL"
 # Java's '.' stops at these line ends; RE2's only at LF, so they are listed.

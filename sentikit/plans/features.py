@@ -123,7 +123,7 @@ def minmax_scale_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
     return rest.select("vec_id", scale_array("embedding", bounds).alias("scaled"))
 
 
-# -- reference SQL (DuckDB), used by the tests to check the queries above ----
+# -- expected results as DuckDB SQL, which the tests compare with the queries above ----
 
 _ELEMENTS = """
 SELECT vec_id, unnest(range(1, len(embedding) + 1)) AS pos, unnest(embedding)::DOUBLE AS x

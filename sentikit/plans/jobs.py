@@ -393,7 +393,7 @@ def csv_round_trip_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_exact_csv(spark, path, schema)
 
 
-# -- reference SQL (DuckDB), used by the tests to check the queries above ----
+# -- expected results as DuckDB SQL, which the tests compare with the queries above ----
 
 LATEST_INBOX_VERSIONS_SQL = """
 SELECT * FROM review_inbox

@@ -115,7 +115,7 @@ def leakage_free_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return results
 
 
-# -- reference SQL (DuckDB), used by the tests to check the queries above ----
+# -- expected results as DuckDB SQL, which the tests compare with the queries above ----
 
 SPLIT_BY_REVIEW_TEXT_SQL = """
 SELECT review_id,

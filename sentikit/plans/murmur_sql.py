@@ -1,4 +1,4 @@
-"""MurmurHash3 x86-32 bucket of a term, as DuckDB SQL, for reference queries.
+"""MurmurHash3 x86-32 bucket of a term, as DuckDB SQL, for expected-result queries.
 
 This computes the same bucket as ``HashingTF``: the 32-bit MurmurHash3
 (x86 variant, seed 42) of the term's bytes, read as a signed integer, modulo

@@ -53,7 +53,7 @@ def stream_score_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/sink")
 
 
-# -- reference SQL (DuckDB), used by the tests to check the queries above ----
+# -- expected results as DuckDB SQL, which the tests compare with the queries above ----
 
 INBOX_BATCH_AUDIT_SQL = """
 SELECT batch_id, count(*) AS n_rows, count(*) FILTER (WHERE review IS NULL) AS n_null_review,

@@ -1,4 +1,4 @@
-"""Corpus queries against reference SQL, on the regular and the odd tables."""
+"""Corpus queries against expected-result SQL, on the regular and the odd tables."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Churn, inbox, upload-header and scaling queries against reference SQL."""
+"""Churn, inbox, upload-header and scaling queries against expected-result SQL."""
 
 import pytest
 
