@@ -15,7 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -393,6 +393,22 @@ def csv_round_trip_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_exact_csv(spark, path, schema)
 
 
+def inbox_prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week of arrival and predicted class: scored inbox rows and their share of the week.
+
+    A shift in these shares over weeks hints that new reviews differ from the
+    training reviews.  The weekly totals come from a window over the small
+    (week, class) table, not over the scored rows.
+    """
+    model = ensure_scoring_model(spark, data_dir)
+    scored = score_inbox(model, read_table(spark, data_dir, REVIEW_INBOX))
+    weekly = scored.groupBy(
+        F.date_trunc("week", F.col("received_at")).alias("week"), "predicted_sentiment"
+    ).agg(F.count(F.lit(1)).alias("n_rows"))
+    week_total = F.sum("n_rows").over(Window.partitionBy("week"))
+    return weekly.withColumn("share_pct", F.col("n_rows") / week_total * 100)
+
+
 # -- expected results as DuckDB SQL, which the tests compare with the queries above ----
 
 LATEST_INBOX_VERSIONS_SQL = """

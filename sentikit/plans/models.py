@@ -115,6 +115,33 @@ def leakage_free_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return results
 
 
+def split_leakage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per split method, test rows whose exact text also occurs among training rows.
+
+    The random split can put copies of one text on both sides; the
+    text-keyed split cannot.  Each side count is a grouped aggregate on the
+    text, pre-reduced in every task, so a text copied many times stays cheap.
+    """
+    kept = kept_job_rows(spark, data_dir)
+    reports = None
+    for method, split in (("random", random_sides(kept)), ("by_text", text_sides(kept))):
+        per_text = split.groupBy("review").agg(
+            F.count_if(F.col("side") == "train").alias("n_train"),
+            F.count_if(F.col("side") == "test").alias("n_test"),
+        )
+        row = per_text.agg(
+            F.sum("n_test").alias("n_test"),
+            F.sum(F.when(F.col("n_train") > 0, F.col("n_test")).otherwise(0)).alias("n_test_seen_in_train"),
+        ).select(
+            F.lit(method).alias("split"),
+            "n_test",
+            "n_test_seen_in_train",
+            (F.try_divide(F.col("n_test_seen_in_train"), F.col("n_test")) * 100).alias("seen_pct"),
+        )
+        reports = row if reports is None else reports.unionByName(row)
+    return reports
+
+
 # -- expected results as DuckDB SQL, which the tests compare with the queries above ----
 
 SPLIT_BY_REVIEW_TEXT_SQL = """
