@@ -12,8 +12,9 @@ import hashlib
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -91,7 +92,7 @@ def featurize_reviews_job(
             save_model(PipelineModel(stages=stages), f"{out_dir}/transformers/{name}")
 
         with ThreadPoolExecutor(max_workers=len(FEATURE_SETS)) as pool:
-            list(pool.map(write, FEATURE_SETS))
+            list(pool.map(inheritable_thread_target(write), FEATURE_SETS))
     finally:
         tokens.unpersist()
     counts = None
@@ -134,7 +135,7 @@ def train_compare_feature_sets(
         return (name, CLASSIFIER_NAME, best_max_iter(cv_model), n_train, acc["n"], pct, None)
 
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(feature_dirs)))) as pool:
-        results = list(pool.map(one, list(feature_dirs)))
+        results = list(pool.map(inheritable_thread_target(one), list(feature_dirs)))
     return _results_frame(spark, results)
 
 
@@ -179,7 +180,7 @@ def end_to_end_training_job(
 
         try:
             with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(sets)))) as pool:
-                results = list(pool.map(run_set, sets))
+                results = list(pool.map(inheritable_thread_target(run_set), sets))
         finally:
             tokens.unpersist()
         accuracies = {r[0]: r[5] for r in results}
@@ -202,7 +203,7 @@ def _write_feature_set(model: PipelineModel, rows: DataFrame, path: str) -> None
     Labels unseen when fitting get the extra index after the known classes.
     """
     stages = list(model.stages[:-2])
-    indexer = next(s for s in stages if hasattr(s, "labelsArray"))
+    indexer = next(s for s in stages if isinstance(s, StringIndexerModel))
     stages[stages.index(indexer)] = indexer.copy({indexer.handleInvalid: "keep"})
     featured = PipelineModel(stages=stages).transform(rows)
     featured.select("review_id", "sentiment", "label", "features").write.mode("overwrite").partitionBy(
