@@ -92,7 +92,7 @@ def featurize_reviews_job(
             save_model(PipelineModel(stages=stages), f"{out_dir}/transformers/{name}")
 
         with ThreadPoolExecutor(max_workers=len(FEATURE_SETS)) as pool:
-            list(pool.map(inheritable_thread_target(write), FEATURE_SETS))
+            list(pool.map(inheritable_thread_target(spark)(write), FEATURE_SETS))
     finally:
         tokens.unpersist()
     counts = None
@@ -135,7 +135,7 @@ def train_compare_feature_sets(
         return (name, CLASSIFIER_NAME, best_max_iter(cv_model), n_train, acc["n"], pct, None)
 
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(feature_dirs)))) as pool:
-        results = list(pool.map(inheritable_thread_target(one), list(feature_dirs)))
+        results = list(pool.map(inheritable_thread_target(spark)(one), list(feature_dirs)))
     return _results_frame(spark, results)
 
 
@@ -180,7 +180,7 @@ def end_to_end_training_job(
 
         try:
             with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(sets)))) as pool:
-                results = list(pool.map(inheritable_thread_target(run_set), sets))
+                results = list(pool.map(inheritable_thread_target(spark)(run_set), sets))
         finally:
             tokens.unpersist()
         accuracies = {r[0]: r[5] for r in results}
