@@ -61,18 +61,67 @@ def start_update_log(
     return writer.start()
 
 
-def read_update_log(spark: SparkSession, path: str, keys: list[str], schema: T.StructType) -> DataFrame:
-    """The latest row per key of an update log; an empty log gives no rows."""
-    full = T.StructType([*schema.fields, T.StructField(EPOCH, T.LongType())])
-    try:
-        log = spark.read.schema(full).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+SNAPSHOTS = "_snapshots"
+UPTO = "upto"
+
+
+def _latest(log: DataFrame, keys: list[str], schema: T.StructType) -> DataFrame:
     values = [f.name for f in schema.fields if f.name not in keys]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(EPOCH)).alias("_row"))
     return latest.select(*keys, *[F.col(f"_row.{v}").alias(v) for v in values]).select(*schema.fieldNames())
 
 
+def _read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return None
+
+
+def read_update_log(spark: SparkSession, path: str, keys: list[str], schema: T.StructType) -> DataFrame:
+    """The latest row per key of an update log; an empty log gives no rows.
+
+    When the log has been compacted, the newest snapshot stands for every
+    epoch up to it, and only later epochs are read (partition pruning).
+    """
+    with_epoch = T.StructType([*schema.fields, T.StructField(EPOCH, T.LongType())])
+    log = _read_or_none(spark, path, with_epoch)
+    snaps = _read_or_none(spark, f"{path}/{SNAPSHOTS}", T.StructType([*schema.fields, T.StructField(UPTO, T.LongType())]))
+    if log is None and snaps is None:
+        return spark.createDataFrame([], schema)
+    upto = snaps.agg(F.max(UPTO)).first()[0] if snaps is not None else None
+    parts = []
+    if upto is not None:
+        parts.append(snaps.where(F.col(UPTO) == upto).select(*schema.fieldNames(), F.col(UPTO).alias(EPOCH)))
+        if log is not None:
+            parts.append(log.where(F.col(EPOCH) > upto))
+    elif log is not None:
+        parts.append(log)
+    combined = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return _latest(combined, keys, schema)
+
+
+def compact_update_log(spark: SparkSession, path: str, keys: list[str], schema: T.StructType) -> int | None:
+    """Write the resolved table as a snapshot up to the newest epoch present.
+
+    Readers then skip the epochs the snapshot covers.  Returns that epoch, or
+    None for an empty log.  Nothing is deleted; old epochs stay for whatever
+    retention the table's owner applies.  Run it between micro-batches or
+    from a separate job; a snapshot is only used once it is fully written.
+    """
+    with_epoch = T.StructType([*schema.fields, T.StructField(EPOCH, T.LongType())])
+    log = _read_or_none(spark, path, with_epoch)
+    if log is None:
+        return None
+    newest = log.agg(F.max(EPOCH)).first()[0]
+    if newest is None:
+        return None
+    # Epochs written after ``newest`` may slip into the snapshot; readers still
+    # read those epochs and they win, with the same values.
+    read_update_log(spark, path, keys, schema).write.mode("overwrite").parquet(f"{path}/{SNAPSHOTS}/{UPTO}={newest}")
+    return newest
+
+
 # -- latest versions ------------------------------------------------------------
 
 

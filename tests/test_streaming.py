@@ -88,3 +88,17 @@ def test_stream_scoring_is_exactly_once(spark, inbox, sf0001, scratch):
     got = spark.read.parquet(f"{scratch}/sink")
     want = score_reviews(model, inbox, ["review_id", "received_at"])
     _same(got, want)
+
+
+def test_compaction_keeps_the_table_and_skips_old_epochs(spark, inbox, scratch):
+    updates = streams.version_updates(inbox)
+    write = streams._log_writer(f"{scratch}/log")
+    halves = [updates.where("review_id % 2 = 0"), updates.where("review_id % 2 = 1")]
+    write(halves[0], 0)
+    write(halves[1], 1)
+    before = streams.read_versions(spark, f"{scratch}/log", REVIEW_INBOX_SCHEMA)
+    before = spark.createDataFrame(before.collect(), before.schema)
+    schema = spark.read.parquet(f"{scratch}/log").drop("epoch").schema
+    assert streams.compact_update_log(spark, f"{scratch}/log", ["review_id"], schema) == 1
+    write(halves[0], 2)  # a later epoch after compaction still wins
+    _same(streams.read_versions(spark, f"{scratch}/log", REVIEW_INBOX_SCHEMA), before)
