@@ -146,6 +146,59 @@ def read_versions(spark: SparkSession, table: str, inbox_schema: T.StructType) -
     )
 
 
+PREDICTION_SCHEMA = T.StructType(
+    [
+        T.StructField("review_id", T.LongType()),
+        T.StructField("received_at", T.TimestampNTZType()),
+        T.StructField("has_text", T.BooleanType()),
+        T.StructField("prediction", T.DoubleType()),
+        T.StructField("predicted_sentiment", T.StringType()),
+        T.StructField("probability", T.DoubleType()),
+    ]
+)
+
+
+def start_prediction_upserts(inbox: DataFrame, model: PipelineModel, table: str, checkpoint: str, **trigger) -> StreamingQuery:
+    """Keep one current prediction per review as new versions arrive.
+
+    The state store holds the latest version of every review and emits, per
+    micro-batch, only the reviews whose latest version changed; just those
+    are scored and logged.  A latest version without text is logged without
+    a prediction, so the review drops out of the table.
+    """
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        rows = batch.select("review_id", "v.*").persist()  # read by both branches below
+        scored = score_reviews(model, rows, ["review_id", "received_at"]).withColumn("has_text", F.lit(True))
+        gone = rows.where(F.col("review").isNull()).select(
+            "review_id",
+            "received_at",
+            F.lit(False).alias("has_text"),
+            F.lit(None).cast("double").alias("prediction"),
+            F.lit(None).cast("string").alias("predicted_sentiment"),
+            F.lit(None).cast("double").alias("probability"),
+        )
+        out = scored.select(*PREDICTION_SCHEMA.fieldNames()).unionByName(gone)
+        try:
+            out.write.mode("overwrite").parquet(f"{table}/{EPOCH}={epoch_id}")
+        finally:
+            rows.unpersist()
+
+    writer = version_updates(inbox).writeStream.outputMode("update").foreachBatch(write)
+    writer = writer.option("checkpointLocation", checkpoint)
+    if trigger.get("available_now", True):
+        writer = writer.trigger(availableNow=True)
+    elif trigger.get("processing_time"):
+        writer = writer.trigger(processingTime=trigger["processing_time"])
+    return writer.start()
+
+
+def read_predictions(spark: SparkSession, table: str) -> DataFrame:
+    """Current predictions: one row per review whose latest version has text."""
+    latest = read_update_log(spark, table, ["review_id"], PREDICTION_SCHEMA)
+    return latest.where("has_text").drop("has_text")
+
+
 # -- per-batch audit --------------------------------------------------------------
 
 

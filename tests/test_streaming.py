@@ -102,3 +102,19 @@ def test_compaction_keeps_the_table_and_skips_old_epochs(spark, inbox, scratch):
     assert streams.compact_update_log(spark, f"{scratch}/log", ["review_id"], schema) == 1
     write(halves[0], 2)  # a later epoch after compaction still wins
     _same(streams.read_versions(spark, f"{scratch}/log", REVIEW_INBOX_SCHEMA), before)
+
+
+def test_streamed_prediction_upserts_equal_the_batch_merge(spark, inbox, sf0001, scratch):
+    from sentikit.plans.jobs import current_predictions, merge_inbox_predictions
+
+    train, _ = sides(random_sides(models.kept_job_rows(spark, sf0001)))
+    model = train_text_model(train, "hashed_tf", grid=(10,)).model
+    src = f"{scratch}/src"
+    pieces = _stage_files(inbox, src, 3)
+    for start, upto in ((0, 1), (1, 3)):
+        _arrive(pieces, src, start, upto)
+        stream = spark.readStream.schema(REVIEW_INBOX_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{src}/part*")
+        streams.start_prediction_upserts(stream, model, f"{scratch}/pred", f"{scratch}/ck").awaitTermination()
+    got = streams.read_predictions(spark, f"{scratch}/pred")
+    want = current_predictions(merge_inbox_predictions(model, None, inbox))
+    _same(got, want)
