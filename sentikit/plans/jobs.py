@@ -38,7 +38,6 @@ RESULT_SCHEMA = (
     "feature_set string, classifier string, best_max_iter int, n_train long, n_test long, "
     "accuracy_pct double, result string"
 )
-COUNTS_SCHEMA = "feature_set string, label double, n_rows long, vector_size int"
 
 
 class StageFailed(RuntimeError):
@@ -306,9 +305,10 @@ def batch_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_save_reload_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit, save, reload and compare predictions on the inbox row by row."""
-    train, _ = sides(random_sides(_job_rows(read_table(spark, data_dir, REVIEW_CORPUS)).dropna()))
-    fitted = train_text_model(train, "tfidf", grid=(10,)).model
+    """Fit as the end-to-end job does, save, reload and compare predictions on the inbox row by row."""
+    rows = profile.drop_incomplete(_job_rows(read_table(spark, data_dir, REVIEW_CORPUS)))
+    train, _ = sides(random_sides(rows))
+    fitted = train_text_model(train, "tfidf").model
     path = save_model(fitted, f"{run_dir(spark, 'save_reload')}/model")
     loaded = load_model(path)
     inbox = read_table(spark, data_dir, REVIEW_INBOX).where(F.col("review").isNotNull()).drop("sentiment")
