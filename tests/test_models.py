@@ -166,3 +166,16 @@ def test_churn_training_and_scoring(spark, sf001, scratch):
     pending = churn.parse_churn(raw).where("valid AND churn IS NULL").count()
     assert len(scored) == pending
     assert all((r.prediction == 1) == (r.probability > 0.5) for r in scored)
+
+
+def test_removing_test_rows_changes_no_fitted_weight(spark, sf0001):
+    kept = models.kept_job_rows(spark, sf0001)
+    train_a, test_a = sides(text_sides(kept))
+    without_test = text_sides(kept).where("side = 'train'").drop("side")
+    train_b, test_b = sides(text_sides(without_test))
+    assert test_b.count() == 0
+    a = train_text_model(train_a, "tfidf", grid=(10,))
+    b = train_text_model(train_b, "tfidf", grid=(10,))
+    assert a.n_train == b.n_train
+    assert np.array_equal(a.model.stages[5].idf.toArray(), b.model.stages[5].idf.toArray())
+    assert np.allclose(a.model.stages[6].coefficientMatrix.toArray(), b.model.stages[6].coefficientMatrix.toArray())

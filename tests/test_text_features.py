@@ -56,9 +56,17 @@ def test_cleaning_is_idempotent(spark, sf001):
 
 
 def test_strip_markup_stays_on_its_line(spark):
-    rows = [("a<b/>c\nd<e/>f", "ac\ndf"), ("<i>x</i>", "<i>x</i>"), ("a<b\n/>c", "a<b\n/>c"), ("x<y z/>", "x<y z/>")]
+    rows = [
+        ("a<b/>c\nd<e/>f", "ac\ndf"),
+        ("<i>x</i>", "<i>x</i>"),
+        ("a<b\n/>c", "a<b\n/>c"),
+        ("x<y\u2028z/>", "x<y\u2028z/>"),
+        ("x<y z/>", "x"),
+        ("a<b\r/>c<d/>", "a<b\r/>c"),
+    ]
     df = spark.createDataFrame(rows, "t string, want string")
-    assert all(r.got == r.want for r in df.select(strip_markup("t").alias("got"), "want").collect())
+    pairs = [(r.got, r.want) for r in df.select(strip_markup("t").alias("got"), "want").collect()]
+    assert [g for g, _ in pairs] == [w for _, w in pairs]
 
 
 def test_stop_words_are_sparks_default_list():
