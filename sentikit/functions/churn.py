@@ -10,9 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-INT_COLUMNS = ("age", "monthly_usage", "satisfaction")
-DOUBLE_COLUMNS = ("monthly_charge",)
-CATEGORY_COLUMNS = ("plan", "contract_term")
 FEATURE_COLUMNS = ("age", "monthly_usage", "satisfaction", "monthly_charge")
 
 INT_PATTERN = "^[+-]?[0-9]+$"

@@ -6,16 +6,16 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentikit.operators.features import FEATURE_SETS, as_array, hashing_tf, idf, kept_reviews, label_indexer, with_tokens
+from sentikit.operators.features import FEATURE_SETS, hashing_tf, idf, kept_reviews, label_indexer, with_tokens
 from sentikit.operators.splitting import random_sides, sides, text_sides
 from sentikit.operators.text_model import holdout_accuracy, train_text_model, train_text_models
 from sentikit.operators.training import (
     CLASSIFIER_NAME,
-    best_max_iter,
     coefficient_table,
     cross_validate,
     grid_scores,
     logistic_regression,
+    prediction_columns,
 )
 from sentikit.plans.corpus import JOB_COLUMNS, corpus
 from sentikit.plans.features import default_w2v_partitions
@@ -79,10 +79,7 @@ def best_model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """review_id, true label, class probabilities and prediction of the test rows."""
     cv_model, test = _tuned(spark, data_dir)
-    scored = cv_model.bestModel.transform(test)
-    return scored.select(
-        "review_id", "label", as_array("probability").alias("probability"), F.col("prediction")
-    )
+    return prediction_columns(cv_model.bestModel.transform(test), ["review_id", "label"])
 
 
 def tfidf_holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
