@@ -123,8 +123,38 @@ def word2vec(
     )
 
 
-def fit_word2vec(df: DataFrame, estimator: Word2Vec) -> Word2VecModel:
-    """Fit word vectors, with a clear error when no word is frequent enough."""
+# Largest Word2Vec model, in bytes, that jobs agree to build: the driver holds
+# the vocabulary's vectors and broadcasts two float copies to every training
+# partition.
+W2V_MAX_MODEL_BYTES = 8 * 1024**3
+
+
+def word2vec_model_bytes(df: DataFrame, estimator: Word2Vec) -> int:
+    """Bytes of the vectors Word2Vec would build: vocabulary x size x 4 bytes x 2.
+
+    The vocabulary is counted with one grouped aggregate, pre-reduced in every
+    task, so a frequent word costs nothing extra.
+    """
+    words = df.select(F.explode_outer(F.col(estimator.getInputCol())).alias("w")).where(F.col("w").isNotNull())
+    vocabulary = (
+        words.groupBy("w").count().where(F.col("count") >= estimator.getMinCount()).agg(F.count(F.lit(1))).first()[0]
+    )
+    return int(vocabulary) * estimator.getVectorSize() * 4 * 2
+
+
+def fit_word2vec(df: DataFrame, estimator: Word2Vec, max_model_bytes: int | None = None) -> Word2VecModel:
+    """Fit word vectors, with a clear error when no word is frequent enough.
+
+    With ``max_model_bytes`` the vocabulary is measured first, and a model
+    that would not fit that budget is refused before any training starts.
+    """
+    if max_model_bytes is not None:
+        needed = word2vec_model_bytes(df, estimator)
+        if needed > max_model_bytes:
+            raise ValueError(
+                f"a Word2Vec model of {needed} bytes exceeds the budget of {max_model_bytes}; "
+                "raise minCount or the budget"
+            )
     try:
         return estimator.fit(df)
     except Exception as err:  # Spark raises a JVM error for an empty vocabulary

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sentikit.operators.featurize import feature_set, fit_featurizers, tokens_frame
 from sentikit.operators.features import (
+    W2V_MAX_MODEL_BYTES,
     as_array,
     fit_word2vec,
     hashing_tf,
@@ -67,7 +68,7 @@ def tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _word2vec_model(spark: SparkSession, tokens: DataFrame):
     estimator = word2vec("filtered", "embedding", num_partitions=default_w2v_partitions(spark))
-    return fit_word2vec(tokens, estimator)
+    return fit_word2vec(tokens, estimator, max_model_bytes=W2V_MAX_MODEL_BYTES)
 
 
 def word_embedding_fit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from sentikit.operators.features import (
     text_stages,
     with_tokens,
     word2vec,
+    word2vec_model_bytes,
 )
 from sentikit.operators.scaling import fit_bounds, scale_array
 
@@ -153,3 +154,13 @@ def test_array_minmax_examples(spark):
 def test_truncated_text_examples(spark):
     df = spark.createDataFrame([(66.66666666666667,), (100.0,), (5.555555555555555,), (75.0,)], "x double")
     assert [r.t for r in df.select(truncated_text("x").alias("t")).collect()] == ["66.66", "100.0", "5.555", "75.0"]
+
+
+def test_word2vec_refuses_a_model_over_budget(spark):
+    # Made-up sentences: ten words, each repeated enough to enter the vocabulary.
+    df = spark.createDataFrame([([f"w{i}" for i in range(10)] * 5,)], "filtered array<string>")
+    estimator = word2vec("filtered", "embedding", vector_size=8)
+    assert word2vec_model_bytes(df, estimator) == 10 * 8 * 4 * 2
+    with pytest.raises(ValueError, match="exceeds the budget"):
+        fit_word2vec(df, estimator, max_model_bytes=100)
+    assert fit_word2vec(df, estimator, max_model_bytes=10_000).getVectors().count() == 10
