@@ -56,7 +56,7 @@ def test_coefficients_reproduce_probabilities(spark, sf001):
     train, test = sides(data)
     model = logistic_regression(max_iter=10).fit(train.select("label", "features"))
     coefs = coefficient_table(spark, model).collect()
-    for row in model.transform(test).limit(20).collect():
+    for row in model.transform(test).collect():
         want = _softmax_rows(coefs, row.features.toArray())
         assert np.allclose(row.probability.toArray(), want, rtol=1e-9, atol=1e-12)
 
@@ -101,8 +101,9 @@ def test_scoring_ignores_labels_and_other_rows(spark, tfidf_model):
     # A made-up class value that training never saw must not fail scoring.
     odd_label = test.withColumn("sentiment", F.lit("never-seen"))
     full = {r.review_id: r.prediction for r in score_reviews(trained.model, odd_label, ["review_id"]).collect()}
-    one = test.limit(1)
-    alone = score_reviews(trained.model, one.drop("sentiment"), ["review_id"]).first()
+    first_id = test.select(F.min("review_id")).first()[0]
+    one = test.where(F.col("review_id") == first_id).drop("sentiment")
+    alone = score_reviews(trained.model, one, ["review_id"]).first()
     assert full[alone.review_id] == alone.prediction
 
 
