@@ -14,12 +14,12 @@ every row appear exactly once.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from sentikit.operators.text_model import score_reviews
 from sentikit.operators.versions import INBOX_VERSION_ORDER
