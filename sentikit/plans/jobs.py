@@ -214,7 +214,7 @@ def _write_feature_set(model: PipelineModel, rows: DataFrame, path: str) -> None
 
 
 # Bumped whenever the training recipe changes, so older saved models are not reused.
-SCORING_RECIPE = "r1"
+SCORING_RECIPE = "r2"
 
 
 def scoring_model_path(spark: SparkSession, data_dir: str, feature_set_name: str = "word2vec") -> str:
