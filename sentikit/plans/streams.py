@@ -53,6 +53,22 @@ def stream_score_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/sink")
 
 
+def stream_upsert_inbox_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current predictions per review, kept up to date from the inbox stream.
+
+    Only reviews whose latest version changed in a micro-batch are scored,
+    so each batch costs work in proportion to its changes.
+    """
+    model = ensure_scoring_model(spark, data_dir)
+    folder = run_dir(spark, "stream_predictions")
+    _await(
+        streams.start_prediction_upserts(
+            _inbox_stream(spark, data_dir), model, f"{folder}/table", f"{folder}/checkpoint"
+        )
+    )
+    return streams.read_predictions(spark, f"{folder}/table")
+
+
 # -- expected results as DuckDB SQL, which the tests compare with the queries above ----
 
 INBOX_BATCH_AUDIT_SQL = """
