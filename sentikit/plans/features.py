@@ -25,6 +25,7 @@ from sentikit.operators.features import (
 from sentikit.operators.scaling import fit_bounds, scale_array
 from sentikit.plans.corpus import KEPT_FILTERED_SQL, kept_tokens
 from sentikit.plans.murmur_sql import term_bucket_sql
+from sentikit.session import run_dir
 from sentikit.sources.tables import EMBEDDINGS, read_table
 
 
@@ -99,14 +100,22 @@ def scaled_document_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _feature_set_rows(spark, data_dir, "word2vec")
 
 
+def _written_feature_set(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Write a feature set partitioned by label, replacing earlier output, and read it back."""
+    rows = _feature_set_rows(spark, data_dir, name)
+    path = f"{run_dir(spark, name + '_feature_set')}/{name}"
+    rows.write.mode("overwrite").partitionBy("label").parquet(path)
+    return spark.read.parquet(path).select(*rows.columns)
+
+
 def hashed_tf_feature_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hashed term-count feature set with tokens and labels."""
-    return _feature_set_rows(spark, data_dir, "hashed_tf")
+    """The hashed term-count feature set with tokens and labels, as written and read back."""
+    return _written_feature_set(spark, data_dir, "hashed_tf")
 
 
 def tfidf_feature_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The TF-IDF feature set with tokens, raw counts and weighted features."""
-    return _feature_set_rows(spark, data_dir, "tfidf")
+    """The TF-IDF feature set with tokens, raw counts and weighted features, as written and read back."""
+    return _written_feature_set(spark, data_dir, "tfidf")
 
 
 def minmax_scale_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
