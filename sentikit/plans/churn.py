@@ -8,6 +8,8 @@ fixed prediction to score.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
@@ -21,7 +23,7 @@ from sentikit.functions.text import truncated_text
 from sentikit.operators import profile
 from sentikit.operators.splitting import random_sides, sides
 from sentikit.operators.training import best_max_iter, cross_validate, logistic_regression
-from sentikit.session import run_dir
+from sentikit.session import run_dir, store_dir
 from sentikit.sources.models import load_model, save_model
 from sentikit.sources.tables import SUBSCRIBER_CHURN, read_table
 
@@ -146,9 +148,23 @@ def train_churn_model(raw: DataFrame, model_path: str | None = None):
     return model, figures
 
 
+# Bumped whenever the churn training recipe changes, so older saved models are not reused.
+CHURN_RECIPE = "c1"
+
+
+def churn_model_path(spark: SparkSession, data_dir: str) -> str:
+    """Stable folder of the churn model trained on ``data_dir``'s export, under the shared folder."""
+    key = hashlib.sha1(f"{CHURN_RECIPE}:{data_dir.rstrip('/')}".encode()).hexdigest()[:16]
+    return store_dir(spark, f"churn_models/{key}")
+
+
 def churn_training_job(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Train, test and save a churn model; one row of split sizes and scores."""
-    model_path = model_path or f"{run_dir(spark, 'churn_training')}/model"
+    """Train, test and save a churn model; one row of split sizes and scores.
+
+    The model is saved (replacing an earlier one) where ``churn_scoring_job``
+    loads it.
+    """
+    model_path = model_path or churn_model_path(spark, data_dir)
     _, figures = train_churn_model(churn_export(spark, data_dir), model_path)
     return spark.createDataFrame(
         [figures],
@@ -171,18 +187,21 @@ def score_churn(model: PipelineModel, raw: DataFrame) -> DataFrame:
 def churn_scoring_job(
     spark: SparkSession, data_dir: str, model_path: str | None = None, output_path: str | None = None
 ) -> DataFrame:
-    """Score subscribers with unknown churn using a saved churn model.
+    """Score subscribers with unknown churn using the saved churn model.
 
-    Without a ``model_path`` a model is trained first.  Scored rows are
-    written to ``output_path`` (replacing earlier output) and read back.
+    Without a ``model_path`` the model saved by ``churn_training_job`` for
+    this export is loaded, and trained first if there is none.  Scored rows
+    are written to ``output_path`` (replacing earlier output) and read back.
     """
     raw = churn_export(spark, data_dir)
-    folder = run_dir(spark, "churn_scoring")
     if model_path is None:
-        model_path = f"{folder}/model"
-        train_churn_model(raw, model_path)
+        model_path = churn_model_path(spark, data_dir)
+        try:
+            load_model(model_path)
+        except FileNotFoundError:
+            train_churn_model(raw, model_path)
     model = load_model(model_path)
-    output_path = output_path or f"{folder}/scores"
+    output_path = output_path or f"{run_dir(spark, 'churn_scoring')}/scores"
     score_churn(model, raw).write.mode("overwrite").parquet(output_path)
     return spark.read.parquet(output_path)
 

@@ -379,10 +379,12 @@ def current_predictions(table: DataFrame) -> DataFrame:
 
 
 def upsert_inbox_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current prediction per review after merging the whole inbox."""
+    """One current prediction per review after merging the whole inbox into the predictions table."""
     model = ensure_scoring_model(spark, data_dir)
     inbox = read_table(spark, data_dir, REVIEW_INBOX)
-    return current_predictions(merge_inbox_predictions(model, None, inbox))
+    path = f"{run_dir(spark, 'inbox_predictions')}/table"
+    merge_inbox_predictions(model, None, inbox).write.mode("overwrite").parquet(path)
+    return current_predictions(spark.read.parquet(path))
 
 
 def csv_round_trip_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
