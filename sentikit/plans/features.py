@@ -7,6 +7,7 @@ doubles, sparse results as one row per non-zero entry.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ from sentikit.operators.features import (
 from sentikit.operators.scaling import fit_bounds, scale_array
 from sentikit.plans.corpus import KEPT_FILTERED_SQL, kept_tokens
 from sentikit.plans.murmur_sql import term_bucket_sql
-from sentikit.session import run_dir
+from sentikit.session import materialize, run_dir
 from sentikit.sources.tables import EMBEDDINGS, read_table
 
 
@@ -74,19 +75,23 @@ def _word2vec_model(spark: SparkSession, tokens: DataFrame):
 
 def word_embedding_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """(term, vector) for every word with at least five occurrences."""
-    tokens = kept_tokens(spark, data_dir)
-    return word_vector_table(_word2vec_model(spark, tokens))
+    tokens = kept_tokens(spark, data_dir).select("filtered").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return word_vector_table(_word2vec_model(spark, tokens))
+    finally:
+        tokens.unpersist()
 
 
 def document_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """(review_id, embedding): known word vectors summed over all filtered words."""
-    tokens = kept_tokens(spark, data_dir)
+    tokens = materialize(kept_tokens(spark, data_dir).select("review_id", "filtered"))
     model = _word2vec_model(spark, tokens)
     return model.transform(tokens).select("review_id", as_array("embedding").alias("embedding"))
 
 
 def _feature_set_rows(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    tokens = tokens_frame(kept_tokens(spark, data_dir))
+    # Tokens are written once: the fits and the returned rows all read them.
+    tokens = materialize(tokens_frame(kept_tokens(spark, data_dir)))
     fitted = fit_featurizers(tokens, (name,), default_w2v_partitions(spark))
     df = feature_set(tokens, name, fitted)
     for vec in ("rawfeatures", "features"):
