@@ -44,3 +44,23 @@ def test_word_counts_read_two_columns_once(spark, sf001):
 def test_split_reads_only_job_columns(spark, sf001):
     plan = plan_text(models.train_test_split(spark, sf001))
     assert "ReadSchema: struct<review_id:bigint,review:string,sentiment:string>" in plan
+
+
+def test_latest_versions_pre_aggregate_before_the_shuffle(spark, sf001):
+    from sentikit.plans import jobs
+
+    plan = plan_text(jobs.latest_inbox_versions(spark, sf001))
+    tree = plan.split("\n\n")[0]
+    exchange = tree.index("Exchange")
+    assert "Aggregate" in tree[exchange:], tree
+
+
+def test_upload_windows_are_bounded_by_blocks(spark, sf001):
+    from sentikit.sources import uploads
+
+    lines = spark.read.parquet(f"{sf001}/upload_lines.parquet")
+    plan = plan_text(uploads.parse_records(lines, block_lines=8))
+    specs = re.findall(r"windowspecdefinition\(([^,]+), ([^,]+),", plan)
+    assert specs
+    for first, second in specs:
+        assert first.startswith("file_id") and second.startswith("_b"), (first, second)
