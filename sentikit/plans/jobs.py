@@ -73,11 +73,13 @@ def featurize_reviews_job(
     """Write the three feature sets of the kept rows, partitioned by label.
 
     Returns (row counts per feature set and label, null profile of the
-    input).  Fitted transformers are saved under ``out_dir/transformers``.
+    input).  The null profile is also written to ``out_dir/null_profile`` and
+    the fitted transformers are saved under ``out_dir/transformers``.
     """
     rows = _job_rows(reviews)
     profile_rows = profile.null_profile(rows)
     nulls = spark.createDataFrame(profile_rows.collect(), profile_rows.schema)
+    nulls.write.mode("overwrite").parquet(f"{out_dir}/null_profile")
     kept = profile.drop_incomplete(rows)
     tokens = tokens_frame(with_tokens(kept)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
