@@ -143,6 +143,7 @@ def test_job_fails_without_required_columns(spark, sf0001, scratch):
 def test_featurize_job_writes_partitioned_sets(spark, sf0001, scratch, capsys):
     reviews = spark.read.parquet(f"{sf0001}/review_corpus.parquet").withColumnRenamed("review", "Review")
     counts, nulls = jobs.featurize_reviews_job(spark, reviews, scratch)
+    assert spark.read.parquet(f"{scratch}/null_profile").count() == nulls.count()
     rows = counts.collect()
     assert {r.feature_set for r in rows} == {"hashed_tf", "tfidf", "word2vec"}
     assert all(r.vector_size == 250 for r in rows)
