@@ -6,7 +6,9 @@ import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -32,12 +34,26 @@ def without(df: DataFrame, names: list[str]) -> DataFrame:
     return df.select([df[f"`{c}`"] for c in df.columns if c.lower() not in taken])
 
 
+def slices(batch: pa.RecordBatch, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows of about ``max_bytes``; a longer row stands alone."""
+    ends = np.zeros(batch.num_rows + 1)
+    for column in batch.columns:
+        kind = column.type
+        if pa.types.is_string(kind) or pa.types.is_binary(kind) or pa.types.is_large_string(kind) or pa.types.is_large_binary(kind):
+            ends[1:] += np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False))
+    at = 0
+    while at < batch.num_rows:
+        stop = max(at + 1, int(np.searchsorted(ends, ends[at] + max_bytes, side="right")) - 1)
+        yield batch.slice(at, stop - at)
+        at = stop
+
+
 def add_columns(
     df: DataFrame,
     fields: list[T.StructField],
     make: Callable[[], Callable[[pa.RecordBatch], list[pa.Array]]],
 ) -> DataFrame:
-    """Append columns computed per Arrow batch.
+    """Append columns computed per slice of an Arrow batch.
 
     ``make`` is called once per task and returns the function applied to each
     batch, so caches live as long as the task.  An input column named like a
@@ -49,7 +65,7 @@ def add_columns(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = make()
-        for batch in batches:
+        for batch in (piece for whole in batches for piece in slices(whole)):
             columns = [batch.column(c) for c in kept] + compute(batch)
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 

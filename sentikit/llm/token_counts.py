@@ -98,8 +98,8 @@ class PieceCounter:
             self.known.clear()
         words = [split_words(t or "") for t in texts]
         new = list(set().union(*words).difference(self.known))
-        for at in range(0, len(new), 100_000):
-            some = new[at : at + 100_000]
+        for at in range(0, len(new), 20_000):
+            some = new[at : at + 20_000]
             self.known.update(zip(some, self.words([WORD_START + w for w in some])))
         return [len(w) for w in words], [sum(map(self.known.__getitem__, w)) for w in words]
 

@@ -154,7 +154,7 @@ def write_token_files(
     tokenizer_json: str,
     end_id: int,
     segment_bytes: int = 1 << 20,
-    sample_docs: int = 2000,
+    sample_docs: int = 1000,
     dictionary_bytes: int = 1 << 16,
 ) -> None:
     """Encode ``docs`` (doc_id, text) and write segments and dictionary under ``path``.
@@ -177,8 +177,10 @@ def write_token_files(
         return lambda batch: [pa.array([packed((i + end)[: 4 << 14]) for i in encoder.encode(batch.column("text").to_pylist())], pa.binary())]
 
     docs = docs.select("doc_id", "text")
-    picked = docs.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs).repartition(16)
-    samples = add_columns(picked, [T.StructField("ids", T.BinaryType())], sample).select("ids").collect()
+    hashed = docs.select(F.xxhash64("doc_id").alias("h"))
+    highest = hashed.orderBy("h").limit(sample_docs).agg(F.max("h")).first()[0]
+    picked = docs.where(F.xxhash64("doc_id") <= F.lit(highest))
+    samples = add_columns(picked, [T.StructField("ids", T.BinaryType())], sample).select("ids").limit(sample_docs).collect()
     codec = Codec(train_dictionary(sorted(bytes(r["ids"]) for r in samples), dictionary_bytes), width)
     name = codec.sha256
     spark.createDataFrame([(name, width, codec.dictionary)], "sha256 string, width string, dictionary binary").coalesce(1).write.parquet(f"{path}/dictionary")
