@@ -52,6 +52,7 @@ def add_columns(
     df: DataFrame,
     fields: list[T.StructField],
     make: Callable[[], Callable[[pa.RecordBatch], list[pa.Array]]],
+    max_bytes: int = 4 << 20,
 ) -> DataFrame:
     """Append columns computed per slice of an Arrow batch.
 
@@ -65,7 +66,7 @@ def add_columns(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = make()
-        for batch in (piece for whole in batches for piece in slices(whole)):
+        for batch in (piece for whole in batches for piece in slices(whole, max_bytes)):
             columns = [batch.column(c) for c in kept] + compute(batch)
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 

@@ -14,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentikit.llm import mixing, token_counts, token_files
+from sentikit.llm import decontamination, mixing, simhash, token_counts, token_files
 from sentikit.session import run_dir
 from sentikit.sources.tables import read_table
 
@@ -50,3 +50,25 @@ def token_file_digest(docs: DataFrame) -> DataFrame:
 def written_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position, length and checksum of every document in freshly written token files."""
     return token_file_digest(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    groups = simhash.group_near_duplicates(docs, shingle_words=3, max_distance=2)
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def judge_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``docs`` with benchmark spans and ``contaminated``: at least a twentieth of the words lies in them."""
+    found = decontamination.find_benchmark_spans(docs, benchmark)
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
+    return found.withColumn("n_hit", n_hit).withColumn("contaminated", F.expr("n_hit > 0 and 20 * n_hit >= n_words"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats benchmark passages, and which items."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    judged = judge_contamination(docs, read_table(spark, data_dir, "benchmark"))
+    items = F.sha2(F.array_join("items", ","), 256)
+    return judged.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), items.alias("items_sha256"), "contaminated")
