@@ -4,23 +4,27 @@ Each source has a target number of words.  Its documents, in a seeded order,
 form lines of words that are cut into blocks of equal size.  Blocks are seats:
 the highest quotients votes / (2 * seats + 1) (Sainte-Lague) hand them first to
 sources and then to the shards of each source, so every shard has an integer
-quota.  Within a shard the quota picks evenly spaced blocks from a seeded
-offset; a quota above the number of blocks repeats whole shards.
+quota.  Within a shard the quota picks a run of blocks from a seeded block on,
+so few documents are cut; a quota above the number of blocks repeats the shard.
 """
 
 from __future__ import annotations
 
 import heapq
+import re
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from sentikit.llm.frames import saved, without
+from sentikit.llm.frames import add_columns, saved, without
 
 WORD = r"[^\x20\x09-\x0D]+"
+WORDS = re.compile(WORD)
 
 
 def apportion(votes: Sequence[float], seats: int, most: Sequence[int] | None = None) -> np.ndarray:
@@ -80,7 +84,8 @@ def mix_sources(
 
     ``docs`` has doc_id, source and text.  Sources in code-point order, null
     last, get ``weights`` in turn.  Adds size, source_size, target (both of the
-    source) and taken.  Null and empty texts have size 0 and give no words.
+    source), taken, and how it is made up: ``copies`` of the whole text and the
+    words from part_start to part_stop.  Null and empty texts have size 0 and give no words.
     Repeated rows are documents of their own.  A second run takes the same.
 
     The source table is gathered on the Spark driver: one row per source.  A
@@ -88,7 +93,7 @@ def mix_sources(
     spilling, so a dominant source is spread over up to ``max_shards`` groups.
     """
     spark = docs.sparkSession
-    base = without(docs, ["size", "source_size", "target", "taken", "shard"])
+    base = without(docs, ["size", "source_size", "target", "copies", "part_start", "part_stop", "taken", "shard"])
     sized = saved(
         base.withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")).drop("text"),
         "mixing-sizes",
@@ -124,15 +129,42 @@ def mix_sources(
     q = quota.select(F.col("source").alias("q_source"), F.col("shard").alias("q_shard"), "blocks", "quota")
     joined = lined.join(q, lined["source"].eqNullSafe(q["q_source"]) & (lined["shard"] == q["q_shard"]))
 
-    offset = F.pmod(F.xxhash64("source", "shard", F.lit(seed + 2)), F.greatest("blocks", F.lit(1)))
+    # Whole copies of the shard, then one run of blocks from a seeded block on.
+    copies = F.floor(F.col("quota") / F.greatest("blocks", F.lit(1)))
+    run = F.col("quota") - copies * F.col("blocks")
+    first = F.pmod(F.xxhash64("source", "shard", F.lit(seed + 2)), F.col("blocks") - run + 1)
+    begin, start = first * block_words, F.col("end") - F.col("size")
+    cut = [F.least(F.greatest(word - start, F.lit(0)), F.col("size")) for word in (begin, begin + run * block_words)]
+    names = [c for c in sized.columns if c != "size"]
+    taken = copies * F.col("size") + cut[1] - cut[0]
+    longs = {"copies": copies, "part_start": cut[0], "part_stop": cut[1], "taken": taken}
+    return joined.select(*names, "size", "source_size", "target", *(c.cast("long").alias(n) for n, c in longs.items()))
 
-    def picked(block):  # copies of the blocks before this one
-        return F.floor((block * F.col("quota") + offset) / F.greatest("blocks", F.lit(1)))
 
-    def taken_before(word):  # words taken of the line's first ``word`` words
-        block = F.floor(word / block_words)
-        return picked(block) * block_words + (picked(block + 1) - picked(block)) * (word - block * block_words)
+def mixed_documents(docs: DataFrame, **options) -> DataFrame:
+    """The mix itself: ``docs`` with every document as often as the mix takes it.
 
-    taken = taken_before(F.col("end")) - taken_before(F.col("end") - F.col("size"))
-    names = [c for c in sized.columns if c != "size"]
-    return joined.select(*names, "size", "source_size", "target", taken.cast("long").alias("taken"))
+    A document at the end of a run of blocks is cut between words.  Options are
+    those of ``mix_sources``; the columns are those of ``docs``.
+    """
+    row = "row of the document"
+    numbered = saved(docs.withColumn(row, F.monotonically_increasing_id()), "mixing-documents")
+    mix = mix_sources(numbered.select("doc_id", "source", "text", row), **options).where("taken > 0")
+    found = numbered.join(mix.select(row, "copies", "part_start", "part_stop"), row)
+
+    def make():
+        def texts(text: str, copies: int, start: int, stop: int) -> list[str]:
+            if start == stop:
+                return [text] * copies
+            words = [m.span() for m in WORDS.finditer(text)]
+            return [text] * copies + [text if stop - start == len(words) else text[words[start][0] : words[stop - 1][1]]]
+
+        def compute(batch: pa.RecordBatch) -> list[pa.Array]:
+            rows = zip(*(batch.column(c).to_pylist() for c in ("text", "copies", "part_start", "part_stop")))
+            return [pa.array([texts(*r) for r in rows], pa.list_(pa.string()))]
+
+        return compute
+
+    taken = "texts of the mix"
+    parts = add_columns(found, [T.StructField(taken, T.ArrayType(T.StringType()))], make).drop("text")
+    return parts.withColumn("text", F.explode(taken)).select(docs.columns)

@@ -14,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentikit.llm import decontamination, mixing, simhash, token_counts, token_files
+from sentikit.llm import decontamination, mixing, quality, simhash, token_counts, token_files, toxicity
 from sentikit.session import run_dir
 from sentikit.sources.tables import read_table
 
@@ -72,3 +72,29 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = judge_contamination(docs, read_table(spark, data_dir, "benchmark"))
     items = F.sha2(F.array_join("items", ","), 256)
     return judged.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), items.alias("items_sha256"), "contaminated")
+
+
+# A fifth of the documents, by checksum of the doc_id, is kept from training.
+HELD_OUT = "crc32(cast(cast(doc_id as string) as binary)) % 5 = 0"
+QUALITY_THRESHOLD = 0.3
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "labels").where(f"not ({HELD_OUT})")
+
+
+def with_verdict(scored: DataFrame, threshold: float) -> DataFrame:
+    verdict = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", F.coalesce(F.expr(HELD_OUT), F.lit(False)).alias("held_out"), "score", verdict)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that a document is toxic, from a model fitted on four fifths of the labels."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return with_verdict(toxicity.score_toxicity(docs, training_labels(spark, data_dir)), 0.5)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that a document is of good quality, from a model fitted on four fifths of the labels."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return with_verdict(quality.score_quality(docs, training_labels(spark, data_dir)), QUALITY_THRESHOLD)
