@@ -14,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentikit.llm import decontamination, mixing, quality, simhash, token_counts, token_files, toxicity
+from sentikit.llm import decontamination, line_dedup, mixing, quality, repeated_text, simhash, token_counts, token_files, toxicity, vector_search
 from sentikit.session import run_dir
 from sentikit.sources.tables import read_table
 
@@ -98,3 +98,30 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability that a document is of good quality, from a model fitted on four fifths of the labels."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return with_verdict(quality.score_quality(docs, training_labels(spark, data_dir)), QUALITY_THRESHOLD)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    return vector_search.nearest_neighbours(read_table(spark, data_dir, "embeddings"), "vec_id % 20 = 0")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats 50 bytes or more of earlier ones, and a digest of the rest."""
+    found = repeated_text.find_repeats(read_table(spark, data_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
+    # What lies between the removed runs, with the text's start and end as empty runs.
+    edge = "array(named_struct('start', {0}, 'stop', {0}))"
+    size = "cast(length(data) as bigint)"
+    around = F.expr(f"concat({edge.format('0L')}, spans, {edge.format(size)})")
+    kept = F.expr(
+        "aggregate(sequence(1, size(around) - 1), cast('' as binary), (text, i) -> concat(text, "
+        "substring(data, cast(around[i - 1].stop + 1 as int), cast(around[i].start - around[i - 1].stop as int))))"
+    )
+    figures = [F.expr(size).alias("n_bytes"), removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans")]
+    return found.withColumn("around", around).select("doc_id", *figures, F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of every document that belong to runs of three or more found earlier, and a digest of the rest."""
+    found = line_dedup.remove_repeated_runs(read_table(spark, data_dir, "documents").select("doc_id", "text"), min_lines=3)
+    return found.select("doc_id", "n_lines", F.size("removed_lines").cast("long").alias("n_removed"), F.sha2("text", 256).alias("kept_sha256"))
