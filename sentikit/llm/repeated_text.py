@@ -4,8 +4,9 @@ Every window of ``LENGTH`` bytes is represented by the smallest hash among its
 short grams, so equal windows choose the same gram, and neighbouring windows
 mostly share one.  Prefix polynomial hashes give the hash of any stretch of a
 text in constant time.  First one record per chosen gram is compared across the
-corpus: where all its surroundings are equal, one answer holds for all windows
-around it.  Only the others are then compared window by window.
+corpus: where its surroundings are equal, all windows around it go from every
+document but the first.  Where a gram has several surroundings, the first
+document of each is then compared window by window.
 
 Texts travel in compressed slices of a few megabytes.  A slice asks about a
 gram once however many of its documents hold it, so common passages stay cheap.
@@ -30,8 +31,8 @@ BASE = 0x9E3779B97F4A7C15 | 5  # odd, so that it has an inverse modulo 2 ** 64
 PLACE = np.uint64((1 << 32) - 1)  # low bits that hold a gram's place within its slice
 SLICE_BYTES, SLICE_DOCS = 2 << 20, 1 << 15
 SLICES = "slice long, doc_ids array<long>, sizes array<long>, data binary"
-RECORD = np.dtype([("key", "<u8"), ("around", "<u8"), ("doc", "<u2"), ("several", "?")])
-ANSWER = np.dtype([("around", "<u8"), ("lowest", "<i8"), ("sure", "?")])
+RECORD = np.dtype([("key", "<u4"), ("around", "<u8"), ("doc", "<u2"), ("several", "?")])
+ANSWER = np.dtype([("around", "<u8"), ("lowest", "<i8"), ("open", "?")])
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -85,15 +86,14 @@ class Slice:
         return np.repeat(self.first[groups] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
 
 
-def records(key: np.ndarray, around: np.ndarray, doc: np.ndarray) -> np.ndarray:
-    """One record for each key and surroundings: the first of its documents, and whether there are several."""
-    order = np.lexsort((doc, around, key))
-    key, around, doc = key[order], around[order], doc[order]
-    new = np.flatnonzero((np.diff(key, prepend=~key[:1]) != 0) | (np.diff(around, prepend=~around[:1]) != 0))
-    last = np.append(new[1:], len(key))[: len(new)] - 1
-    out = np.zeros(len(new), RECORD)
-    out["key"], out["around"], out["doc"], out["several"] = key[new], around[new], doc[new], doc[new] != doc[last]
-    return out
+def read_records(payload: bytes) -> np.ndarray:
+    """Records stored field by field, which compresses better than record by record."""
+    found, at = np.zeros(len(payload) // RECORD.itemsize, RECORD), 0
+    for field in RECORD.names:
+        kind = RECORD[field]
+        found[field] = np.frombuffer(payload, kind, len(found), at)
+        at += len(found) * kind.itemsize
+    return found
 
 
 def look_up(answers: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -107,30 +107,36 @@ def answers_of(payloads: list[bytes] | None) -> np.ndarray:
     return found[np.argsort(found["around"], kind="stable")]
 
 
-def ask(requests: DataFrame) -> DataFrame:
-    """Answer the requests of all slices: for keys in several documents the lowest doc_id, sure if all surroundings are equal."""
+def ask(asked: DataFrame) -> DataFrame:
+    """Answer the requests of all slices.
+
+    The answer for a key's surroundings is the lowest doc_id that has them, and
+    it is open if the key has other surroundings as well.
+    """
 
     def answer(group: pd.DataFrame) -> pd.DataFrame:
-        sent = [np.frombuffer(p, RECORD) for p in group["payload"]]
-        all_, origin = np.concatenate(sent), np.repeat(np.arange(len(sent)), [len(s) for s in sent])
+        sent = [read_records(p) for p in group["payload"]]
+        found, origin = np.concatenate(sent), np.repeat(np.arange(len(sent)), [len(s) for s in sent])
         ids = np.concatenate([np.asarray(d)[s["doc"]] for d, s in zip(group["doc_ids"], sent)])
-        order = np.argsort(all_["key"], kind="stable")
-        all_, origin, ids = all_[order], origin[order], ids[order]
-        new = np.flatnonzero(np.diff(all_["key"], prepend=~all_["key"][:1]) != 0)
-        number = np.repeat(np.arange(len(new)), np.diff(np.append(new, len(all_))))
+        order = np.lexsort((found["around"], found["key"]))
+        found, origin, ids = found[order], origin[order], ids[order]
+        new_key = np.append(True, found["key"][1:] != found["key"][:-1])
+        new = np.flatnonzero(new_key | np.append(True, found["around"][1:] != found["around"][:-1]))
+        number = np.repeat(np.arange(len(new)), np.diff(np.append(new, len(found))))
         lowest, highest = np.minimum.reduceat(ids, new), np.maximum.reduceat(ids, new)
-        several = np.logical_or.reduceat(all_["several"], new) | (lowest != highest)
-        sure = np.minimum.reduceat(all_["around"], new) == np.maximum.reduceat(all_["around"], new)
-        out = np.zeros(len(all_), ANSWER)
-        out["around"], out["lowest"], out["sure"] = all_["around"], lowest[number], sure[number]
-        kept = several[number]
+        several = np.logical_or.reduceat(found["several"], new) | (lowest != highest)
+        of_key = np.cumsum(new_key[new]) - 1
+        is_open = np.bincount(of_key)[of_key] > 1
+        out = np.zeros(len(found), ANSWER)
+        out["around"], out["lowest"], out["open"] = found["around"], lowest[number], is_open[number]
+        kept = (several | is_open)[number]
         out, origin = out[kept], origin[kept]
         order = np.argsort(origin, kind="stable")
         parts = np.split(out[order], np.cumsum(np.bincount(origin, minlength=len(sent)))[:-1])
         rows = [(s, p.tobytes()) for s, p in zip(group["slice"], parts) if len(p)]
         return pd.DataFrame(rows, columns=["slice", "payload"])
 
-    answered = requests.groupBy("bucket").applyInPandas(answer, "slice long, payload binary")
+    answered = asked.groupBy("bucket").applyInPandas(answer, "slice long, payload binary")
     return answered.groupBy("slice").agg(F.collect_list("payload").alias("answers"))
 
 
@@ -166,67 +172,62 @@ def find_repeats(docs: DataFrame, bucket_bytes: int = 8 << 20) -> DataFrame:
                 ids = np.array([-1 if d is None else d for d in row["doc_ids"]], np.int64)
                 yield row, ids, Slice(row["data"], row["sizes"])
 
-    def sent(row: dict, ids: np.ndarray, found: np.ndarray) -> Iterator[pa.RecordBatch]:
-        known = np.array([d is not None for d in row["doc_ids"]])
-        found = found[known[found["doc"]]]
-        bucket = (found["key"] >> np.uint64(24)) % np.uint64(n_buckets)
-        order = np.argsort(bucket, kind="stable")
-        used, at = np.unique(bucket[order], return_index=True)
-        parts = np.split(found[order], at[1:])
-        if len(used):
-            asked = [np.unique(p["doc"], return_inverse=True) for p in parts]
-            for part, (_, place) in zip(parts, asked):
-                part["doc"] = place
-            values = [used.astype(np.int64), [row["slice"]] * len(used), [ids[d].tolist() for d, _ in asked], [p.tobytes() for p in parts]]
-            types = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(values, types)], names=["bucket", "slice", "doc_ids", "payload"])
-
-    def by_id(ids: np.ndarray, doc: np.ndarray) -> np.ndarray:
-        """Numbers documents by doc_id, so that the first of several is the smallest."""
-        return np.argsort(np.argsort(ids, kind="stable"), kind="stable")[doc]
+    def requests(row: dict, ids: np.ndarray, key: np.ndarray, around: np.ndarray, doc: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """One slice's records by bucket: for each key and surroundings the lowest doc_id, and whether there are several."""
+        known = np.array([d is not None for d in row["doc_ids"]])[doc]
+        by_id = np.argsort(ids, kind="stable")
+        doc = np.argsort(by_id, kind="stable")[doc]  # numbered by doc_id
+        key, around, doc = key[known], around[known], doc[known]
+        order = np.lexsort((doc, around, (key >> np.uint64(32)) % np.uint64(n_buckets) << np.uint64(32) | key & np.uint64(0xFFFFFFFF)))
+        key, around, doc = key[order], around[order], doc[order]
+        if not len(key):
+            return
+        new = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (around[1:] != around[:-1])))
+        found = np.zeros(len(new), RECORD)
+        found["key"], found["around"] = key[new] & np.uint64(0xFFFFFFFF), around[new]
+        found["several"] = doc[new] != doc[np.append(new[1:], len(key)) - 1]
+        used, at = np.unique((key[new] >> np.uint64(32)) % np.uint64(n_buckets), return_index=True)
+        doc_ids, payloads = [], []
+        for part, docs_of in zip(np.split(found, at[1:]), np.split(doc[new], at[1:])):
+            numbers, part["doc"] = np.unique(docs_of, return_inverse=True)
+            doc_ids.append(ids[by_id[numbers]].tolist())
+            payloads.append(b"".join(part[field].tobytes() for field in RECORD.names))
+        values = [used.astype(np.int64), [row["slice"]] * len(used), doc_ids, payloads]
+        types = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary()]
+        yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(values, types)], names=["bucket", "slice", "doc_ids", "payload"])
 
     def ask_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, ids, text in opened(batches):
             if len(text.starts):
-                order = np.argsort(ids, kind="stable")
-                found = records(text.key, text.around, by_id(ids, text.docs[text.first]))
-                found["doc"] = order[found["doc"]]
-                yield from sent(row, ids, found)
+                yield from requests(row, ids, text.key, text.around, text.docs[text.first])
 
-    def unsure_windows(text: Slice, answers: np.ndarray) -> np.ndarray:
+    def judged(row: dict, ids: np.ndarray, text: Slice) -> tuple[np.ndarray, np.ndarray]:
+        """Windows that go, and windows still open: those of the first document with some surroundings of a gram."""
+        answers = answers_of(row["answers"])
         has, place = look_up(answers, text.around)
-        return text.windows(np.flatnonzero(has)[~answers["sure"][place[has]]])
+        groups, place = np.flatnonzero(has), place[has]
+        later = answers["lowest"][place] < ids[text.docs[text.first[groups]]]
+        return text.windows(groups[later]), text.windows(groups[~later & answers["open"][place]])
 
     def ask_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, ids, text in opened(batches):
-            answers = answers_of(row["answers"])
-            if len(text.starts) and len(answers):
-                windows = unsure_windows(text, answers)
-                if len(windows):
-                    start = text.starts[windows]
-                    value = text.hashes(start, start + LENGTH)
-                    order = np.argsort(ids, kind="stable")
-                    found = records(value, value, by_id(ids, text.docs[windows]))
-                    found["doc"] = order[found["doc"]]
-                    yield from sent(row, ids, found)
+            if len(text.starts) and row["answers"]:
+                start = text.starts[windows := judged(row, ids, text)[1]]
+                value = text.hashes(start, start + LENGTH)
+                yield from requests(row, ids, value, value, text.docs[windows])
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, ids, text in opened(batches):
             gone = np.zeros(len(text.starts), bool)
-            answers, single = answers_of(row["answers"]), answers_of(row["window_answers"])
-            if len(gone) and len(answers):
-                has, place = look_up(answers, text.around)
-                sure = np.flatnonzero(has)[answers["sure"][place[has]]]
-                gone[text.windows(sure[answers["lowest"][place[sure]] < ids[text.docs[text.first[sure]]]])] = True
-                windows = unsure_windows(text, answers)
-                start = text.starts[windows]
+            if len(gone) and row["answers"]:
+                later, windows = judged(row, ids, text)
+                gone[later] = True
+                single, start = answers_of(row["window_answers"]), text.starts[windows]
                 has, place = look_up(single, text.hashes(start, start + LENGTH))
                 windows, place = windows[has], place[has]
                 gone[windows[single["lowest"][place] < ids[text.docs[windows]]]] = True
                 gone &= np.array([d is not None for d in row["doc_ids"]])[text.docs]
-            change = np.zeros(text.size + 1, np.int64)
-            np.add.at(change, text.starts[gone], 1)
-            np.add.at(change, text.starts[gone] + LENGTH, -1)
+            change = np.bincount(text.starts[gone], minlength=text.size + 1) - np.bincount(text.starts[gone] + LENGTH, minlength=text.size + 1)
             edges = np.diff(np.concatenate([[0], np.cumsum(change) > 0]).astype(np.int8))
             begin, end = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
             spans: list[list[dict]] = [[] for _ in ids]
