@@ -5,8 +5,8 @@ short grams, so equal windows choose the same gram, and neighbouring windows
 mostly share one.  Prefix polynomial hashes give the hash of any stretch of a
 text in constant time.  First one record per chosen gram is compared across the
 corpus: where its surroundings are equal, all windows around it go from every
-document but the first.  Where a gram has several surroundings, the first
-document of each is then compared window by window.
+document but the first.  Where a gram has several surroundings that may share a
+window, the first document of each is then compared window by window.
 
 Texts travel in compressed slices of a few megabytes.  A slice asks about a
 gram once however many of its documents hold it, so common passages stay cheap.
@@ -29,6 +29,10 @@ from sentikit.llm.frames import saved, share_code, slices
 LENGTH, GRAM = 50, 16
 BASE = 0x9E3779B97F4A7C15 | 5  # odd, so that it has an inverse modulo 2 ** 64
 PLACE = np.uint64((1 << 32) - 1)  # low bits that hold a gram's place within its slice
+# Two texts that share a window around a gram agree on this many bytes before it or behind it.
+HALF = (LENGTH - GRAM) // 2
+# The low bits of a gram's surroundings hold 12 bits for each of these two sides.
+SIDE, SIDES = np.uint64(0xFFF), np.uint64(0xFFFFFF)
 SLICE_BYTES, SLICE_DOCS = 2 << 20, 1 << 15
 SLICES = "slice long, doc_ids array<long>, sizes array<long>, data binary"
 RECORD = np.dtype([("key", "<u4"), ("around", "<u8"), ("doc", "<u2"), ("several", "?")])
@@ -75,7 +79,10 @@ class Slice:
         self.key = grams[chosen[new]]
         left = self.starts[self.first]
         shape = (chosen[new] - left) * 64 + self.last - self.first
-        self.around = mixed(self.hashes(left, self.starts[self.last] + LENGTH) + shape.astype(np.uint64))
+        around = mixed(self.hashes(left, self.starts[self.last] + LENGTH) + shape.astype(np.uint64))
+        before = self.hashes(np.maximum(chosen[new] - HALF, 0), chosen[new])
+        behind = self.hashes(chosen[new] + GRAM, np.minimum(chosen[new] + GRAM + HALF, n))
+        self.around = around & ~SIDES | (before & SIDE) << np.uint64(12) | behind & SIDE
 
     def hashes(self, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
         return mixed((self.prefix[stop] - self.prefix[start]) * self.back[start])
@@ -111,7 +118,7 @@ def ask(asked: DataFrame) -> DataFrame:
     """Answer the requests of all slices.
 
     The answer for a key's surroundings is the lowest doc_id that has them, and
-    it is open if the key has other surroundings as well.
+    it is open if the key has other surroundings that agree on one side.
     """
 
     def answer(group: pd.DataFrame) -> pd.DataFrame:
@@ -125,8 +132,11 @@ def ask(asked: DataFrame) -> DataFrame:
         number = np.repeat(np.arange(len(new)), np.diff(np.append(new, len(found))))
         lowest, highest = np.minimum.reduceat(ids, new), np.maximum.reduceat(ids, new)
         several = np.logical_or.reduceat(found["several"], new) | (lowest != highest)
-        of_key = np.cumsum(new_key[new]) - 1
-        is_open = np.bincount(of_key)[of_key] > 1
+        of_key, around = np.cumsum(new_key[new]).astype(np.uint64), found["around"][new]
+        is_open = np.zeros(len(new), bool)
+        for side in (around >> np.uint64(12) & SIDE, around & SIDE):
+            _, place, count = np.unique(of_key << np.uint64(12) | side, return_inverse=True, return_counts=True)
+            is_open |= count[place] > 1
         out = np.zeros(len(found), ANSWER)
         out["around"], out["lowest"], out["open"] = found["around"], lowest[number], is_open[number]
         kept = (several | is_open)[number]
