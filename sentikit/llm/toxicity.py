@@ -9,8 +9,6 @@ in, so neutral mentions are not flagged.
 
 from __future__ import annotations
 
-from collections import Counter
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sentikit.llm.decontamination import words_of
-from sentikit.llm.frames import add_columns
+from sentikit.llm.frames import add_columns, saved
 
 # Names of groups by kind; a name is swapped for the others of its kind.
 IDENTITY_TERMS = (
@@ -61,14 +59,10 @@ class SparseRows:
 
 
 def fit_word_weights(
-    texts: list[set[bytes]], labels: np.ndarray, min_texts: int = 3, min_deviation: float = 5.0, max_words: int = 20_000,
-    swap_penalty: float = 5.0, ridge: float = 0.1, steps: int = 300,
+    texts: list[set[bytes]], labels: np.ndarray, swap_penalty: float = 5.0, ridge: float = 0.1, steps: int = 300
 ) -> tuple[float, dict[bytes, float]]:
     """Intercept and weight of each word, by gradient descent with momentum and per-word step sizes.
 
-    Besides group names only words get a weight that stand in ``min_texts``
-    texts or more and whose texts' labels differ from the average by at least
-    ``min_deviation`` standard deviations.
     Without texts of both labels there are no weights and the intercept is the
     log-odds of the smoothed share of label 1.
     """
@@ -76,14 +70,10 @@ def fit_word_weights(
     intercept = float(np.log(share / (1 - share)))
     if len(np.unique(labels)) < 2:
         return intercept, {}
-    frequency = Counter(w for words in texts for w in words)
-    positive = Counter(w for words, label in zip(texts, labels) if label for w in words)
-    deviation = {w: abs(positive[w] - n * share) / (n * share * (1 - share)) ** 0.5 for w, n in frequency.items() if n >= min_texts}
-    telling = sorted((w for w, d in deviation.items() if d >= min_deviation), key=lambda w: (-deviation[w], w))[:max_words]
-    number = {w: i for i, w in enumerate([*telling, *sorted(SWAPS.keys() - set(telling))])}
+    number = {w: i for i, w in enumerate(sorted(set(SWAPS).union(*texts)))}
 
     def row(words: set[bytes]) -> dict[int, float]:
-        return {number[w]: 1.0 for w in words if w in number}
+        return {number[w]: 1.0 for w in words}
 
     changes = []
     for words in texts:
@@ -101,24 +91,48 @@ def fit_word_weights(
     return float(intercept), {w: float(weights[i]) for w, i in number.items() if weights[i]}
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> DataFrame:
+def telling_words(terms: DataFrame, min_texts: int, min_deviation: float, max_words: int) -> DataFrame:
+    """Terms whose texts' labels differ from the average by ``min_deviation`` standard deviations or more.
+
+    ``terms`` has row, toxic and the row's distinct terms.
+    """
+    total = terms.agg(F.count("*").alias("texts"), F.sum("toxic").alias("toxic")).first()
+    share = ((total["toxic"] or 0) + 0.5) / (total["texts"] + 1)
+    counts = terms.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n"), F.sum("toxic").alias("hits"))
+    deviation = F.abs(F.col("hits") - F.col("n") * share) / F.sqrt(F.col("n") * (share * (1 - share)))
+    found = counts.where(F.col("n") >= min_texts).withColumn("deviation", deviation).where(F.col("deviation") >= min_deviation)
+    return found.orderBy(F.desc("deviation"), "term").limit(max_words).select("term")
+
+
+def score_toxicity(
+    docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, min_texts: int = 3, min_deviation: float = 5.0, max_words: int = 10_000
+) -> DataFrame:
     """Add ``score``, the probability that a text is toxic.
 
     ``labels`` has doc_id and toxic (0 or 1; other rows are passed over).  The
     model is fitted on at most ``max_rows`` labelled documents, those whose
-    doc_id has the lowest hash; their distinct words go to the Spark driver.
-    A null or empty text gets the score of a text without known words.
+    doc_id has the lowest hash.  Besides group names only the ``max_words`` most
+    telling words get a weight; only they go to the Spark driver.  A null or
+    empty text gets the score of a text without known words.
     """
     known = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_rows)
 
-    def terms():
-        return lambda batch: [pa.array([b" ".join(sorted(distinct_terms(t))) for t in batch.column("text").to_pylist()], pa.binary())]
+    def terms_of_texts():
+        return lambda batch: [pa.array([sorted(distinct_terms(t)) for t in batch.column("text").to_pylist()], pa.list_(pa.binary()))]
 
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    rows = add_columns(labelled, [T.StructField("words", T.BinaryType())], terms).select("doc_id", "toxic", "words").limit(2 * max_rows)
-    found = sorted((r["doc_id"], r["toxic"], bytes(r["words"])) for r in rows.toLocalIterator())
-    shared = docs.sparkSession.sparkContext.broadcast(fit_word_weights([set(w.split()) for _, _, w in found], np.array([t for _, t, _ in found], dtype=float)))
+    terms = add_columns(labelled, [T.StructField("terms", T.ArrayType(T.BinaryType()))], terms_of_texts)
+    terms = saved(terms.select(F.monotonically_increasing_id().alias("row"), "toxic", "terms"), "toxicity-terms")
+    names = docs.sparkSession.createDataFrame([(bytearray(w),) for w in SWAPS], "term binary")
+    words = telling_words(terms, min_texts, min_deviation, max_words).union(names).distinct()
+    held = terms.select("row", F.explode("terms").alias("term")).join(F.broadcast(words), "term")
+    texts: dict[int, set[bytes]] = {}
+    for row in held.toLocalIterator():
+        texts.setdefault(row["row"], set()).add(bytes(row["term"]))
+    rows = sorted(terms.select("row", "toxic").collect())
+    model = fit_word_weights([texts.get(r["row"], set()) for r in rows], np.array([r["toxic"] for r in rows], dtype=float))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def make():
         intercept, weights = shared.value
