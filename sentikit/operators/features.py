@@ -123,12 +123,6 @@ def word2vec(
     )
 
 
-# Largest Word2Vec model, in bytes, that jobs agree to build: the driver holds
-# the vocabulary's vectors and broadcasts two float copies to every training
-# partition.
-W2V_MAX_MODEL_BYTES = 8 * 1024**3
-
-
 def word2vec_model_bytes(df: DataFrame, estimator: Word2Vec) -> int:
     """Bytes of the vectors Word2Vec would build: vocabulary x size x 4 bytes x 2.
 

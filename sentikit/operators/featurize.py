@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from sentikit.operators.features import (
     FEATURE_SETS,
     FEATURE_WIDTH,
-    W2V_MAX_MODEL_BYTES,
     fit_word2vec,
     hashing_tf,
     idf,
@@ -67,7 +66,7 @@ def fit_featurizers(
         fitted.stages["tfidf"] = [tf_counts, idf_model]
     if "word2vec" in sets:
         estimator = word2vec("filtered", "embedding", width, num_partitions=w2v_partitions)
-        w2v_model = fit_word2vec(tokens, estimator, max_model_bytes=W2V_MAX_MODEL_BYTES)
+        w2v_model = fit_word2vec(tokens, estimator)
         scaler = min_max_scaler("embedding", "features").fit(w2v_model.transform(tokens))
         fitted.stages["word2vec"] = [w2v_model, scaler]
     return fitted

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from sentikit.operators.featurize import feature_set, fit_featurizers, tokens_frame
 from sentikit.operators.features import (
-    W2V_MAX_MODEL_BYTES,
     as_array,
     fit_word2vec,
     hashing_tf,
@@ -30,14 +29,9 @@ from sentikit.session import materialize, run_dir
 from sentikit.sources.tables import EMBEDDINGS, read_table
 
 
-# Upper bound on Word2Vec training partitions: each holds a full copy of the
-# vocabulary's vectors, and many small partitions average into weaker vectors.
-MAX_W2V_PARTITIONS = 64
-
-
 def default_w2v_partitions(spark: SparkSession) -> int:
-    """Word2Vec training partitions: two per core of the session, at most 64."""
-    return max(1, min(MAX_W2V_PARTITIONS, 2 * spark.sparkContext.defaultParallelism))
+    """Word2Vec training partitions: two per core of the session."""
+    return 2 * spark.sparkContext.defaultParallelism
 
 
 def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +64,7 @@ def tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _word2vec_model(spark: SparkSession, tokens: DataFrame):
     estimator = word2vec("filtered", "embedding", num_partitions=default_w2v_partitions(spark))
-    return fit_word2vec(tokens, estimator, max_model_bytes=W2V_MAX_MODEL_BYTES)
+    return fit_word2vec(tokens, estimator)
 
 
 def word_embedding_fit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from sentikit.streaming import inbox as streams
 
 
 def _inbox_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, REVIEW_INBOX, REVIEW_INBOX_SCHEMA, max_files_per_trigger=1)
+    return stream_table(spark, data_dir, REVIEW_INBOX, REVIEW_INBOX_SCHEMA)
 
 
 def _await(queries) -> None:

@@ -67,17 +67,3 @@ def stream_table(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(f"{data_dir.rstrip('/')}/{name}*.parquet")
-
-
-def spread_rows(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a small input over the session's cores before per-row work.
-
-    A table stored as one row group is read by one task; per-row text work
-    on it would then use one core.  Inputs that already have at least
-    ``min_partitions`` (default: the session's parallelism) partitions, as
-    any large table has, pass through unchanged.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)

@@ -1,19 +1,9 @@
-"""Session helpers: spreading small inputs and cutting lineage."""
+"""Session helpers: cutting lineage and run folders."""
 
 import contextlib
 import io
 
 from sentikit.session import materialize, run_dir, shared_dir
-from sentikit.sources.tables import spread_rows
-
-
-def test_spread_leaves_partitioned_input_alone(spark):
-    wide = spark.range(0, 1000, 1, spark.sparkContext.defaultParallelism)
-    assert spread_rows(wide) is wide
-    narrow = spark.range(0, 1000, 1, 1)
-    spread = spread_rows(narrow)
-    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert sorted(r.id for r in spread.collect()) == list(range(1000))
 
 
 def test_materialize_cuts_lineage(spark):
