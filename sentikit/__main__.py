@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentikit.plans import jobs
-from sentikit.plans.features import default_w2v_partitions
 from sentikit.sources.csv_io import read_csv_lines
 from sentikit.sources.models import load_model
 
@@ -55,13 +54,11 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"sentikit-{args.command}").getOrCreate()
     data = with_review_id(read_input(spark, args.input, args.multiline))
     if args.command == "featurize":
-        counts, nulls = jobs.featurize_reviews_job(spark, data, args.output, default_w2v_partitions(spark))
+        counts, nulls = jobs.featurize_reviews_job(spark, data, args.output)
         nulls.show(truncate=False)
         counts.orderBy("feature_set", "label").show(truncate=False)
     elif args.command == "train":
-        results = jobs.end_to_end_training_job(
-            spark, data, args.output, run_id=uuid.uuid4().hex, w2v_partitions=default_w2v_partitions(spark)
-        )
+        results = jobs.end_to_end_training_job(spark, data, args.output, run_id=uuid.uuid4().hex)
         results.show(truncate=False)
     else:
         model = load_model(args.model)

@@ -8,6 +8,8 @@ vocabulary, per-dimension bounds) ever reaches the driver.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Transformer
 from pyspark.ml.feature import (
     IDF,
@@ -123,6 +125,16 @@ def word2vec(
     )
 
 
+def word2vec_partitions(df: DataFrame, tokens: str = "filtered") -> int:
+    """Training partitions for the words of ``df``: their square root over 128.
+
+    Every partition sends the vectors of all words it saw, so neither the
+    number of partitions nor their size may grow as fast as the input.
+    """
+    n_words = df.agg(F.sum(F.greatest(F.size(tokens), F.lit(0)))).first()[0] or 0
+    return math.ceil(n_words**0.5 / 128) or 1
+
+
 def word2vec_model_bytes(df: DataFrame, estimator: Word2Vec) -> int:
     """Bytes of the vectors Word2Vec would build: vocabulary x size x 4 bytes x 2.
 

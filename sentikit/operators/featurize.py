@@ -22,6 +22,7 @@ from sentikit.operators.features import (
     label_indexer,
     min_max_scaler,
     word2vec,
+    word2vec_partitions,
 )
 
 TOKEN_COLUMNS = ["review_id", "sentiment", "review", "words", "filtered"]
@@ -52,11 +53,14 @@ def tokens_frame(df: DataFrame) -> DataFrame:
 def fit_featurizers(
     tokens: DataFrame,
     sets: tuple[str, ...] = FEATURE_SETS,
-    w2v_partitions: int = 1,
+    w2v_partitions: int | None = None,
     width: int = FEATURE_WIDTH,
     indexer: Transformer | None = None,
 ) -> Featurizers:
-    """Fit the label index (unless given) and the transformers of ``sets`` on ``tokens``."""
+    """Fit the label index (unless given) and the transformers of ``sets`` on ``tokens``.
+
+    Word2Vec trains in ``w2v_partitions`` tasks; by default their number follows the words of ``tokens``.
+    """
     fitted = Featurizers(indexer=indexer if indexer is not None else label_indexer().fit(tokens))
     tf_counts = hashing_tf("filtered", "rawfeatures", width)
     if "hashed_tf" in sets:
@@ -65,6 +69,7 @@ def fit_featurizers(
         idf_model = idf("rawfeatures", "features").fit(tf_counts.transform(tokens))
         fitted.stages["tfidf"] = [tf_counts, idf_model]
     if "word2vec" in sets:
+        w2v_partitions = w2v_partitions or word2vec_partitions(tokens)
         estimator = word2vec("filtered", "embedding", width, num_partitions=w2v_partitions)
         w2v_model = fit_word2vec(tokens, estimator)
         scaler = min_max_scaler("embedding", "features").fit(w2v_model.transform(tokens))

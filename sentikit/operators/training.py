@@ -7,6 +7,9 @@ cross-validation averages) is model-sized and read on the driver.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
@@ -50,13 +53,27 @@ def cross_validate(
     seed: int = FOLD_SEED,
     parallelism: int = 3,
 ) -> CrossValidatorModel:
-    """Pick ``maxIter`` by k-fold weighted F1 and refit the winner on all rows.
+    """Pick ``maxIter`` by k-fold weighted F1 and refit the winner on all rows."""
+    return tune(train, estimator or logistic_regression(), {"maxIter": grid}, folds, seed, parallelism)
+
 
-    The first best setting in grid order wins, so ties go to fewer
-    iterations.
+def tune(
+    train: DataFrame,
+    estimator: Estimator,
+    settings: Mapping[str, Sequence],
+    folds: int = NUM_FOLDS,
+    seed: int = FOLD_SEED,
+    parallelism: int = 3,
+) -> CrossValidatorModel:
+    """Pick the best of ``settings`` by k-fold weighted F1 and refit the winner on all rows.
+
+    ``settings`` maps parameter names of any classifier to the values to try.
+    The first best setting in their order wins ties.
     """
-    estimator = estimator or logistic_regression()
-    params = ParamGridBuilder().addGrid(estimator.maxIter, list(grid)).build()
+    grid = ParamGridBuilder()
+    for name, values in settings.items():
+        grid = grid.addGrid(estimator.getParam(name), list(values))
+    params = grid.build()
     evaluator = MulticlassClassificationEvaluator(
         labelCol=estimator.getLabelCol(), predictionCol=estimator.getPredictionCol(), metricName="f1"
     )
@@ -80,6 +97,12 @@ def grid_scores(spark: SparkSession, cv_model: CrossValidatorModel) -> DataFrame
     return spark.createDataFrame(rows, "max_iter int, avg_weighted_f1 double, is_best boolean")
 
 
+def best_setting(cv_model: CrossValidatorModel) -> dict[str, object]:
+    """The winning parameter values by name."""
+    scores = list(cv_model.avgMetrics)
+    return {p.name: v for p, v in cv_model.getEstimatorParamMaps()[scores.index(max(scores))].items()}
+
+
 def best_max_iter(cv_model: CrossValidatorModel) -> int:
     return int(cv_model.bestModel.getOrDefault("maxIter"))
 

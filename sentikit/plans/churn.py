@@ -22,7 +22,7 @@ from sentikit.functions.churn import FEATURE_COLUMNS, parse_churn, parse_stateme
 from sentikit.functions.text import truncated_text
 from sentikit.operators import profile
 from sentikit.operators.splitting import random_sides, sides
-from sentikit.operators.training import best_max_iter, cross_validate, logistic_regression
+from sentikit.operators.training import CLASSIFIER_NAME, best_max_iter, cross_validate, logistic_regression
 from sentikit.session import run_dir, store_dir
 from sentikit.sources.models import load_model, save_model
 from sentikit.sources.tables import SUBSCRIBER_CHURN, read_table
@@ -104,12 +104,18 @@ def rule_accuracy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return acc.select(F.lit(RULE_NAME).alias("classifier"), truncated_text("accuracy_pct").alias("result"))
 
 
+def _held_out_figures(scored: DataFrame, prediction: str) -> dict:
+    acc = metrics.accuracy(scored, "label", prediction).first().asDict()
+    f1 = metrics.weighted_f1(scored, "label", prediction).first()["weighted_f1"]
+    return {"n_test": acc["n_rows"], "n_correct": acc["n_correct"], "accuracy_pct": acc["accuracy_pct"], "weighted_f1": f1}
+
+
 def train_churn_model(raw: DataFrame, model_path: str | None = None):
     """Fit parse, indexes, assembler and a tuned logistic regression on the export.
 
-    Returns (model, figures row as dict).  Indexes are fitted on all valid
-    rows; the classifier on a seeded 70/30 split of the rows with a known
-    churn value.
+    Returns (model, figures as dict), with the satisfaction rule's figures on
+    the same test rows under ``rule``.  Indexes are fitted on all valid rows;
+    the classifier on a seeded 70/30 split of the rows with a known churn value.
     """
     parse = SQLTransformer(statement=parse_statement())
     parsed = parse.transform(raw).where("valid").persist(StorageLevel.MEMORY_AND_DISK)
@@ -120,14 +126,14 @@ def train_churn_model(raw: DataFrame, model_path: str | None = None):
         )
         prepared = PipelineModel(stages=[*indexers, assembler])
         labelled = prepared.transform(parsed.where(F.col("churn").isNotNull()))
-        labelled = labelled.select(F.col("churn").cast("double").alias("label"), "features")
+        rule = (F.col("satisfaction") <= 2).cast("double").alias("rule")
+        labelled = labelled.select(F.col("churn").cast("double").alias("label"), "features", rule)
         train, test = sides(random_sides(labelled))
         train = train.persist(StorageLevel.MEMORY_AND_DISK)
         cv_model = cross_validate(train, logistic_regression())
         n_train = train.count()
         scored = cv_model.bestModel.transform(test).persist(StorageLevel.MEMORY_AND_DISK)
-        acc = metrics.accuracy(scored).first()
-        f1 = metrics.weighted_f1(scored).first()["weighted_f1"]
+        tested, by_rule = _held_out_figures(scored, "prediction"), _held_out_figures(scored, "rule")
         top = scored.groupBy("label").count().agg(F.max("count").alias("top")).first()["top"]
         scored.unpersist()
         train.unpersist()
@@ -136,14 +142,13 @@ def train_churn_model(raw: DataFrame, model_path: str | None = None):
     model = PipelineModel(stages=[parse, *indexers, assembler, cv_model.bestModel])
     if model_path:
         save_model(model, model_path)
-    n_test = acc["n_rows"]
+    n_test = tested["n_test"]
     figures = {
         "n_train": n_train,
-        "n_test": n_test,
         "best_max_iter": best_max_iter(cv_model),
-        "accuracy_pct": acc["accuracy_pct"],
-        "weighted_f1": f1,
+        **tested,
         "majority_pct": (top / n_test * 100) if n_test else None,
+        "rule": by_rule,
     }
     return model, figures
 
@@ -166,10 +171,18 @@ def churn_training_job(spark: SparkSession, data_dir: str, model_path: str | Non
     """
     model_path = model_path or churn_model_path(spark, data_dir)
     _, figures = train_churn_model(churn_export(spark, data_dir), model_path)
-    return spark.createDataFrame(
-        [figures],
-        "n_train long, n_test long, best_max_iter int, accuracy_pct double, weighted_f1 double, majority_pct double",
-    )
+    names = ("n_train", "n_test", "best_max_iter", "accuracy_pct", "weighted_f1", "majority_pct")
+    schema = "n_train long, n_test long, best_max_iter int, accuracy_pct double, weighted_f1 double, majority_pct double"
+    return spark.createDataFrame([tuple(figures[n] for n in names)], schema)
+
+
+def churn_rule_vs_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy and weighted F1 of the satisfaction rule and of the trained model on the same held-out subscribers."""
+    _, figures = train_churn_model(churn_export(spark, data_dir))
+    rows = [{"classifier": RULE_NAME, **figures["rule"]}, {"classifier": CLASSIFIER_NAME, **figures}]
+    schema = "classifier string, n_test long, n_correct long, accuracy_pct double, weighted_f1 double"
+    names = ("classifier", "n_test", "n_correct", "accuracy_pct", "weighted_f1")
+    return spark.createDataFrame([tuple(r[n] for n in names) for r in rows], schema)
 
 
 def score_churn(model: PipelineModel, raw: DataFrame) -> DataFrame:

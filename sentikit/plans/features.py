@@ -20,6 +20,7 @@ from sentikit.operators.features import (
     idf_table,
     sparse_entries,
     word2vec,
+    word2vec_partitions,
     word_vector_table,
 )
 from sentikit.operators.scaling import fit_bounds, scale_array
@@ -29,11 +30,6 @@ from sentikit.session import materialize, run_dir
 from sentikit.sources.tables import EMBEDDINGS, read_table
 
 
-def default_w2v_partitions(spark: SparkSession) -> int:
-    """Word2Vec training partitions: two per core of the session."""
-    return 2 * spark.sparkContext.defaultParallelism
-
-
 def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return hashing_tf("filtered", "rawfeatures").transform(kept_tokens(spark, data_dir))
 
@@ -62,16 +58,15 @@ def tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _word2vec_model(spark: SparkSession, tokens: DataFrame):
-    estimator = word2vec("filtered", "embedding", num_partitions=default_w2v_partitions(spark))
-    return fit_word2vec(tokens, estimator)
+def _word2vec_model(tokens: DataFrame):
+    return fit_word2vec(tokens, word2vec("filtered", "embedding", num_partitions=word2vec_partitions(tokens)))
 
 
 def word_embedding_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """(term, vector) for every word with at least five occurrences."""
     tokens = kept_tokens(spark, data_dir).select("filtered").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return word_vector_table(_word2vec_model(spark, tokens))
+        return word_vector_table(_word2vec_model(tokens))
     finally:
         tokens.unpersist()
 
@@ -79,14 +74,14 @@ def word_embedding_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """(review_id, embedding): known word vectors summed over all filtered words."""
     tokens = materialize(kept_tokens(spark, data_dir).select("review_id", "filtered"))
-    model = _word2vec_model(spark, tokens)
+    model = _word2vec_model(tokens)
     return model.transform(tokens).select("review_id", as_array("embedding").alias("embedding"))
 
 
 def _feature_set_rows(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     # Tokens are written once: the fits and the returned rows all read them.
     tokens = materialize(tokens_frame(kept_tokens(spark, data_dir)))
-    fitted = fit_featurizers(tokens, (name,), default_w2v_partitions(spark))
+    fitted = fit_featurizers(tokens, (name,))
     df = feature_set(tokens, name, fitted)
     for vec in ("rawfeatures", "features"):
         if vec in df.columns:

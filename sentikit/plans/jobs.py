@@ -10,34 +10,37 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel, inheritable_thread_target
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import StringIndexerModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.errors import AnalysisException
+from pyspark.ml import Estimator, Model, PipelineModel
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sentikit.functions.metrics import accuracy
 from sentikit.functions.text import truncated_text
 from sentikit.operators import audit, profile
 from sentikit.operators.featurize import feature_set, fit_featurizers, tokens_frame
-from sentikit.operators.features import FEATURE_SETS, FEATURE_WIDTH, label_indexer, text_stages, with_tokens
+from sentikit.operators.features import FEATURE_SETS, FEATURE_WIDTH, text_stages, with_tokens
 from sentikit.operators.splitting import random_sides, sides
-from sentikit.operators.text_model import fit_text_model, holdout_accuracy, score_reviews, train_text_model, training_tokens
-from sentikit.operators.training import CLASSIFIER_NAME, best_max_iter, cross_validate
+from sentikit.operators.text_model import raw_text_model, score_reviews, train_text_model
+from sentikit.operators.training import FOLD_SEED, MAX_ITER_GRID, best_setting, logistic_regression, top_probability, tune
 from sentikit.operators.versions import INBOX_VERSION_ORDER, latest_versions
-from sentikit.plans.features import default_w2v_partitions
 from sentikit.session import run_dir, store_dir
 from sentikit.sources.csv_io import read_exact_csv, write_exact_csv
 from sentikit.sources.models import load_model, save_model
 from sentikit.sources.tables import REVIEW_CORPUS, REVIEW_CORPUS_SCHEMA, REVIEW_INBOX, read_table
 
+RESULT_COLUMNS = ["feature_set", "classifier", "best_max_iter", "n_train", "n_test", "accuracy_pct", "result"]
 RESULT_SCHEMA = (
-    "feature_set string, classifier string, best_max_iter int, n_train long, n_test long, "
-    "accuracy_pct double, result string"
+    "feature_set string, classifier string, best_max_iter int, best_setting string, n_train long, n_test long, accuracy_pct double"
 )
+# Classifiers with the parameter values to try for each.
+Classifiers = Sequence[tuple[Estimator, Mapping[str, Sequence]]]
 
 
 class StageFailed(RuntimeError):
@@ -64,11 +67,32 @@ def _results_frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(rows, RESULT_SCHEMA).withColumn("result", truncated_text("accuracy_pct"))
 
 
+def default_classifiers() -> Classifiers:
+    return [(logistic_regression(), {"maxIter": MAX_ITER_GRID})]
+
+
+def _tune_and_test(name: str, data: DataFrame, classifiers: Classifiers) -> list[tuple[tuple, Model]]:
+    """Results row and best model of every classifier on one feature set (label, features, side)."""
+    data = data.select("label", "features", "side").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        train, test = sides(data)
+        n_train, found = train.count(), []
+        for estimator, settings in classifiers:
+            tuned = tune(train, estimator, settings)
+            acc, best = accuracy(tuned.bestModel.transform(test)).first(), best_setting(tuned)
+            text = ", ".join(f"{k}={v}" for k, v in best.items())
+            row = (name, type(estimator).__name__, best.get("maxIter"), text, n_train, acc["n_rows"], acc["accuracy_pct"])
+            found.append((row, tuned.bestModel))
+        return found
+    finally:
+        data.unpersist()
+
+
 # -- featurize ---------------------------------------------------------------
 
 
 def featurize_reviews_job(
-    spark: SparkSession, reviews: DataFrame, out_dir: str, w2v_partitions: int = 1
+    spark: SparkSession, reviews: DataFrame, out_dir: str, w2v_partitions: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Write the three feature sets of the kept rows, partitioned by label.
 
@@ -109,35 +133,30 @@ def featurize_reviews_job(
 
 
 def train_compare_feature_sets(
-    spark: SparkSession, feature_dirs: dict[str, str], model_dir: str, parallelism: int = 3
+    spark: SparkSession,
+    feature_dirs: dict[str, str],
+    model_dir: str,
+    classifiers: Classifiers | None = None,
+    parallelism: int = 3,
 ) -> DataFrame:
-    """Tune and test a logistic regression per written feature set.
+    """Tune and test every classifier (default: a logistic regression) on each written feature set.
 
-    Each set is split 70/30 (seed 11) straight after its scan; the best model
-    of each set is saved in ``model_dir/<set>``.  Sets are tuned concurrently
-    from ``parallelism`` driver threads.
+    Each set is split 70/30 (seed 11) straight after its scan, the same way
+    for all classifiers; the best model of each pair is saved in
+    ``model_dir/<set>/<classifier>``.  Sets are worked on concurrently from
+    ``parallelism`` driver threads.
     """
 
-    def one(name: str) -> tuple:
+    def one(name: str) -> list[tuple]:
         data = random_sides(spark.read.parquet(feature_dirs[name]).select("label", "features"))
-        data = data.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            train, test = sides(data)
-            cv_model = cross_validate(train)
-            scored = cv_model.bestModel.transform(test)
-            acc = scored.agg(
-                F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == F.col("prediction")).alias("ok")
-            ).first()
-            n_train = train.count()
-        finally:
-            data.unpersist()
-        cv_model.bestModel.write().overwrite().save(f"{model_dir}/{name}")
-        pct = acc["ok"] / acc["n"] * 100 if acc["n"] else None
-        return (name, CLASSIFIER_NAME, best_max_iter(cv_model), n_train, acc["n"], pct, None)
+        found = _tune_and_test(name, data, classifiers or default_classifiers())
+        for row, model in found:
+            model.write().overwrite().save(f"{model_dir}/{name}/{row[1]}")
+        return [row for row, _ in found]
 
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(feature_dirs)))) as pool:
         results = list(pool.map(inheritable_thread_target(spark)(one), list(feature_dirs)))
-    return _results_frame(spark, results)
+    return _results_frame(spark, [row for rows in results for row in rows])
 
 
 # -- end to end --------------------------------------------------------------
@@ -150,97 +169,84 @@ def end_to_end_training_job(
     audit_path: str | None = None,
     run_id: str | None = None,
     sets: tuple[str, ...] = FEATURE_SETS,
-    w2v_partitions: int = 1,
+    w2v_partitions: int | None = None,
     parallelism: int = 3,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """Audit, split, fit every stage on training rows, tune, test and save.
+    """Audit, split, featurize, tune, test and save; each stage starts when the one before is complete.
 
-    Saves one raw-text-to-prediction model per feature set under
-    ``out_dir/models/<set>`` and writes each feature set of all kept rows
-    under ``out_dir/features/<set>``.  Stops at the first failing stage.
+    Transformers are fitted on training rows only.  Every feature set of all
+    kept rows is written under ``out_dir/features/<set>`` with its side of the
+    split, and read from there for tuning.  One raw-text-to-prediction model
+    per set is saved under ``model_dir/<set>`` (default ``out_dir/models``),
+    after all sets have been tuned.  A failure names its stage and stops the job.
     """
     run_id = run_id or uuid.uuid4().hex
-    audit_path = audit_path or f"{out_dir}/audit"
-    stage, data = "audit", None
+    audit_path, model_dir = audit_path or f"{out_dir}/audit", model_dir or f"{out_dir}/models"
+    stage, tokens = "audit", None
+
+    def each_set(work) -> list:
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(sets)))) as pool:
+            return list(pool.map(inheritable_thread_target(spark)(work), sets))
+
     try:
         rows = _job_rows(reviews)
         audit.append_audit(audit.input_figures(rows, run_id), audit_path)
-        stage = "split"
-        data = random_sides(profile.drop_incomplete(rows)).persist(StorageLevel.MEMORY_AND_DISK)
-        train, test = sides(data)
+        stage = "featurize"
+        stages = text_stages()
+        tokens = PipelineModel(stages=stages).transform(random_sides(profile.drop_incomplete(rows)))
+        tokens = tokens.select("review_id", "sentiment", "side", "filtered").persist(StorageLevel.MEMORY_AND_DISK)
+        fitted = fit_featurizers(sides(tokens)[0], sets, w2v_partitions)
+        # A class that occurs among test rows only gets the index after the known ones.
+        labelled = fitted.indexer.copy({fitted.indexer.handleInvalid: "keep"}).transform(tokens)
+
+        def write(name: str) -> None:
+            featured = PipelineModel(stages=fitted.stages[name]).transform(labelled)
+            featured = featured.select("review_id", "sentiment", "side", "label", "features")
+            featured.write.mode("overwrite").partitionBy("label").parquet(f"{out_dir}/features/{name}")
+
+        each_set(write)
         stage = "train"
-        stages, tokens = training_tokens(train)
-        indexer = label_indexer().fit(tokens)
-
-        def run_set(name: str) -> tuple:
-            trained = fit_text_model(stages, tokens, indexer, name, w2v_partitions=w2v_partitions)
-            save_model(trained.model, f"{out_dir}/models/{name}")
-            _write_feature_set(trained.model, data, f"{out_dir}/features/{name}")
-            acc = holdout_accuracy(trained.model, test).first()
-            return (name, CLASSIFIER_NAME, trained.best_max_iter, trained.n_train, acc["n_rows"], acc["accuracy_pct"], None)
-
-        try:
-            with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(sets)))) as pool:
-                results = list(pool.map(inheritable_thread_target(spark)(run_set), sets))
-        finally:
-            tokens.unpersist()
-        accuracies = {r[0]: r[5] for r in results}
-        stage = "audit"
-        audit.append_audit(
-            audit.metric_rows(spark, run_id, "train", {f"accuracy_pct:{k}": v for k, v in accuracies.items()}),
-            audit_path,
+        tuned = each_set(
+            lambda name: _tune_and_test(name, spark.read.parquet(f"{out_dir}/features/{name}"), default_classifiers())[0]
         )
+        stage = "save"
+        for name, (_, classifier) in zip(sets, tuned):
+            save_model(raw_text_model(stages, fitted, name, classifier), f"{model_dir}/{name}")
+        stage = "audit"
+        results = [row for row, _ in tuned]
+        figures = {f"accuracy_pct:{row[0]}": row[-1] for row in results}
+        audit.append_audit(audit.metric_rows(spark, run_id, "train", figures), audit_path)
     except Exception as err:
         raise StageFailed(f"stage {stage} failed: {err}") from err
     finally:
-        if data is not None:
-            data.unpersist()
-    return _results_frame(spark, results)
-
-
-def _write_feature_set(model: PipelineModel, rows: DataFrame, path: str) -> None:
-    """Write label and features of every row, using the model's fitted stages.
-
-    Labels unseen when fitting get the extra index after the known classes.
-    """
-    stages = list(model.stages[:-2])
-    indexer = next(s for s in stages if isinstance(s, StringIndexerModel))
-    stages[stages.index(indexer)] = indexer.copy({indexer.handleInvalid: "keep"})
-    featured = PipelineModel(stages=stages).transform(rows)
-    featured.select("review_id", "sentiment", "label", "features").write.mode("overwrite").partitionBy(
-        "label"
-    ).parquet(path)
+        if tokens is not None:
+            tokens.unpersist()
+    return _results_frame(spark, results).select(RESULT_COLUMNS)
 
 
 # -- scoring -----------------------------------------------------------------
 
 
-# Bumped whenever the training recipe changes, so older saved models are not reused.
-SCORING_RECIPE = "r2"
-
+def published_models(spark: SparkSession, data_dir: str) -> str:
+    """Folder under the shared folder where training on ``data_dir``'s corpus leaves its models for scoring."""
+    return store_dir(spark, f"text_models/{hashlib.sha1(data_dir.rstrip('/').encode()).hexdigest()[:16]}")
 
-def scoring_model_path(spark: SparkSession, data_dir: str, feature_set_name: str = "word2vec") -> str:
-    """Stable model folder for a training table and recipe, under the shared folder."""
-    key = hashlib.sha1(f"{SCORING_RECIPE}:{data_dir.rstrip('/')}".encode()).hexdigest()[:16]
-    return store_dir(spark, f"text_models/{key}/{feature_set_name}")
 
+def scoring_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> PipelineModel:
+    """The model saved at ``model_path``; a missing one is an error that names the path.
 
-def ensure_scoring_model(spark: SparkSession, data_dir: str, feature_set_name: str = "word2vec") -> PipelineModel:
-    """Load the saved scoring model of ``data_dir``'s corpus, training it if absent."""
-    path = scoring_model_path(spark, data_dir, feature_set_name)
+    Without a path it is the Word2Vec model that ``end_to_end_training``
+    published for these tables, and that job runs first if it never has.
+    """
+    if model_path is not None:
+        return load_model(model_path)
+    published = f"{published_models(spark, data_dir)}/word2vec"
     try:
-        return load_model(path)
+        return load_model(published)
     except FileNotFoundError:
-        out_dir = run_dir(spark, "scoring_model")
-        end_to_end_training_job(
-            spark,
-            read_table(spark, data_dir, REVIEW_CORPUS),
-            out_dir,
-            sets=(feature_set_name,),
-            w2v_partitions=default_w2v_partitions(spark),
-        )
-        save_model(load_model(f"{out_dir}/models/{feature_set_name}"), path)
-        return load_model(path)
+        end_to_end_training(spark, data_dir, ("word2vec",))
+        return load_model(published)
 
 
 def score_inbox(model: PipelineModel, inbox: DataFrame) -> DataFrame:
@@ -249,8 +255,10 @@ def score_inbox(model: PipelineModel, inbox: DataFrame) -> DataFrame:
 
 
 def batch_scoring(model: PipelineModel, inbox: DataFrame, output_path: str) -> DataFrame:
-    """Score rows with a review and write them as CSV, replacing ``output_path``."""
-    scored = score_inbox(model, inbox)
+    """Score rows with a review once and write them as CSV, replacing ``output_path``."""
+    path = f"{run_dir(inbox.sparkSession, 'batch_scoring')}/scored"
+    score_inbox(model, inbox).write.parquet(path)
+    scored = inbox.sparkSession.read.parquet(path)
     write_exact_csv(scored.select("review_id", "prediction", "predicted_sentiment", "probability"), output_path)
     return scored
 
@@ -260,29 +268,34 @@ def batch_scoring(model: PipelineModel, inbox: DataFrame, output_path: str) -> D
 
 def featurize_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts per written feature set and label."""
-    counts, _ = featurize_reviews_job(
-        spark, read_table(spark, data_dir, REVIEW_CORPUS), run_dir(spark, "featurize"), default_w2v_partitions(spark)
-    )
+    counts, _ = featurize_reviews_job(spark, read_table(spark, data_dir, REVIEW_CORPUS), run_dir(spark, "featurize"))
     return counts
 
 
-def train_compare_feature_sets_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Featurize, then tune and test one classifier per feature set."""
+def _compared(spark: SparkSession, data_dir: str, classifiers: Classifiers) -> DataFrame:
     folder = run_dir(spark, "train_compare")
-    featurize_reviews_job(
-        spark, read_table(spark, data_dir, REVIEW_CORPUS), f"{folder}/features", default_w2v_partitions(spark)
-    )
+    featurize_reviews_job(spark, read_table(spark, data_dir, REVIEW_CORPUS), f"{folder}/features")
     dirs = {name: f"{folder}/features/{name}" for name in FEATURE_SETS}
-    return train_compare_feature_sets(spark, dirs, f"{folder}/models")
+    return train_compare_feature_sets(spark, dirs, f"{folder}/models", classifiers)
+
+
+def train_compare_feature_sets_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Featurize, then tune and test one classifier per feature set."""
+    return _compared(spark, data_dir, default_classifiers()).select(RESULT_COLUMNS)
+
+
+def compare_classifiers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Featurize, then tune and test a logistic regression and a random forest per feature set."""
+    forest = RandomForestClassifier(labelCol="label", featuresCol="features", seed=FOLD_SEED)
+    results = _compared(spark, data_dir, [*default_classifiers(), (forest, {"maxDepth": (5, 10)})])
+    return results.drop("best_max_iter")
 
 
-def end_to_end_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole training job from the raw corpus; one result row per feature set."""
+def end_to_end_training(spark: SparkSession, data_dir: str, sets: tuple[str, ...] = FEATURE_SETS) -> DataFrame:
+    """The whole training job from the raw corpus; its models are published for the scoring jobs."""
+    reviews = read_table(spark, data_dir, REVIEW_CORPUS)
     return end_to_end_training_job(
-        spark,
-        read_table(spark, data_dir, REVIEW_CORPUS),
-        run_dir(spark, "end_to_end"),
-        w2v_partitions=default_w2v_partitions(spark),
+        spark, reviews, run_dir(spark, "end_to_end"), sets=sets, model_dir=published_models(spark, data_dir)
     )
 
 
@@ -299,11 +312,13 @@ def run_audit_job(
     return audit.read_audit(spark, audit_path, run_id)
 
 
-def batch_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the inbox with the saved Word2Vec model and write CSV predictions."""
-    model = ensure_scoring_model(spark, data_dir)
-    inbox = read_table(spark, data_dir, REVIEW_INBOX)
-    return batch_scoring(model, inbox, f"{run_dir(spark, 'batch_scoring')}/predictions")
+def batch_scoring_job(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, output_path: str | None = None
+) -> DataFrame:
+    """Score the inbox with a saved model (see ``scoring_model``) and write CSV predictions."""
+    model = scoring_model(spark, data_dir, model_path)
+    output_path = output_path or f"{run_dir(spark, 'batch_scoring')}/predictions"
+    return batch_scoring(model, read_table(spark, data_dir, REVIEW_INBOX), output_path)
 
 
 def model_save_reload_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -329,7 +344,7 @@ def model_save_reload_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_labelled_inbox_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per arriving label value: rows, correct predictions and accuracy."""
-    model = ensure_scoring_model(spark, data_dir)
+    model = scoring_model(spark, data_dir)
     inbox = read_table(spark, data_dir, REVIEW_INBOX).where(F.col("sentiment").isNotNull())
     scored = score_reviews(model, inbox.withColumnRenamed("sentiment", "true_sentiment"), ["true_sentiment"])
     return scored.groupBy(F.col("true_sentiment").alias("sentiment")).agg(
@@ -362,14 +377,7 @@ def merge_inbox_predictions(model: PipelineModel, current: DataFrame | None, arr
     needs_score = F.col("prediction").isNull() & F.col("review").isNotNull()
     kept = winners.where(~needs_score)
     to_score = winners.where(needs_score).drop(*pred_cols)
-    fresh = model.transform(to_score.withColumn("__sentiment", F.col("sentiment")).drop("sentiment"))
-    fresh = fresh.select(
-        *[c for c in inbox_cols if c != "sentiment"],
-        F.col("__sentiment").alias("sentiment"),
-        "prediction",
-        "predicted_sentiment",
-        F.array_max(vector_to_array("probability")).alias("probability"),
-    )
+    fresh = model.transform(to_score).withColumn("probability", top_probability())
     return kept.unionByName(fresh.select(*inbox_cols, *pred_cols))
 
 
@@ -380,13 +388,33 @@ def current_predictions(table: DataFrame) -> DataFrame:
     )
 
 
-def upsert_inbox_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current prediction per review after merging the whole inbox into the predictions table."""
-    model = ensure_scoring_model(spark, data_dir)
-    inbox = read_table(spark, data_dir, REVIEW_INBOX)
-    path = f"{run_dir(spark, 'inbox_predictions')}/table"
-    merge_inbox_predictions(model, None, inbox).write.mode("overwrite").parquet(path)
-    return current_predictions(spark.read.parquet(path))
+def newest_version(spark: SparkSession, table_path: str) -> tuple[int, DataFrame | None]:
+    """Number and rows of a versioned table's newest version; 0 and None if nothing was written yet."""
+    try:
+        table = spark.read.parquet(table_path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0, None
+    newest = table.agg(F.max("version")).first()[0]
+    return newest or 0, table.where(F.col("version") == newest).drop("version")
+
+
+def upsert_inbox_predictions(
+    spark: SparkSession, data_dir: str, table_path: str | None = None, model_path: str | None = None
+) -> DataFrame:
+    """One current prediction per review after merging the inbox into the predictions table.
+
+    Every merge writes the next version of ``table_path`` (default: a new
+    table) beside the earlier ones, so a failed merge leaves the table as it
+    was.  Only one merge may run at a time.
+    """
+    model = scoring_model(spark, data_dir, model_path)
+    table_path = table_path or f"{run_dir(spark, 'inbox_predictions')}/table"
+    version, current = newest_version(spark, table_path)
+    merged = merge_inbox_predictions(model, current, read_table(spark, data_dir, REVIEW_INBOX))
+    merged.write.mode("overwrite").parquet(f"{table_path}/version={version + 1}")
+    return current_predictions(newest_version(spark, table_path)[1])
 
 
 def csv_round_trip_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -405,7 +433,7 @@ def inbox_prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     training reviews.  The weekly totals come from a window over the small
     (week, class) table, not over the scored rows.
     """
-    model = ensure_scoring_model(spark, data_dir)
+    model = scoring_model(spark, data_dir)
     scored = score_inbox(model, read_table(spark, data_dir, REVIEW_INBOX))
     weekly = scored.groupBy(
         F.date_trunc("week", F.col("received_at")).alias("week"), "predicted_sentiment"

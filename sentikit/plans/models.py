@@ -18,7 +18,6 @@ from sentikit.operators.training import (
     prediction_columns,
 )
 from sentikit.plans.corpus import JOB_COLUMNS, corpus
-from sentikit.plans.features import default_w2v_partitions
 from sentikit.session import materialize
 
 
@@ -98,7 +97,7 @@ def tfidf_holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def leakage_free_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feature set, accuracy with every transformer fitted on training texts only."""
     train, test = sides(text_sides(kept_job_rows(spark, data_dir)))
-    trained_sets = train_text_models(train, FEATURE_SETS, w2v_partitions=default_w2v_partitions(spark))
+    trained_sets = train_text_models(train, FEATURE_SETS)
     results = None
     for name in FEATURE_SETS:
         trained = trained_sets[name]

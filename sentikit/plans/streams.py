@@ -2,14 +2,15 @@
 
 Each query follows ``<data_dir>/review_inbox*.parquet`` as a file stream,
 processes what is there (``availableNow``), and returns the resulting table.
-Output and checkpoints go to a fresh folder under the shared folder.
+Output and checkpoints go to ``folder``, where a later call resumes and takes
+only new files; by default that is a fresh folder under the shared folder.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sentikit.plans.jobs import ensure_scoring_model
+from sentikit.plans.jobs import scoring_model
 from sentikit.session import run_dir
 from sentikit.sources.tables import REVIEW_INBOX, REVIEW_INBOX_SCHEMA, stream_table
 from sentikit.streaming import inbox as streams
@@ -24,43 +25,43 @@ def _await(queries) -> None:
         q.awaitTermination()
 
 
-def stream_upsert_inbox_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_upsert_inbox_versions(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The latest version of every review, maintained from the inbox stream."""
-    folder = run_dir(spark, "stream_versions")
+    folder = folder or run_dir(spark, "stream_versions")
     _await(streams.start_version_upserts(_inbox_stream(spark, data_dir), f"{folder}/table", f"{folder}/checkpoint"))
     return streams.read_versions(spark, f"{folder}/table", REVIEW_INBOX_SCHEMA)
 
 
-def stream_inbox_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_inbox_batch_audit(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Per arrival batch figures, maintained from the inbox stream."""
-    folder = run_dir(spark, "stream_audit")
+    folder = folder or run_dir(spark, "stream_audit")
     _await(streams.start_batch_audit(_inbox_stream(spark, data_dir), f"{folder}/table", f"{folder}/checkpoint"))
     return streams.read_batch_audit(spark, f"{folder}/table")
 
 
-def stream_inbox_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_inbox_class_balance(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Running counts of arriving label values."""
-    folder = run_dir(spark, "stream_balance")
+    folder = folder or run_dir(spark, "stream_balance")
     _await(streams.start_class_balance(_inbox_stream(spark, data_dir), f"{folder}/table", f"{folder}/checkpoint"))
     return streams.read_class_balance(spark, f"{folder}/table")
 
 
-def stream_score_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_inbox(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Predictions for every arriving review, written once each to a file sink."""
-    model = ensure_scoring_model(spark, data_dir)
-    folder = run_dir(spark, "stream_scores")
+    model = scoring_model(spark, data_dir)
+    folder = folder or run_dir(spark, "stream_scores")
     _await(streams.start_scoring(_inbox_stream(spark, data_dir), model, f"{folder}/sink", f"{folder}/checkpoint"))
     return spark.read.parquet(f"{folder}/sink")
 
 
-def stream_upsert_inbox_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_upsert_inbox_predictions(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Current predictions per review, kept up to date from the inbox stream.
 
     Only reviews whose latest version changed in a micro-batch are scored,
     so each batch costs work in proportion to its changes.
     """
-    model = ensure_scoring_model(spark, data_dir)
-    folder = run_dir(spark, "stream_predictions")
+    model = scoring_model(spark, data_dir)
+    folder = folder or run_dir(spark, "stream_predictions")
     _await(
         streams.start_prediction_upserts(
             _inbox_stream(spark, data_dir), model, f"{folder}/table", f"{folder}/checkpoint"

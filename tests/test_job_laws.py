@@ -54,7 +54,7 @@ def test_word_vectors_group_words_of_like_contexts(spark):
 
 
 def test_batch_scoring_writes_csv_of_every_row(spark, sf0001, scratch):
-    model = jobs.ensure_scoring_model(spark, sf0001)
+    model = jobs.scoring_model(spark, sf0001)
     inbox = spark.read.parquet(f"{sf0001}/review_inbox.parquet")
     scored = jobs.batch_scoring(model, inbox, f"{scratch}/out")
     written = read_exact_csv(
@@ -64,9 +64,18 @@ def test_batch_scoring_writes_csv_of_every_row(spark, sf0001, scratch):
     assert written.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
 
 
-def test_missing_model_path_is_named(spark, scratch):
+def test_missing_model_path_is_named(spark, sf0001, scratch):
     with pytest.raises(FileNotFoundError, match="no-model-here"):
         load_model(f"{scratch}/no-model-here")
+    with pytest.raises(FileNotFoundError, match="no-model-here"):
+        jobs.batch_scoring_job(spark, sf0001, model_path=f"{scratch}/no-model-here")
+
+
+def test_predictions_table_takes_repeated_merges(spark, sf0001, scratch):
+    first = jobs.upsert_inbox_predictions(spark, sf0001, f"{scratch}/table")
+    again = jobs.upsert_inbox_predictions(spark, sf0001, f"{scratch}/table")
+    assert first.count() and first.exceptAll(again).count() == again.exceptAll(first).count() == 0
+    assert jobs.newest_version(spark, f"{scratch}/table")[0] == 2
 
 
 def test_save_reload_predictions_agree(spark, sf0001):

@@ -1,9 +1,11 @@
 """Splits, fitting, tuning, prediction, saving and scoring laws."""
 
 import math
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from sentikit.functions.metrics import accuracy, weighted_f1
@@ -111,8 +113,8 @@ def test_holdout_fit_ignores_test_rows(spark, sf0001):
     train, test = sides(text_sides(models.kept_job_rows(spark, sf0001)))
     a = train_text_model(train, "tfidf", grid=(10,))
     b = train_text_model(train, "tfidf", grid=(10,))
-    idf_a = a.model.stages[5].idf.toArray()
-    idf_b = b.model.stages[5].idf.toArray()
+    idf_a = a.model.stages[4].idf.toArray()
+    idf_b = b.model.stages[4].idf.toArray()
     assert np.array_equal(idf_a, idf_b)
     acc = holdout_accuracy(a.model, test).first()
     assert acc["n_rows"] == test.count() and 0 <= acc["accuracy_pct"] <= 100
@@ -132,6 +134,32 @@ def test_end_to_end_job_results(spark, sf0001, scratch):
     model = load_model(f"{scratch}/models/tfidf")
     raw = reviews.where("review IS NOT NULL").select("review_id", "review")
     assert score_reviews(model, raw, ["review_id"]).count() == raw.count()
+    # The loaded model itself accepts an inbox whose sentiment is null or unknown.
+    inbox = spark.read.parquet(f"{sf0001}/review_inbox.parquet").where("review IS NOT NULL")
+    direct = {r.review_id: r.predicted_sentiment for r in model.transform(inbox).collect()}
+    assert len(direct) == inbox.select("review_id").distinct().count()
+
+
+def test_end_to_end_job_saves_nothing_when_a_set_cannot_be_fitted(spark, scratch):
+    # Made-up reviews without any word that occurs five times.
+    rows = [(i, f"unique{chr(97 + i)} text{chr(97 + i)}", "positive" if i % 2 else "negative") for i in range(12)]
+    reviews = spark.createDataFrame(rows, "review_id long, review string, sentiment string")
+    with pytest.raises(jobs.StageFailed, match="featurize"):
+        jobs.end_to_end_training_job(spark, reviews, scratch)
+    assert sorted(p.name for p in Path(scratch).iterdir()) == ["audit"]
+
+
+def test_several_classifiers_per_feature_set(spark, sf0001, scratch):
+    reviews = spark.read.parquet(f"{sf0001}/review_corpus.parquet")
+    jobs.end_to_end_training_job(spark, reviews, scratch, sets=("tfidf",))
+    forest = RandomForestClassifier(numTrees=3, seed=1)
+    pairs = [(logistic_regression(), {"maxIter": (5,)}), (forest, {"maxDepth": (2, 3)})]
+    found = jobs.train_compare_feature_sets(spark, {"tfidf": f"{scratch}/features/tfidf"}, f"{scratch}/compared", pairs)
+    rows = {r.classifier: r for r in found.collect()}
+    assert rows["LogisticRegression"].best_setting == "maxIter=5"
+    assert rows["RandomForestClassifier"].best_setting in ("maxDepth=2", "maxDepth=3")
+    assert len({(r.n_train, r.n_test) for r in rows.values()}) == 1
+    assert {p.name for p in Path(f"{scratch}/compared/tfidf").iterdir()} == set(rows)
 
 
 def test_job_fails_without_required_columns(spark, sf0001, scratch):
@@ -162,6 +190,12 @@ def test_churn_training_and_scoring(spark, sf001, scratch):
     raw = churn.churn_export(spark, sf001)
     _, figures = churn.train_churn_model(raw, f"{scratch}/churn")
     assert 0 <= figures["accuracy_pct"] <= 100 and 0 <= figures["weighted_f1"] <= 1
+    by_classifier = {r.classifier: r for r in churn.churn_rule_vs_model(spark, sf001).collect()}
+    assert by_classifier["LogisticRegression"].accuracy_pct == figures["accuracy_pct"]
+    assert {r.n_test for r in by_classifier.values()} == {figures["n_test"]}
+    known = churn.parse_churn(raw).where("valid AND churn IS NOT NULL").select("churn", "satisfaction")
+    held_out = sides(random_sides(known))[1]
+    assert by_classifier["satisfaction_rule"].n_correct == held_out.where("(satisfaction <= 2) = (churn = 1)").count()
     labelled = churn.parse_churn(raw).where("valid AND churn IS NOT NULL").count()
     assert figures["n_train"] + figures["n_test"] == labelled
     scored = churn.score_churn(load_model(f"{scratch}/churn"), raw).collect()
@@ -179,5 +213,5 @@ def test_removing_test_rows_changes_no_fitted_weight(spark, sf0001):
     a = train_text_model(train_a, "tfidf", grid=(10,))
     b = train_text_model(train_b, "tfidf", grid=(10,))
     assert a.n_train == b.n_train
-    assert np.array_equal(a.model.stages[5].idf.toArray(), b.model.stages[5].idf.toArray())
-    assert np.allclose(a.model.stages[6].coefficientMatrix.toArray(), b.model.stages[6].coefficientMatrix.toArray())
+    assert np.array_equal(a.model.stages[4].idf.toArray(), b.model.stages[4].idf.toArray())
+    assert np.allclose(a.model.stages[5].coefficientMatrix.toArray(), b.model.stages[5].coefficientMatrix.toArray())
