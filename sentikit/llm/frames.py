@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -48,6 +49,14 @@ def slices(batch: pa.RecordBatch, max_bytes: int = 4 << 20) -> Iterator[pa.Recor
         at = stop
 
 
+def release_memory() -> None:
+    """Return freed memory to the system: Python workers live on after a task, and allocators keep what it used."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)
+
+
 def add_columns(
     df: DataFrame,
     fields: list[T.StructField],
@@ -64,12 +73,16 @@ def add_columns(
     kept = [c for c in df.columns if c.lower() not in {f.name.lower() for f in fields}]
     schema = T.StructType([df.schema[c] for c in kept] + fields)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def computed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = make()
         for batch in (piece for whole in batches for piece in slices(whole, max_bytes)):
             columns = [batch.column(c) for c in kept] + compute(batch)
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from computed(batches)
+        release_memory()
+
     return df.mapInArrow(run, schema)
 
 
