@@ -69,22 +69,35 @@ def scan(queries: np.ndarray, vectors: np.ndarray, k: int, certainty: float = 2.
     """Pairs (query, vector) that may be among the k nearest, by partial distances of placed vectors.
 
     The bound of each query is its k-th best whole distance to the first 4 k
-    vectors.  ``certainty`` is the test's number of standard deviations.
+    vectors.  ``certainty`` is the test's number of standard deviations.  Blocks
+    are added for all pairs at once while many are left, then pair by pair.
     """
     size = vectors.shape[1]
-    first = vectors[: 4 * k]
-    whole = (queries**2).sum(axis=1)[:, None] + (first**2).sum(axis=1) - 2 * queries @ first.T
-    bound = np.partition(whole, k - 1, axis=1)[:, k - 1] if len(first) >= k else np.full(len(queries), np.inf)
+    rounding = 1e-12 * (1 + (queries**2).sum(axis=1).max(initial=0))
+
+    def distances(q: np.ndarray, v: np.ndarray) -> np.ndarray:
+        return (q**2).sum(axis=1)[:, None] + (v**2).sum(axis=1) - 2 * q @ v.T
+
+    def kth_best(whole: np.ndarray) -> np.ndarray:
+        return np.partition(whole, k - 1, axis=1)[:, k - 1] if whole.shape[1] >= k else np.full(len(queries), np.inf)
 
     def near(partial: np.ndarray, seen: int, limit: np.ndarray) -> np.ndarray:
         slack = (1 + certainty / np.sqrt(seen)) ** 2 if seen < size else 1 + 1e-9
-        return partial <= limit * slack * seen / size + 1e-12
-
-    q, v = queries[:, :COLUMNS], vectors[:, :COLUMNS]
-    partial = (q**2).sum(axis=1)[:, None] + (v**2).sum(axis=1) - 2 * q @ v.T
-    query, vector = np.nonzero(near(partial, min(COLUMNS, size), bound[:, None]))
+        return partial <= limit * slack * seen / size + rounding
+
+    bound = kth_best(distances(queries, vectors[: 4 * k]))
+    partial, at = np.zeros((len(queries), len(vectors))), 0
+    left = np.ones(partial.shape, dtype=bool)
+    while at < size and 16 * np.count_nonzero(left) > left.size:
+        partial += distances(queries[:, at : at + COLUMNS], vectors[:, at : at + COLUMNS])
+        at += COLUMNS
+        left &= near(partial, min(at, size), bound[:, None])
+    if at >= size:  # the distances are whole, so they give the final bound
+        partial[~left] = np.inf
+        left &= near(partial, size, kth_best(partial)[:, None])
+    query, vector = np.nonzero(left)
     partial = partial[query, vector]
-    for at in range(COLUMNS, size, COLUMNS):
+    for at in range(at, size, COLUMNS):
         partial = partial + ((queries[query, at : at + COLUMNS] - vectors[vector, at : at + COLUMNS]) ** 2).sum(axis=1)
         kept = near(partial, min(at + COLUMNS, size), bound[query])
         query, vector, partial = query[kept], vector[kept], partial[kept]
