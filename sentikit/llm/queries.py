@@ -122,6 +122,6 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines of every document that belong to runs of three or more found earlier, and a digest of the rest."""
-    found = line_dedup.remove_repeated_runs(read_table(spark, data_dir, "documents").select("doc_id", "text"), min_lines=3)
+    """Lines of every document in runs found earlier, of three lines or fifty words and more, and a digest of the rest."""
+    found = line_dedup.remove_repeated_runs(read_table(spark, data_dir, "documents").select("doc_id", "text"), min_lines=3, min_words=50)
     return found.select("doc_id", "n_lines", F.size("removed_lines").cast("long").alias("n_removed"), F.sha2("text", 256).alias("kept_sha256"))

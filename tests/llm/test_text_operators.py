@@ -131,6 +131,34 @@ def test_repeated_line_runs_equal_brute_force(spark):
         assert {r["doc_id"]: (r["text"], r["n_lines"], r["removed_lines"]) for r in found} == want
 
 
+def test_long_passages_of_few_lines_go_like_brute_force(spark):
+    draw = random.Random(9)
+    choices = ["", "a b", "c d e", "f  g\th i", "j k l m n o p q", "長い文章です"]  # 0, 2, 3, 4, 8 and 6 words
+    count = dict(zip(choices, (0, 2, 3, 4, 8, 6)))
+    rows = [(i, "\n".join(draw.choice(choices) for _ in range(draw.randint(1, 7)))) for i in range(60)]
+    for size, words in ((1, 9), (3, 8), (5, 12)):
+        seen, want = set(), {}
+        for doc_id, text in rows:
+            lines, gone = text.split("\n"), set()
+            for i in range(len(lines)):
+                for stop in range(i + 1, len(lines) + 1):
+                    run = tuple(lines[i:stop])
+                    if len(run) >= size or sum(map(count.get, run)) >= words:
+                        gone.update(range(i, stop) if run in seen else ())
+                        seen.add(run)
+            want[doc_id] = sorted(gone)
+        found = line_dedup.remove_repeated_runs(frame(spark, rows, "doc_id long, text string"), size, words).collect()
+        assert {r["doc_id"]: r["removed_lines"] for r in found} == want
+
+
+def test_copy_of_a_long_line_goes(spark, scratch):
+    line = " ".join(f"word{i}" for i in range(60))
+    rows = [(1, f"start\n{line}"), (2, line), (3, f"{line}\nend"), (4, "start"), (5, "start")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = {r["doc_id"]: (r["n_lines"], r["n_removed"]) for r in queries.repeated_lines(spark, str(scratch)).collect()}
+    assert found == {1: (2, 0), 2: (1, 1), 3: (2, 1), 4: (1, 0), 5: (1, 0)}
+
+
 def test_benchmark_spans_equal_brute_force_in_any_number_of_blocks(spark, corpus):
     items = [(1, corpus[0][1]), (2, corpus[3][1][:60]), (3, "a b"), (4, ""), (5, None), (None, corpus[5][1]), (1, corpus[8][1])]
     phrases = {}
