@@ -2,13 +2,15 @@
 
 A logistic model over the words and word beginnings of a text is trained with a second loss: every
 labelled text that names a group is paired with a copy in which the name is
-swapped for another group's, and the squared change of its score is penalised.
+swapped for another group's, its beginning included, and the squared change of its score is penalised.
 Weights of group names then cannot soak up the labels of the texts they stand
 in, so neutral mentions are not flagged.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,15 +33,37 @@ SWAPS = {t.encode(): [o.encode() for o in kind if o != t] for kind in IDENTITY_T
 STEM = 5
 
 
+def beginnings(terms: Iterable[bytes]) -> set[bytes]:
+    """The first letters of longer words among some terms, marked by a hyphen, which no word holds."""
+    return {t[:STEM] + b"-" for t in terms if len(t) > STEM and not t.endswith(b"-")}
+
+
 def distinct_terms(text: str | None) -> set[bytes]:
     """The text's distinct words, lower-cased, and the first letters of longer ones, which their inflections share."""
     words = set(words_of(text))
-    return words | {w[:STEM] + b"-" for w in words if len(w) > STEM}
+    return words | beginnings(words)
+
+
+NAME_BEGINNINGS = beginnings(SWAPS)
+
 
+def shared_beginnings(terms: set[bytes]) -> set[bytes]:
+    """Beginnings of group names that other words of the text have too, such as that of europe and european."""
+    return beginnings(terms - SWAPS.keys()) & NAME_BEGINNINGS
 
-def counterfactuals(words: set[bytes]) -> list[set[bytes]]:
-    """The text's words with each group name in turn replaced by every other name of its kind."""
-    return [words - {name} | {other} for name in sorted(words & SWAPS.keys()) for other in SWAPS[name]]
+
+def counterfactuals(terms: set[bytes], shared: Iterable[bytes] = ()) -> list[set[bytes]]:
+    """The text's terms with each group name in turn replaced by every other name of its kind.
+
+    A name's beginning goes with it unless another word of the text has it.
+    ``shared`` are such beginnings whose words ``terms`` may lack.
+    """
+    found = []
+    for name in sorted(terms & SWAPS.keys()):
+        others = terms - {name}
+        rest = others - (beginnings([name]) - beginnings(others)).difference(shared)
+        found += [rest | {other} | beginnings([other]) for other in SWAPS[name]]
+    return found
 
 
 class SparseRows:
@@ -59,10 +83,17 @@ class SparseRows:
 
 
 def fit_word_weights(
-    texts: list[set[bytes]], labels: np.ndarray, swap_penalty: float = 5.0, ridge: float = 0.1, steps: int = 300
+    texts: list[set[bytes]],
+    labels: np.ndarray,
+    swap_penalty: float = 5.0,
+    ridge: float = 0.1,
+    steps: int = 300,
+    shared: list[Iterable[bytes]] | None = None,
 ) -> tuple[float, dict[bytes, float]]:
     """Intercept and weight of each word, by gradient descent with momentum and per-word step sizes.
 
+    Where ``texts`` hold only some of their terms, ``shared`` has the
+    ``shared_beginnings`` of all terms of each text.
     Without texts of both labels there are no weights and the intercept is the
     log-odds of the smoothed share of label 1.
     """
@@ -76,9 +107,9 @@ def fit_word_weights(
         return {number[w]: 1.0 for w in words}
 
     changes = []
-    for words in texts:
-        for other in counterfactuals(words):
-            changes.append({**{number[w]: 1.0 for w in words - other}, **{number[w]: -1.0 for w in other - words}})
+    for words, kept in zip(texts, shared or [()] * len(texts)):
+        for other in counterfactuals(words, kept):
+            changes.append({**{number[w]: 1.0 for w in words - other}, **{number[w]: -1.0 for w in other - words if w in number}})
     x, swapped = SparseRows([row(t) for t in texts], len(number)), SparseRows(changes, len(number))
     weights, speed, bias_speed = np.zeros(len(number)), np.zeros(len(number)), 0.0
     scale = x.back(np.full(len(texts), 0.25)) + 2 * swap_penalty * np.bincount(swapped.column, minlength=len(number)) + ridge
@@ -119,23 +150,28 @@ def score_toxicity(
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_rows)
 
     def terms_of_texts():
-        return lambda batch: [pa.array([sorted(distinct_terms(t)) for t in batch.column("text").to_pylist()], pa.list_(pa.binary()))]
+        def compute(batch: pa.RecordBatch) -> list[pa.Array]:
+            found = [distinct_terms(t) for t in batch.column("text").to_pylist()]
+            return [pa.array([sorted(t) for t in sets], pa.list_(pa.binary())) for sets in (found, map(shared_beginnings, found))]
+
+        return compute
 
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    terms = add_columns(labelled, [T.StructField("terms", T.ArrayType(T.BinaryType()))], terms_of_texts)
-    terms = saved(terms.select(F.monotonically_increasing_id().alias("row"), "toxic", "terms"), "toxicity-terms")
+    terms = add_columns(labelled, [T.StructField(c, T.ArrayType(T.BinaryType())) for c in ("terms", "shared")], terms_of_texts)
+    terms = saved(terms.select(F.monotonically_increasing_id().alias("row"), "toxic", "terms", "shared"), "toxicity-terms")
     names = docs.sparkSession.createDataFrame([(bytearray(w),) for w in SWAPS], "term binary")
     words = telling_words(terms, min_texts, min_deviation, max_words).union(names).distinct()
     held = terms.select("row", F.explode("terms").alias("term")).join(F.broadcast(words), "term")
     texts: dict[int, set[bytes]] = {}
     for row in held.toLocalIterator():
         texts.setdefault(row["row"], set()).add(bytes(row["term"]))
-    rows = sorted(terms.select("row", "toxic").collect())
-    model = fit_word_weights([texts.get(r["row"], set()) for r in rows], np.array([r["toxic"] for r in rows], dtype=float))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    rows = sorted(terms.select("row", "toxic", "shared").collect())
+    labels_of_rows, shared_of_rows = np.array([r["toxic"] for r in rows], dtype=float), [[bytes(b) for b in r["shared"]] for r in rows]
+    model = fit_word_weights([texts.get(r["row"], set()) for r in rows], labels_of_rows, shared=shared_of_rows)
+    sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def make():
-        intercept, weights = shared.value
+        intercept, weights = sent.value
 
         def compute(batch: pa.RecordBatch) -> list[pa.Array]:
             texts = batch.column("text").to_pylist()

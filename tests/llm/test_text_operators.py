@@ -244,6 +244,25 @@ def test_group_names_do_not_carry_the_label():
     assert toxicity.fit_word_weights([], np.zeros(0))[1] == {}
 
 
+def test_beginnings_of_group_names_do_not_carry_the_label():
+    """Made-up texts in which one group is mentioned mostly in texts labelled 1."""
+    toxic, neutral, mention = map(toxicity.distinct_terms, ("Muslims awful", "Christians lovely", "Muslims lovely"))
+    texts, labels = [toxic] * 40 + [neutral] * 40 + [mention] * 4, np.array([1.0] * 40 + [0.0] * 44)
+    free, tied = (toxicity.fit_word_weights(texts, labels, swap_penalty=p)[1] for p in (0.0, 5.0))
+    change = lambda weights: abs(sum(weights[t] for t in mention) - sum(weights[t] for t in neutral))
+    assert change(tied) < 0.1 * change(free)
+    assert all(abs(tied[t]) < 0.1 * abs(free[t]) for t in (b"musli-", b"chris-"))
+
+
+def test_swapped_names_take_their_beginnings_along():
+    swapped = toxicity.counterfactuals(toxicity.distinct_terms("Muslims sing"))
+    assert toxicity.distinct_terms("Christians sing") in swapped and len(swapped) == 5
+    for text in ("muslims in muslin", "muslims and muslim"):
+        assert all(b"musli-" in terms for terms in toxicity.counterfactuals(toxicity.distinct_terms(text)) if b"muslims" not in terms)
+    few = {b"muslims", b"musli-"}
+    assert all(b"musli-" in terms for terms in toxicity.counterfactuals(few, toxicity.shared_beginnings(few | {b"muslin"})))
+
+
 def test_additive_model_learns_an_interaction():
     x = np.random.default_rng(2).random((3000, 3))
     y = ((x[:, 0] > 0.5) ^ (x[:, 1] > 0.5)).astype(float)
