@@ -14,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentikit.llm import decontamination, line_dedup, mixing, quality, repeated_text, simhash, token_counts, token_files, toxicity, vector_search
+from sentikit.llm import context_model, decontamination, line_dedup, mixing, quality, repeated_text, simhash, token_counts, token_files, toxicity, vector_search
 from sentikit.session import run_dir
 from sentikit.sources.tables import read_table
 
@@ -125,3 +125,13 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of every document in runs found earlier, of three lines or fifty words and more, and a digest of the rest."""
     found = line_dedup.remove_repeated_runs(read_table(spark, data_dir, "documents").select("doc_id", "text"), min_lines=3, min_words=50)
     return found.select("doc_id", "n_lines", F.size("removed_lines").cast("long").alias("n_removed"), F.sha2("text", 256).alias("kept_sha256"))
+
+
+# Another fifth of the documents is kept from what language-model scoring learns.
+UNSEEN = "coalesce(crc32(cast(cast(doc_id as string) as binary)) % 5 = 1, false)"
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document by byte contexts and by single words, both learned from four fifths of them."""
+    scores = context_model.score_texts(read_table(spark, data_dir, "documents"), ~F.expr(UNSEEN))
+    return scores.select("doc_id", F.expr(UNSEEN).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
