@@ -121,6 +121,40 @@ def count_strings(packed: DataFrame, order: int) -> DataFrame:
     return packed.mapInArrow(count, "slice long, key long, n long")
 
 
+def pressed(values: np.ndarray) -> bytes:
+    """Numbers of eight bytes, compressed byte by byte: all first bytes, then all second ones and so on."""
+    return zstandard.ZstdCompressor(level=1).compress(values.view(np.uint8).reshape(-1, 8).T.tobytes())
+
+
+def released(data: bytes, kind: str) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def press_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Gather a task's answers by slice before they are sent there."""
+
+    def by_slice(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        slice_, key, value = (np.concatenate([b.column(c).to_numpy() for b in held]) for c in ("slice", "key", "value"))
+        order = np.lexsort((key, slice_))
+        slice_, key, value = slice_[order], key[order], value[order]
+        first = np.flatnonzero(np.append(True, slice_[1:] != slice_[:-1]))
+        parts = list(zip(np.split(key, first[1:]), np.split(value, first[1:])))
+        columns = [pa.array(slice_[first]), *(pa.array([pressed(p) for p in column], pa.binary()) for column in ([np.diff(k, prepend=0) for k, _ in parts], [v for _, v in parts]))]
+        return pa.RecordBatch.from_arrays(columns, names=["slice", "keys", "answers"])
+
+    held, n = [], 0
+    for batch in batches:
+        held.append(batch)
+        n += batch.num_rows
+        if n >= PIECE:
+            yield by_slice(held)
+            held, n = [], 0
+    if n:
+        yield by_slice(held)
+    release_memory()
+
+
 def log_probabilities(strings: DataFrame, order: int) -> DataFrame:
     """The base-10 logarithm of each string's last byte's probability after the bytes before it.
 
@@ -167,7 +201,7 @@ def log_probabilities(strings: DataFrame, order: int) -> DataFrame:
     return result
 
 
-def score_texts(docs: DataFrame, learn: Column, order: int = 5, slice_bytes: int = 16 << 20) -> DataFrame:
+def score_texts(docs: DataFrame, learn: Column, order: int = 5, slice_bytes: int = 32 << 20) -> DataFrame:
     """Base-10 log-probability of every text under a model learned from the texts that ``learn`` marks.
 
     ``docs`` has doc_id and text; other columns are passed over, and repeated
@@ -176,25 +210,28 @@ def score_texts(docs: DataFrame, learn: Column, order: int = 5, slice_bytes: int
     the last word, and null texts have the end alone.  Returns doc_id, n_tokens
     (words and end), n_known (those met in learning), train_tokens (all met in
     learning), base_score by smoothed frequencies of single words, and score by
-    contexts of up to ``order`` bytes (6 at most).  With nothing to learn from,
+    contexts of up to ``order`` bytes (6 at most), each byte's part rounded to seven digits.  With nothing to learn from,
     all bytes are equally likely.
     """
     if not 1 <= order <= 6:
         raise ValueError("order must lie between 1 and 6")
     share_code(docs.sparkSession)
     packed = saved(pack_texts(docs, learn, order, slice_bytes), "packed-texts")
-    asked = saved(count_strings(packed, order), "slice-strings")
+    asked = count_strings(packed, order)  # worked out twice, which costs less than keeping it
     counted = saved(asked.groupBy("key").agg(F.sum("n").alias("n")), "string-counts")
     words = counted.where("key < 0")
     n_texts = packed.agg(F.sum(F.size(F.filter("learned", lambda x: x)))).first()[0] or 0
     n_words, n_distinct = words.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     train_tokens = n_words + n_texts
     smoothed = train_tokens + 0.5 * (n_distinct + (n_texts > 0) + 1)
-    values = log_probabilities(counted.where("key >= 0"), order).union(words.select("key", F.col("n").cast("double")))
-    answers = asked.select("slice", "key").join(saved(values, "string-values"), "key")
+    values = log_probabilities(counted.where("key >= 0"), order).select("key", F.col("value").cast("float").cast("double").alias("value"))
+    values = saved(values.union(words.select("key", F.col("n").cast("double"))), "string-values")
+    answers = asked.select("slice", "key").join(values, "key").select("slice", "key", "value")
+    answers = answers.mapInArrow(press_answers, "slice long, keys binary, answers binary")
 
     def add_up(packed: pa.Table, answers: pa.Table) -> pa.Table:
-        keys, values = (answers.column(c).to_numpy() for c in ("key", "value"))
+        keys = np.concatenate([np.cumsum(released(k, "<i8")) for k in answers.column("keys").to_pylist()])
+        values = np.concatenate([released(v, "<f8") for v in answers.column("answers").to_pylist()])
         by_key = np.argsort(keys)
         keys, values = keys[by_key], values[by_key]
         row = packed.to_pylist()[0]
