@@ -14,9 +14,11 @@ import hashlib
 import json
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import zstandard
 from pyspark import TaskContext
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from sentikit.llm.frames import add_columns, saved, share_code, split_words
+from sentikit.llm.frames import CONTROL_SEPARATORS, add_columns, saved, share_code, split_words
 
 SEGMENTS = "part int, segment int, doc_ids array<long>, offsets array<long>, n_tokens array<long>, dictionary string, payload binary"
 
@@ -50,7 +52,7 @@ class TextEncoder:
     """
 
     def __init__(self, tokenizer_json: str, max_chunks: int = 500_000):
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer_json = tokenizer_json
         config = json.loads(tokenizer_json)
         self.special = [t["content"] for t in config["added_tokens"]]
         self.pattern = self._word_pattern(config)
@@ -59,8 +61,9 @@ class TextEncoder:
         if self.pattern:
             plain = config | {"normalizer": None, "pre_tokenizer": {"type": "WhitespaceSplit"}, "added_tokens": []}
             self.words = Tokenizer.from_str(json.dumps(plain))
+            self.word_ids: dict[str, bytes | None] = {"\n": None}
             suffix = config["model"]["end_of_word_suffix"]
-            self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+            self.ends_word = np.zeros(1 + max(config["model"]["vocab"].values()), dtype=bool)
             self.ends_word[[i for token, i in config["model"]["vocab"].items() if token.endswith(suffix)]] = True
             self.alphabet = byte_alphabet()
             self.alphabet[ord(" ")] = ord(" ")
@@ -81,23 +84,26 @@ class TextEncoder:
         )
         return regex.compile(steps[0]["pattern"]["Regex"] + r"|\n") if by_word else None
 
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        return Tokenizer.from_str(self.tokenizer_json)
+
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _learn(self, chunks: list[str]) -> None:
         """Encode new chunks of Latin-1 text: split into words, encode each distinct word, join."""
         parts = self.pattern.findall("\n".join(chunks).lower())
-        words = [w for w in dict.fromkeys(parts) if w != "\n"]
+        words = [w for w in dict.fromkeys(parts) if w not in self.word_ids]
         as_bytes = self.alphabet[np.frombuffer(" ".join(words).encode(), np.uint8)].tobytes().decode("utf-32-le")
         ids = np.array(self.words.encode_batch_fast([as_bytes], add_special_tokens=False)[0].ids, "<u4")
         ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
         if len(ends) != len(words):
             raise ValueError("the tokenizer does not mark the ends of words")
         data = ids.tobytes()
-        of = {w: data[a:b] for w, a, b in zip(words, [0, *ends], ends)}
-        of["\n"] = None
+        self.word_ids.update((w, data[a:b]) for w, a, b in zip(words, [0, *ends], ends))
         at, held = 0, []
-        for ids_of_part in map(of.__getitem__, parts):
+        for ids_of_part in map(self.word_ids.__getitem__, parts):
             if ids_of_part is None:
                 self.known[chunks[at]] = b"".join(held)
                 at, held = at + 1, []
@@ -111,15 +117,28 @@ class TextEncoder:
             return [self._whole(t or "") for t in texts]
         if len(self.known) > self.max_chunks:
             self.known.clear()
-        chunks = [split_words(t or "") for t in texts]
-        new = set().union(*chunks).difference(self.known)
+            self.word_ids = {"\n": None}
+        if any(c in t for t in texts if t for c in CONTROL_SEPARATORS):
+            pieces = pa.array([split_words(t or "") for t in texts], pa.list_(pa.string()))
+        else:
+            pieces = pc.utf8_split_whitespace(pa.array([t or "" for t in texts], pa.string()))
+        coded = pieces.flatten().dictionary_encode()
+        distinct, chunk = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
+        new = set(distinct).difference(self.known)
         whole = {c for c in new if not c.isascii() and max(c) > "\xff"}
         everything = "\n".join(new)
         for token in (t for t in self.special if t in everything):
             whole.update(c for c in new if token in c)
         self._learn(list(new - whole))
         self.known.update((c, self._whole(c)) for c in whole)
-        return [b"".join(map(self.known.__getitem__, c)) for c in chunks]
+        # Lay the ids of every chunk end to end, then cut them at the ends of the texts.
+        found = [self.known[c] for c in distinct]
+        stop = np.cumsum([len(i) // 4 for i in found], dtype=np.int64)
+        size = np.diff(stop, prepend=0)[chunk]
+        ends = np.append(0, np.cumsum(size))
+        ids = np.frombuffer(b"".join(found), "<u4")[np.repeat(stop[chunk] - ends[1:], size) + np.arange(ends[-1])]
+        cuts = ends[pieces.offsets.to_numpy()]
+        return [ids[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
 
 
 @dataclass(frozen=True)
@@ -180,7 +199,7 @@ def write_token_files(
     hashed = docs.select(F.xxhash64("doc_id").alias("h"))
     highest = hashed.orderBy("h").limit(sample_docs).agg(F.max("h")).first()[0]
     picked = docs.where(F.xxhash64("doc_id") <= F.lit(highest))
-    samples = add_columns(picked, [T.StructField("ids", T.BinaryType())], sample).select("ids").limit(sample_docs).collect()
+    samples = add_columns(picked.limit(sample_docs), [T.StructField("ids", T.BinaryType())], sample).select("ids").collect()
     codec = Codec(train_dictionary(sorted(bytes(r["ids"]) for r in samples), dictionary_bytes), width)
     name = codec.sha256
     spark.createDataFrame([(name, width, codec.dictionary)], "sha256 string, width string, dictionary binary").coalesce(1).write.parquet(f"{path}/dictionary")
@@ -195,7 +214,7 @@ def write_token_files(
         return compute
 
     fields = [T.StructField("n_tokens", T.LongType()), T.StructField("frame", T.BinaryType())]
-    frames = saved(add_columns(docs, fields, compress).select("doc_id", "n_tokens", "frame"), "token-frames")
+    frames = saved(add_columns(docs, fields, compress, max_bytes=1 << 20).select("doc_id", "n_tokens", "frame"), "token-frames")
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, number = TaskContext.get().partitionId(), 0
