@@ -122,7 +122,7 @@ def fit_word_weights(
     return float(intercept), {w: float(weights[i]) for w, i in number.items() if weights[i]}
 
 
-def telling_words(terms: DataFrame, min_texts: int, min_deviation: float, max_words: int) -> DataFrame:
+def telling_words(terms: DataFrame, min_texts: int, min_deviation: float) -> DataFrame:
     """Terms whose texts' labels differ from the average by ``min_deviation`` standard deviations or more.
 
     ``terms`` has row, toxic and the row's distinct terms.
@@ -131,19 +131,19 @@ def telling_words(terms: DataFrame, min_texts: int, min_deviation: float, max_wo
     share = ((total["toxic"] or 0) + 0.5) / (total["texts"] + 1)
     counts = terms.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n"), F.sum("toxic").alias("hits"))
     deviation = F.abs(F.col("hits") - F.col("n") * share) / F.sqrt(F.col("n") * (share * (1 - share)))
-    found = counts.where(F.col("n") >= min_texts).withColumn("deviation", deviation).where(F.col("deviation") >= min_deviation)
-    return found.orderBy(F.desc("deviation"), "term").limit(max_words).select("term")
+    return counts.where((F.col("n") >= min_texts) & (deviation >= min_deviation)).select("term")
 
 
 def score_toxicity(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, min_texts: int = 3, min_deviation: float = 5.0, max_words: int = 10_000
+    docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, min_texts: int = 3, min_deviation: float = 5.0
 ) -> DataFrame:
     """Add ``score``, the probability that a text is toxic.
 
     ``labels`` has doc_id and toxic (0 or 1; other rows are passed over).  The
     model is fitted on at most ``max_rows`` labelled documents, those whose
-    doc_id has the lowest hash.  Besides group names only the ``max_words`` most
-    telling words get a weight; only they go to the Spark driver.  A null or
+    doc_id has the lowest hash.  Besides group names only words get a weight
+    that ``min_texts`` of these documents hold and whose labels stand out by
+    ``min_deviation`` standard deviations; only they go to the Spark driver.  A null or
     empty text gets the score of a text without known words.
     """
     known = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
@@ -159,15 +159,15 @@ def score_toxicity(
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     terms = add_columns(labelled, [T.StructField(c, T.ArrayType(T.BinaryType())) for c in ("terms", "shared")], terms_of_texts)
     terms = saved(terms.select(F.monotonically_increasing_id().alias("row"), "toxic", "terms", "shared"), "toxicity-terms")
-    names = docs.sparkSession.createDataFrame([(bytearray(w),) for w in SWAPS], "term binary")
-    words = telling_words(terms, min_texts, min_deviation, max_words).union(names).distinct()
-    held = terms.select("row", F.explode("terms").alias("term")).join(F.broadcast(words), "term")
-    texts: dict[int, set[bytes]] = {}
-    for row in held.toLocalIterator():
-        texts.setdefault(row["row"], set()).add(bytes(row["term"]))
-    rows = sorted(terms.select("row", "toxic", "shared").collect())
-    labels_of_rows, shared_of_rows = np.array([r["toxic"] for r in rows], dtype=float), [[bytes(b) for b in r["shared"]] for r in rows]
-    model = fit_word_weights([texts.get(r["row"], set()) for r in rows], labels_of_rows, shared=shared_of_rows)
+    words = {bytes(r["term"]) for r in telling_words(terms, min_texts, min_deviation).toLocalIterator()} | SWAPS.keys()
+
+    def known_terms():
+        return lambda batch: [pa.array([[t for t in found if t in words] for found in batch.column("terms").to_pylist()], pa.list_(pa.binary()))]
+
+    rows = add_columns(terms, [T.StructField("terms", T.ArrayType(T.BinaryType()))], known_terms).collect()
+    rows.sort(key=lambda r: r["row"])
+    texts, shared = ([{bytes(t) for t in r[c]} for r in rows] for c in ("terms", "shared"))
+    model = fit_word_weights(texts, np.array([r["toxic"] for r in rows], dtype=float), shared=shared)
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def make():
