@@ -66,7 +66,7 @@ class Slice:
         real = pc.greater(pc.binary_length(split.flatten()), 0)
         coded = split.flatten().filter(real).dictionary_encode()
         of_text = np.repeat(np.arange(len(self.sizes)), np.diff(split.offsets.to_numpy()))[real.to_numpy(zero_copy_only=False)]
-        keys = np.array([xxhash.xxh3_64_intdigest(w) | 1 << 63 for w in coded.dictionary.to_pylist()], np.uint64).view(np.int64)
+        keys = np.array([xxhash.xxh3_64_intdigest(w) | 1 << 63 for w in coded.dictionary.to_numpy(zero_copy_only=False)], np.uint64).view(np.int64)
         return of_text, coded.indices.to_numpy(), keys
 
 

@@ -35,6 +35,19 @@ def without(df: DataFrame, names: list[str]) -> DataFrame:
     return df.select([df[f"`{c}`"] for c in df.columns if c.lower() not in taken])
 
 
+def put_aside(df: DataFrame, needed: list[str]) -> tuple[DataFrame, dict[str, str]]:
+    """Rename all columns but the ``needed`` ones, so that steps may add columns of any name; also returns the names by new name."""
+    names = {f"column {i} of the input": c for i, c in enumerate(df.columns) if c not in needed}
+    renamed = {c: n for n, c in names.items()}
+    return df.select([df[f"`{c}`"].alias(renamed.get(c, c)) for c in df.columns]), names
+
+
+def put_back(df: DataFrame, columns: list[str], names: dict[str, str]) -> DataFrame:
+    """The input's ``columns`` as they were before ``put_aside``, without what steps added."""
+    renamed = {c: n for n, c in names.items()}
+    return df.select([df[f"`{renamed.get(c, c)}`"].alias(c) for c in columns])
+
+
 def slices(batch: pa.RecordBatch, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows of about ``max_bytes``; a longer row stands alone."""
     ends = np.zeros(batch.num_rows + 1)

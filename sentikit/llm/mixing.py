@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sentikit.llm.frames import add_columns, saved, without
+from sentikit.llm.frames import add_columns, put_aside, put_back, saved, without
 
 WORD = r"[^\x20\x09-\x0D]+"
 WORDS = re.compile(WORD)
@@ -85,7 +85,7 @@ def mix_sources(
     ``docs`` has doc_id, source and text.  Sources in code-point order, null
     last, get ``weights`` in turn.  Adds size, source_size, target (both of the
     source), taken, and how it is made up: ``copies`` of the whole text and the
-    words from part_start to part_stop.  Null and empty texts have size 0 and give no words.
+    words from part_start to part_stop; input columns of these names are replaced, all others but text stay.  Null and empty texts have size 0 and give no words.
     Repeated rows are documents of their own.  A second run takes the same.
 
     The source table is gathered on the Spark driver: one row per source.  A
@@ -93,7 +93,7 @@ def mix_sources(
     spilling, so a dominant source is spread over up to ``max_shards`` groups.
     """
     spark = docs.sparkSession
-    base = without(docs, ["size", "source_size", "target", "copies", "part_start", "part_stop", "taken", "shard"])
+    base, names = put_aside(without(docs, ["size", "source_size", "target", "copies", "part_start", "part_stop", "taken"]), ["doc_id", "source", "text"])
     sized = saved(
         base.withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")).drop("text"),
         "mixing-sizes",
@@ -135,10 +135,10 @@ def mix_sources(
     first = F.pmod(F.xxhash64("source", "shard", F.lit(seed + 2)), F.col("blocks") - run + 1)
     begin, start = first * block_words, F.col("end") - F.col("size")
     cut = [F.least(F.greatest(word - start, F.lit(0)), F.col("size")) for word in (begin, begin + run * block_words)]
-    names = [c for c in sized.columns if c != "size"]
+    kept = [F.col(c).alias(names.get(c, c)) for c in sized.columns if c != "size"]
     taken = copies * F.col("size") + cut[1] - cut[0]
     longs = {"copies": copies, "part_start": cut[0], "part_stop": cut[1], "taken": taken}
-    return joined.select(*names, "size", "source_size", "target", *(c.cast("long").alias(n) for n, c in longs.items()))
+    return joined.select(*kept, "size", "source_size", "target", *(c.cast("long").alias(n) for n, c in longs.items()))
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
@@ -148,7 +148,8 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     those of ``mix_sources``; the columns are those of ``docs``.
     """
     row = "row of the document"
-    numbered = saved(docs.withColumn(row, F.monotonically_increasing_id()), "mixing-documents")
+    texts, names = put_aside(docs, ["doc_id", "source", "text"])
+    numbered = saved(texts.withColumn(row, F.monotonically_increasing_id()), "mixing-documents")
     mix = mix_sources(numbered.select("doc_id", "source", "text", row), **options).where("taken > 0")
     found = numbered.join(mix.select(row, "copies", "part_start", "part_stop"), row)
 
@@ -167,4 +168,4 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
 
     taken = "texts of the mix"
     parts = add_columns(found, [T.StructField(taken, T.ArrayType(T.StringType()))], make).drop("text")
-    return parts.withColumn("text", F.explode(taken)).select(docs.columns)
+    return put_back(parts.withColumn("text", F.explode(taken)), docs.columns, names)

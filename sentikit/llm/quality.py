@@ -138,17 +138,17 @@ def fit_additive_model(x: np.ndarray, y: np.ndarray, rounds: int = 150, rate: fl
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> DataFrame:
-    """Add ``score``, the probability that a text has quality label 1, and its ``features``.
+    """Add ``score``, the probability that a text has quality label 1, and its ``features``; columns of these names are replaced.
 
     ``labels`` has doc_id and quality (0 or 1; other rows are passed over).  The
     model is fitted on at most ``max_rows`` labelled documents, those whose
-    doc_id has the lowest hash.  Null texts count as empty.  ``docs`` is read
+    doc_id has the lowest hash, repeated ones counted.  Null texts count as empty.  ``docs`` is read
     once for the sample and once for the scores.
     """
     known = labels.where("doc_id is not null and quality in (0, 1)").select("doc_id", F.col("quality").cast("int").alias("quality"))
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(max_rows)
-    rows = add_features(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")).select("doc_id", "quality", "features").limit(2 * max_rows).collect()
-    rows.sort()
+    rows = add_features(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")).select("doc_id", "quality", "features")
+    rows = sorted(rows.orderBy(F.xxhash64("doc_id"), "doc_id", "quality", "features").limit(max_rows).collect())
     x = np.array([r["features"] for r in rows], dtype=float).reshape(-1, len(FEATURES))
     model = fit_additive_model(x, np.array([r["quality"] for r in rows], dtype=float))
     shared = docs.sparkSession.sparkContext.broadcast(model)
