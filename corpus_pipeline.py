@@ -11,14 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sentikit.llm import mixing, quality, queries, simhash
-from sentikit.llm.frames import saved
+from sentikit.llm.frames import put_aside, put_back, saved
 from sentikit.sources.tables import read_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose quality score reaches the threshold."""
-    scored = quality.score_quality(docs, queries.training_labels(spark, data_dir))
-    return scored.where(scored["score"] >= queries.QUALITY_THRESHOLD).select(docs.columns)
+    texts, names = put_aside(docs, ["doc_id", "text"])
+    scored = quality.score_quality(texts, queries.training_labels(spark, data_dir))
+    return put_back(scored.where(scored["score"] >= queries.QUALITY_THRESHOLD), docs.columns, names)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -28,8 +29,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark passage worth a twentieth of their words."""
-    judged = queries.judge_contamination(docs, read_table(spark, data_dir, "benchmark"))
-    return judged.where("not contaminated").select(docs.columns)
+    texts, names = put_aside(docs, ["doc_id", "text"])
+    judged = queries.judge_contamination(texts, read_table(spark, data_dir, "benchmark"))
+    return put_back(judged.where("not contaminated"), docs.columns, names)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
