@@ -21,6 +21,7 @@ from sentikit.functions import metrics
 from sentikit.functions.churn import FEATURE_COLUMNS, parse_churn, parse_statement
 from sentikit.functions.text import truncated_text
 from sentikit.operators import profile
+from sentikit.operators.ranking import ranked_groups
 from sentikit.operators.splitting import random_sides, sides
 from sentikit.operators.training import CLASSIFIER_NAME, best_max_iter, cross_validate, logistic_regression
 from sentikit.session import run_dir, store_dir
@@ -110,12 +111,13 @@ def _held_out_figures(scored: DataFrame, prediction: str) -> dict:
     return {"n_test": acc["n_rows"], "n_correct": acc["n_correct"], "accuracy_pct": acc["accuracy_pct"], "weighted_f1": f1}
 
 
-def train_churn_model(raw: DataFrame, model_path: str | None = None):
+def train_churn_model(raw: DataFrame, model_path: str | None = None, scores_path: str | None = None):
     """Fit parse, indexes, assembler and a tuned logistic regression on the export.
 
     Returns (model, figures as dict), with the satisfaction rule's figures on
     the same test rows under ``rule``.  Indexes are fitted on all valid rows;
     the classifier on a seeded 70/30 split of the rows with a known churn value.
+    The test rows' label and probability of churn are written to ``scores_path``.
     """
     parse = SQLTransformer(statement=parse_statement())
     parsed = parse.transform(raw).where("valid").persist(StorageLevel.MEMORY_AND_DISK)
@@ -134,6 +136,9 @@ def train_churn_model(raw: DataFrame, model_path: str | None = None):
         n_train = train.count()
         scored = cv_model.bestModel.transform(test).persist(StorageLevel.MEMORY_AND_DISK)
         tested, by_rule = _held_out_figures(scored, "prediction"), _held_out_figures(scored, "rule")
+        if scores_path:
+            probability = F.get(vector_to_array("probability"), 1).alias("probability")
+            scored.select(F.col("label").cast("int").alias("label"), probability).write.parquet(scores_path)
         top = scored.groupBy("label").count().agg(F.max("count").alias("top")).first()["top"]
         scored.unpersist()
         train.unpersist()
@@ -185,6 +190,44 @@ def churn_rule_vs_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([tuple(r[n] for n in names) for r in rows], schema)
 
 
+def churn_lift_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out subscribers in ten equal groups from likeliest to least likely to leave, with each group's actual churn.
+
+    ``lift`` is a group's churn rate over that of all held-out subscribers.
+    """
+    scores_path = f"{run_dir(spark, 'churn_lift')}/scores"
+    train_churn_model(churn_export(spark, data_dir), scores_path=scores_path)
+    scores = ranked_groups(spark.read.parquet(scores_path), F.desc("probability"), 10, "decile")
+    churned = F.sum("label").alias("n_churned")
+    groups = scores.groupBy("decile").agg(
+        F.count("*").alias("n_rows"), churned, F.min("probability").alias("min_probability"), F.max("probability").alias("max_probability")
+    )
+    overall = scores.agg(F.avg("label") * 100).first()[0]
+    rate = F.col("n_churned") / F.col("n_rows") * 100
+    lift = F.try_divide(rate, F.lit(overall).cast("double")).alias("lift")
+    return groups.select("decile", "n_rows", "n_churned", rate.alias("churn_pct"), "min_probability", "max_probability", lift)
+
+
+SEGMENT_LEVELS = {0: "plan_and_term", 1: "plan", 2: "contract_term", 3: "all"}
+
+
+def churn_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate over all subscribers, per plan, per contract term and per pair of both, in one pass.
+
+    Values are compared in lower case; a missing plan or term is a value too.
+    ``level`` tells it from a column that the row's level does not use.
+    """
+    known = parse_churn_rows(spark, data_dir).where(F.col("churn").isNotNull())
+    known = known.select(F.lower("plan").alias("plan"), F.lower("contract_term").alias("contract_term"), "churn")
+    plan, term = F.col("plan"), F.col("contract_term")
+    counts = known.groupingSets([[plan, term], [plan], [term], []], plan, term).agg(
+        F.grouping_id().alias("unused"), F.count("*").alias("n_rows"), F.sum("churn").alias("n_churned")
+    )
+    level = F.element_at(F.create_map(*[F.lit(x) for pair in SEGMENT_LEVELS.items() for x in pair]), F.col("unused").cast("int"))
+    rate = (F.col("n_churned") / F.col("n_rows") * 100).alias("churn_pct")
+    return counts.select(level.alias("level"), "plan", "contract_term", "n_rows", "n_churned", rate)
+
+
 def score_churn(model: PipelineModel, raw: DataFrame) -> DataFrame:
     """Score valid export rows whose churn is unknown: subscriber_id, prediction, probability."""
     parse, rest = model.stages[0], PipelineModel(stages=model.stages[1:])
@@ -248,6 +291,15 @@ SELECT *, (age IS NOT NULL AND monthly_usage IS NOT NULL AND satisfaction IS NOT
 FROM ({_PARSED})
 """
 
+CHURN_RATE_BY_SEGMENT_SQL = f"""
+WITH known AS (SELECT lower(plan) AS plan, lower(contract_term) AS contract_term, churn FROM ({_PARSED}) WHERE churn IS NOT NULL),
+counts AS (SELECT plan, contract_term, grouping(plan, contract_term) AS unused, count(*) AS n_rows, sum(churn)::BIGINT AS n_churned
+           FROM known GROUP BY GROUPING SETS ((plan, contract_term), (plan), (contract_term), ()))
+SELECT CASE unused WHEN 0 THEN 'plan_and_term' WHEN 1 THEN 'plan' WHEN 2 THEN 'contract_term' ELSE 'all' END AS level,
+       plan, contract_term, n_rows, n_churned, n_churned / n_rows * 100 AS churn_pct
+FROM counts
+"""
+
 CHURN_FEATURE_VECTORS_SQL = f"""
 WITH v AS (SELECT * FROM ({PARSE_CHURN_ROWS_SQL}) WHERE valid),
 pi AS (SELECT plan, row_number() OVER (ORDER BY count(*) DESC, plan) - 1 AS plan_index FROM v GROUP BY plan),

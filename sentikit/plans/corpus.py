@@ -125,6 +125,22 @@ def word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sentiment_words(spark: SparkSession, data_dir: str, classes: tuple[str, str] = ("positive", "negative")) -> DataFrame:
+    """Per filtered word, the reviews of either class that hold it and its smoothed log-odds for the first class.
+
+    A word's log-odds compare the odds of meeting it in a review of each class,
+    with half a review added to every count; above 0 it is typical of the first.
+    """
+    first, second = (F.col("sentiment") == c for c in classes)
+    rows = corpus(spark, data_dir).where(F.col("review").isNotNull() & (first | second))
+    totals = rows.agg(F.count_if(first), F.count_if(second)).first()
+    words = with_tokens(rows).select("sentiment", F.explode_outer(F.array_distinct("filtered")).alias("term")).where("term is not null")
+    names = [f"n_{c}" for c in classes]
+    counts = words.groupBy("term").agg(F.count_if(first).alias(names[0]), F.count_if(second).alias(names[1]))
+    odds = [(F.col(name) + 0.5) / (F.lit(total) - F.col(name) + 0.5) for name, total in zip(names, totals)]
+    return counts.withColumn("log_odds", F.log(odds[0] / odds[1]))
+
+
 def _occurrences(tokens: DataFrame) -> DataFrame:
     exploded = tokens.select(F.explode_outer("filtered").alias("term")).where(F.col("term").isNotNull())
     return exploded.groupBy("term").agg(F.count(F.lit(1)).alias("n_occurrences"))
@@ -273,6 +289,16 @@ rev AS (SELECT term, count(*) AS n_reviews
 SELECT term, n_occurrences, n_reviews FROM occ JOIN rev USING (term)
 """
 
+SENTIMENT_WORDS_SQL = f"""
+WITH r AS (SELECT sentiment, {_FILTERED_SQL} AS filtered FROM review_corpus
+           WHERE review IS NOT NULL AND sentiment IN ('positive', 'negative')),
+t AS (SELECT count(*) FILTER (sentiment = 'positive') AS p, count(*) FILTER (sentiment = 'negative') AS n FROM r),
+w AS (SELECT term, count(*) FILTER (sentiment = 'positive') AS n_positive, count(*) FILTER (sentiment = 'negative') AS n_negative
+      FROM (SELECT sentiment, unnest(list_distinct(filtered)) AS term FROM r) GROUP BY term)
+SELECT w.*, ln(((n_positive + 0.5) / (p - n_positive + 0.5)) / ((n_negative + 0.5) / (n - n_negative + 0.5))) AS log_odds
+FROM w, t
+"""
+
 EMBEDDING_VOCABULARY_SQL = f"""
 SELECT term, count(*) AS n_occurrences
 FROM (SELECT unnest({_FILTERED_SQL}) AS term FROM review_corpus WHERE {_KEPT})

@@ -26,13 +26,13 @@ from sentikit.functions.text import truncated_text
 from sentikit.operators import audit, profile
 from sentikit.operators.featurize import feature_set, fit_featurizers, tokens_frame
 from sentikit.operators.features import FEATURE_SETS, FEATURE_WIDTH, text_stages, with_tokens
-from sentikit.operators.splitting import random_sides, sides
-from sentikit.operators.text_model import raw_text_model, score_reviews, train_text_model
+from sentikit.operators.splitting import random_sides, sides, text_sides
+from sentikit.operators.text_model import holdout_accuracy, raw_text_model, score_reviews, train_text_model
 from sentikit.operators.training import FOLD_SEED, MAX_ITER_GRID, best_setting, logistic_regression, top_probability, tune
 from sentikit.operators.versions import INBOX_VERSION_ORDER, latest_versions
-from sentikit.session import run_dir, store_dir
+from sentikit.session import materialize, run_dir, store_dir
 from sentikit.sources.csv_io import read_exact_csv, write_exact_csv
-from sentikit.sources.models import load_model, save_model
+from sentikit.sources.models import load_model, load_published, publish_model, save_model, switch_model
 from sentikit.sources.tables import REVIEW_CORPUS, REVIEW_CORPUS_SCHEMA, REVIEW_INBOX, read_table
 
 RESULT_COLUMNS = ["feature_set", "classifier", "best_max_iter", "n_train", "n_test", "accuracy_pct", "result"]
@@ -243,10 +243,10 @@ def scoring_model(spark: SparkSession, data_dir: str, model_path: str | None = N
         return load_model(model_path)
     published = f"{published_models(spark, data_dir)}/word2vec"
     try:
-        return load_model(published)
+        return load_published(spark, published)
     except FileNotFoundError:
         end_to_end_training(spark, data_dir, ("word2vec",))
-        return load_model(published)
+        return load_published(spark, published)
 
 
 def score_inbox(model: PipelineModel, inbox: DataFrame) -> DataFrame:
@@ -294,9 +294,11 @@ def compare_classifiers_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def end_to_end_training(spark: SparkSession, data_dir: str, sets: tuple[str, ...] = FEATURE_SETS) -> DataFrame:
     """The whole training job from the raw corpus; its models are published for the scoring jobs."""
     reviews = read_table(spark, data_dir, REVIEW_CORPUS)
-    return end_to_end_training_job(
-        spark, reviews, run_dir(spark, "end_to_end"), sets=sets, model_dir=published_models(spark, data_dir)
-    )
+    out_dir = run_dir(spark, "end_to_end")
+    results = end_to_end_training_job(spark, reviews, out_dir, sets=sets)
+    for name in sets:
+        switch_model(spark, f"{published_models(spark, data_dir)}/{name}", f"{out_dir}/models/{name}")
+    return results
 
 
 AD_HOC_RUN = "ad-hoc"
@@ -417,6 +419,45 @@ def upsert_inbox_predictions(
     return current_predictions(newest_version(spark, table_path)[1])
 
 
+def retrain_and_publish(
+    current: PipelineModel, reviews: DataFrame, new_labels: DataFrame, model_folder: str, audit_path: str, run_id: str
+) -> DataFrame:
+    """Train a candidate with new labels and publish it if it beats ``current`` on those held out.
+
+    ``new_labels`` (review_id, review, sentiment) are split by text; the test
+    side is held out, along with every row of ``reviews`` that has one of its
+    texts.  Returns a row for each model; its accuracy is also appended to the
+    audit table.  ``model_folder`` changes only when the candidate gets more
+    held-out rows right.
+    """
+    spark, text_key = reviews.sparkSession, F.sha2("review", 256)
+    learned, held_out = sides(text_sides(profile.drop_incomplete(_job_rows(new_labels))))
+    held_out = materialize(held_out)
+    known = profile.drop_incomplete(_job_rows(reviews)).unionByName(learned).withColumn("text_key", text_key)
+    train = known.join(held_out.select(text_key.alias("text_key")).distinct(), "text_key", "left_anti").drop("text_key")
+    candidate = train_text_model(train, "word2vec").model
+    found = {name: holdout_accuracy(model, held_out).first() for name, model in (("current", current), ("candidate", candidate))}
+    winner = "candidate" if found["candidate"]["n_correct"] > found["current"]["n_correct"] else "current"
+    figures = {f"accuracy_pct:{name}": row["accuracy_pct"] for name, row in found.items() if row["n_rows"]}
+    audit.append_audit(audit.metric_rows(spark, run_id, "retrain", figures), audit_path)
+    if winner == "candidate":
+        publish_model(spark, model_folder, candidate)
+    rows = [(name, r["n_rows"], r["n_correct"], r["accuracy_pct"], name == winner) for name, r in found.items()]
+    return spark.createDataFrame(rows, "model string, n_test long, n_correct long, accuracy_pct double, published boolean")
+
+
+def retrain_and_publish_job(spark: SparkSession, data_dir: str, audit_path: str | None = None, run_id: str | None = None) -> DataFrame:
+    """Retrain with the labels that arrived in the inbox; later scoring uses the better of both models."""
+    return retrain_and_publish(
+        scoring_model(spark, data_dir),
+        read_table(spark, data_dir, REVIEW_CORPUS),
+        latest_inbox_versions(spark, data_dir),
+        f"{published_models(spark, data_dir)}/word2vec",
+        audit_path or f"{run_dir(spark, 'retrain')}/audit",
+        run_id or uuid.uuid4().hex,
+    )
+
+
 def csv_round_trip_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write review_id, review and sentiment as CSV and read them back exactly."""
     rows = read_table(spark, data_dir, REVIEW_CORPUS).select("review_id", "review", "sentiment")

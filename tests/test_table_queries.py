@@ -2,7 +2,7 @@
 
 import pytest
 
-from sentikit.plans import churn, features, jobs, models, streams, uploads
+from sentikit.plans import churn, corpus, features, jobs, models, streams, uploads
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -10,6 +10,8 @@ CASES = [
     (churn.churn_feature_vectors, churn.CHURN_FEATURE_VECTORS_SQL),
     (churn.churn_null_profile, churn.CHURN_NULL_PROFILE_SQL),
     (churn.churn_class_balance, churn.CHURN_CLASS_BALANCE_SQL),
+    (churn.churn_rate_by_segment, churn.CHURN_RATE_BY_SEGMENT_SQL),
+    (corpus.sentiment_words, corpus.SENTIMENT_WORDS_SQL),
     (churn.confusion_counts, churn.RULE_CONFUSION_COUNTS_SQL),
     (churn.accuracy_pct, churn.RULE_ACCURACY_SQL),
     (churn.weighted_f1_score, churn.RULE_WEIGHTED_F1_SQL),
