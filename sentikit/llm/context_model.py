@@ -33,7 +33,8 @@ LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 SLICES = "slice long, doc_ids array<long>, learned array<boolean>, sizes array<long>, data binary"
 SCORES = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 END = b"\n"  # ends a text; within one, all white space is turned into single spaces
-PIECE = 1 << 21
+PIECE = 1 << 19
+ANSWERS = 1 << 21
 
 
 class Slice:
@@ -58,20 +59,23 @@ class Slice:
                 strings = strings << 8 | held[k : k + len(strings)]
             yield text, strings[number + text * (self.order - 1) - first]
 
-    def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The text and number of each word, and a key below zero for each distinct word."""
-        offsets = pa.py_buffer(self.starts.astype(np.int32).tobytes())
-        texts = pa.StringArray.from_buffers(len(self.sizes), offsets, pa.py_buffer(self.text))
-        split = pc.ascii_split_whitespace(texts)
-        real = pc.greater(pc.binary_length(split.flatten()), 0)
-        coded = split.flatten().filter(real).dictionary_encode()
-        of_text = np.repeat(np.arange(len(self.sizes)), np.diff(split.offsets.to_numpy()))[real.to_numpy(zero_copy_only=False)]
-        keys = np.array([xxhash.xxh3_64_intdigest(w) | 1 << 63 for w in coded.dictionary.to_numpy(zero_copy_only=False)], np.uint64).view(np.int64)
-        return of_text, coded.indices.to_numpy(), keys
+    def words(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For some texts at a time, the text and number of each word, and a key below zero for each distinct word."""
+        group = (self.starts[:-1] - self.order) // (8 * PIECE)
+        for first in np.flatnonzero(np.diff(group, prepend=-1)):
+            stop = int(np.searchsorted(group, group[first], side="right"))
+            start, end = int(self.starts[first]), int(self.starts[stop])
+            offsets = pa.py_buffer((self.starts[first : stop + 1] - start).astype(np.int32).tobytes())
+            split = pc.ascii_split_whitespace(pa.StringArray.from_buffers(stop - int(first), offsets, pa.py_buffer(self.text[start:end])))
+            real = pc.greater(pc.binary_length(split.flatten()), 0)
+            coded = split.flatten().filter(real).dictionary_encode()
+            of_text = np.repeat(np.arange(first, stop), np.diff(split.offsets.to_numpy()))[real.to_numpy(zero_copy_only=False)]
+            keys = np.array([xxhash.xxh3_64_intdigest(w) | 1 << 63 for w in coded.dictionary.to_numpy(zero_copy_only=False)], np.uint64).view(np.int64)
+            yield of_text, coded.indices.to_numpy(), keys
 
 
 def opened(row: dict, order: int) -> Slice:
-    return Slice(zstandard.ZstdDecompressor().decompress(row["data"]), row["sizes"], order)
+    return Slice(zstandard.ZstdDecompressor().decompressobj().decompress(row["data"]), row["sizes"], order)
 
 
 def added_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -85,12 +89,16 @@ def pack_texts(docs: DataFrame, learn: Column, order: int, slice_bytes: int) ->
     """Lower-case texts with single spaces, in compressed slices; ``learn`` marks those to learn from."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, compressor = TaskContext.get().partitionId() << 33, zstandard.ZstdCompressor(level=3)
-        gap = END * order
+        number, gap = TaskContext.get().partitionId() << 33, END * order
         for batch in (piece for whole in batches for piece in slices(whole, slice_bytes)):
-            texts = [b" ".join((t or "").encode().translate(LOWER).split()) for t in batch.column("text").to_pylist()]
-            data = compressor.compress(gap + gap.join(texts) + gap)
-            values = [[number], [batch.column("doc_id").to_pylist()], [batch.column("learn").to_pylist()], [list(map(len, texts))], [data]]
+            stream, sizes = zstandard.ZstdCompressor(level=3).compressobj(), []
+            data = [stream.compress(gap)]
+            for value in batch.column("text"):
+                text = b" ".join((value.as_py() or "").encode().translate(LOWER).split())
+                sizes.append(len(text))
+                data.append(stream.compress(text + gap))
+            data = b"".join([*data, stream.flush()])
+            values = [[number], [batch.column("doc_id").to_pylist()], [batch.column("learn").to_pylist()], [sizes], [data]]
             types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(values, types)], names=["slice", "doc_ids", "learned", "sizes", "data"])
             number += 1
@@ -100,35 +108,49 @@ def pack_texts(docs: DataFrame, learn: Column, order: int, slice_bytes: int) ->
     return rows.mapInArrow(pack, SLICES)
 
 
+def pressed(values: np.ndarray) -> bytes:
+    """Numbers of eight bytes, compressed byte by byte: all first bytes, then all second ones and so on."""
+    return zstandard.ZstdCompressor(level=1).compress(values.view(np.uint8).reshape(-1, 8).T.tobytes())
+
+
+def released(data: bytes, kind: str) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
 def count_strings(packed: DataFrame, order: int) -> DataFrame:
     """Each slice's distinct strings (key from 0 on) and words (key below 0), with their number in texts to learn from."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for batch in batches for r in batch.to_pylist()):
             held, learned = opened(row, order), np.array(row["learned"], np.int64)
-            found = [np.unique(strings << 1 | learned[text], return_counts=True) for text, strings in held.strings()]
+            found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+
+            def add(keys: np.ndarray, counts: np.ndarray) -> None:
+                found.append((keys, counts))
+                if sum(len(k) for k, _ in found[1:]) > max(ANSWERS // 2, len(found[0][0])):
+                    found[:] = [added_up(*map(np.concatenate, zip(*found)))]
+
+            for text, word, keys in held.words():
+                add(keys, np.bincount(word, learned[text], len(keys)).astype(np.int64))
+            for text, strings in held.strings():
+                keys, counts = np.unique(strings << 1 | learned[text], return_counts=True)
+                add(keys >> 1, counts * (keys & 1))
             keys, counts = added_up(*map(np.concatenate, zip(*found)))
-            keys, counts = added_up(keys >> 1, counts * (keys & 1))
-            text, word, word_keys = held.words()
-            of_word = np.bincount(word, learned[text], len(word_keys)).astype(np.int64)
-            keys, counts = np.append(word_keys, keys), np.append(of_word, counts)
-            for at in range(0, len(keys), 1 << 16):
-                some = keys[at : at + (1 << 16)]
-                columns = [np.full(len(some), row["slice"]), some, counts[at : at + (1 << 16)]]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["slice", "key", "n"])
+            columns = [pa.array([row["slice"]]), *(pa.array([pressed(c)], pa.binary()) for c in (np.diff(keys, prepend=0), counts))]
+            yield pa.RecordBatch.from_arrays(columns, names=["slice", "keys", "counts"])
         release_memory()
 
-    return packed.mapInArrow(count, "slice long, key long, n long")
-
-
-def pressed(values: np.ndarray) -> bytes:
-    """Numbers of eight bytes, compressed byte by byte: all first bytes, then all second ones and so on."""
-    return zstandard.ZstdCompressor(level=1).compress(values.view(np.uint8).reshape(-1, 8).T.tobytes())
-
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (r for batch in batches for r in batch.to_pylist()):
+            keys, counts = np.cumsum(released(row["keys"], "<i8")), released(row["counts"], "<i8")
+            for at in range(0, len(keys), 1 << 16):
+                some = slice(at, at + (1 << 16))
+                columns = [np.full(len(keys[some]), row["slice"]), keys[some], counts[some]]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["slice", "key", "n"])
 
-def released(data: bytes, kind: str) -> np.ndarray:
-    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(8, -1)
-    return np.ascontiguousarray(planes.T).view(kind).ravel()
+    counted = saved(packed.mapInArrow(count, "slice long, keys binary, counts binary"), "slice-strings")
+    return counted.mapInArrow(unpack, "slice long, key long, n long")
 
 
 def press_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,7 +169,7 @@ def press_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         held.append(batch)
         n += batch.num_rows
-        if n >= PIECE:
+        if n >= ANSWERS:
             yield by_slice(held)
             held, n = [], 0
     if n:
@@ -217,7 +239,7 @@ def score_texts(docs: DataFrame, learn: Column, order: int = 5, slice_bytes: int
         raise ValueError("order must lie between 1 and 6")
     share_code(docs.sparkSession)
     packed = saved(pack_texts(docs, learn, order, slice_bytes), "packed-texts")
-    asked = count_strings(packed, order)  # worked out twice, which costs less than keeping it
+    asked = count_strings(packed, order)
     counted = saved(asked.groupBy("key").agg(F.sum("n").alias("n")), "string-counts")
     words = counted.where("key < 0")
     n_texts = packed.agg(F.sum(F.size(F.filter("learned", lambda x: x)))).first()[0] or 0
@@ -240,11 +262,14 @@ def score_texts(docs: DataFrame, learn: Column, order: int = 5, slice_bytes: int
         for text, strings in held.strings():
             distinct, place = np.unique(strings, return_inverse=True)
             score += np.bincount(text, values[np.searchsorted(keys, distinct)][place], n)
-        text, word, word_keys = held.words()
-        known = values[np.searchsorted(keys, word_keys)]
-        base = np.bincount(text, np.log10((known + 0.5) / smoothed)[word], n) + np.log10((n_texts + 0.5) / smoothed)
-        n_known = np.bincount(text, (known > 0)[word], n) + (n_texts > 0)
-        columns = [row["doc_ids"], np.bincount(text, minlength=n) + 1, n_known.astype(np.int64), np.full(n, train_tokens), base, score]
+        n_tokens, n_known = np.ones(n, np.int64), np.full(n, int(n_texts > 0))
+        base = np.full(n, np.log10((n_texts + 0.5) / smoothed))
+        for text, word, word_keys in held.words():
+            known = values[np.searchsorted(keys, word_keys)]
+            n_tokens += np.bincount(text, minlength=n)
+            n_known += np.bincount(text, (known > 0)[word], n).astype(np.int64)
+            base += np.bincount(text, np.log10((known + 0.5) / smoothed)[word], n)
+        columns = [row["doc_ids"], n_tokens, n_known, np.full(n, train_tokens), base, score]
         types = [pa.int64()] * 4 + [pa.float64()] * 2
         release_memory()
         return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=[f.split()[0] for f in SCORES.split(", ")])
