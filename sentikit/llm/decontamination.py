@@ -158,7 +158,7 @@ def search_shard(texts: list[str | None], held: Phrases) -> tuple[list[int], lis
     return n_words, spans, [sorted(i) for i in items]
 
 
-def find_benchmark_spans(docs: DataFrame, benchmark: DataFrame, window: int = 13, block_words: int = 2_000_000) -> DataFrame:
+def find_benchmark_spans(docs: DataFrame, benchmark: DataFrame, window: int = 13, block_words: int = 500_000) -> DataFrame:
     """Add n_words, ``spans`` of words that lie in benchmark phrases, and ``items`` found, to every document.
 
     ``benchmark`` has item_id and text.  Items without words match nothing;
