@@ -195,15 +195,14 @@ def duplicate_review_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review texts found under more than one review_id, with row and id counts.
 
     Copies posted under other ids can land on both sides of a random split;
-    this lists them.  Distinct ids are counted in two grouped steps, each
-    pre-aggregated per task, so a text copied many times stays cheap.
+    this lists them.  Distinct ids are counted in two grouped steps by the
+    text's digest, each pre-aggregated per task; only repeated texts are moved.
     """
-    rows = corpus(spark, data_dir).where(F.col("review").isNotNull())
-    pairs = rows.groupBy("review", "review_id").agg(F.count(F.lit(1)).alias("n"))
-    texts = pairs.groupBy("review").agg(
-        F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_review_ids")
-    )
-    return texts.where(F.col("n_review_ids") > 1)
+    rows = corpus(spark, data_dir).where(F.col("review").isNotNull()).select("review_id", "review", F.sha2("review", 256).alias("digest"))
+    pairs = rows.groupBy("digest", "review_id").agg(F.count(F.lit(1)).alias("n"))
+    counts = pairs.groupBy("digest").agg(F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_review_ids"))
+    repeated = rows.select("digest", "review").join(counts.where(F.col("n_review_ids") > 1), "digest")
+    return repeated.groupBy("digest", "n_rows", "n_review_ids").agg(F.min("review").alias("review")).select("review", "n_rows", "n_review_ids")
 
 
 # -- expected results as DuckDB SQL, which the tests compare with the queries above ----

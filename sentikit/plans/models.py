@@ -116,12 +116,12 @@ def split_leakage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The random split can put copies of one text on both sides; the
     text-keyed split cannot.  Each side count is a grouped aggregate on the
-    text, pre-reduced in every task, so a text copied many times stays cheap.
+    text's digest, pre-reduced in every task, so no text is shuffled.
     """
     kept = kept_job_rows(spark, data_dir)
     reports = None
     for method, split in (("random", random_sides(kept)), ("by_text", text_sides(kept))):
-        per_text = split.groupBy("review").agg(
+        per_text = split.groupBy(F.sha2("review", 256)).agg(
             F.count_if(F.col("side") == "train").alias("n_train"),
             F.count_if(F.col("side") == "test").alias("n_test"),
         )

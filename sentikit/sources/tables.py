@@ -60,10 +60,11 @@ def stream_table(
 ) -> DataFrame:
     """Read a table folder as a file stream with a declared schema.
 
-    The path is a glob, so both a folder of arriving files and a single file
-    named ``<table>.parquet`` can be followed.
+    ``<table>.parquet`` may be a folder of arriving files or a single file;
+    Spark follows a single file only where the path is a pattern, so the last
+    letter is one.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(f"{data_dir.rstrip('/')}/{name}*.parquet")
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parque[t]")

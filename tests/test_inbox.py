@@ -9,7 +9,7 @@ from sentikit.operators.text_model import train_text_model
 from sentikit.operators.versions import INBOX_VERSION_ORDER, latest_versions
 from sentikit.plans import models
 from sentikit.plans.jobs import current_predictions, merge_inbox_predictions
-from sentikit.sources.tables import REVIEW_INBOX_SCHEMA
+from sentikit.sources.tables import REVIEW_INBOX, REVIEW_INBOX_SCHEMA, stream_table
 
 T0 = dt.datetime(2025, 1, 1, 10, 0)
 T1 = dt.datetime(2025, 1, 1, 11, 0)
@@ -60,3 +60,13 @@ def test_merged_predictions_are_idempotent_and_follow_edits(spark, sf0001, odd):
     assert again.exceptAll(b).count() == 0 and b.exceptAll(again).count() == 0
     latest = latest_versions(inbox, "review_id", INBOX_VERSION_ORDER).where("review IS NOT NULL")
     assert b.count() == latest.count() == b.select("review_id").distinct().count()
+
+
+def test_stream_follows_only_its_own_table(spark, sf0001, scratch):
+    inbox = spark.read.parquet(f"{sf0001}/review_inbox.parquet")
+    inbox.limit(3).write.parquet(f"{scratch}/review_inbox.parquet")
+    inbox.limit(5).write.parquet(f"{scratch}/review_inbox_old.parquet")
+    followed = stream_table(spark, scratch, REVIEW_INBOX, REVIEW_INBOX_SCHEMA)
+    query = followed.writeStream.format("memory").queryName("followed").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert spark.table("followed").count() == 3
