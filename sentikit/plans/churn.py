@@ -117,7 +117,7 @@ def train_churn_model(raw: DataFrame, model_path: str | None = None, scores_path
     Returns (model, figures as dict), with the satisfaction rule's figures on
     the same test rows under ``rule``.  Indexes are fitted on all valid rows;
     the classifier on a seeded 70/30 split of the rows with a known churn value.
-    The test rows' label and probability of churn are written to ``scores_path``.
+    The test rows' label, probability of churn and features are written to ``scores_path``.
     """
     parse = SQLTransformer(statement=parse_statement())
     parsed = parse.transform(raw).where("valid").persist(StorageLevel.MEMORY_AND_DISK)
@@ -138,7 +138,7 @@ def train_churn_model(raw: DataFrame, model_path: str | None = None, scores_path
         tested, by_rule = _held_out_figures(scored, "prediction"), _held_out_figures(scored, "rule")
         if scores_path:
             probability = F.get(vector_to_array("probability"), 1).alias("probability")
-            scored.select(F.col("label").cast("int").alias("label"), probability).write.parquet(scores_path)
+            scored.select(F.col("label").cast("int").alias("label"), probability, "features").write.parquet(scores_path)
         top = scored.groupBy("label").count().agg(F.max("count").alias("top")).first()["top"]
         scored.unpersist()
         train.unpersist()
@@ -197,7 +197,7 @@ def churn_lift_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     scores_path = f"{run_dir(spark, 'churn_lift')}/scores"
     train_churn_model(churn_export(spark, data_dir), scores_path=scores_path)
-    scores = ranked_groups(spark.read.parquet(scores_path), F.desc("probability"), 10, "decile")
+    scores = ranked_groups(spark.read.parquet(scores_path).drop("features"), F.desc("probability"), 10, "decile")
     churned = F.sum("label").alias("n_churned")
     groups = scores.groupBy("decile").agg(
         F.count("*").alias("n_rows"), churned, F.min("probability").alias("min_probability"), F.max("probability").alias("max_probability")
