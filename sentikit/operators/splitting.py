@@ -9,7 +9,7 @@ share a side on any cluster layout and in every run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TRAIN = "train"
@@ -26,6 +26,11 @@ def random_sides(
     return df.withColumn(side, F.when(F.rand(seed) < train_fraction, TRAIN).otherwise(TEST))
 
 
+def text_bucket(text: str, salt: str) -> Column:
+    """The first 32 bits of the MD5 of ``<salt>:<text>``."""
+    return F.conv(F.substring(F.md5(F.concat(F.lit(f"{salt}:"), F.col(text))), 1, 8), 16, 10).cast("long")
+
+
 def text_sides(
     df: DataFrame,
     text: str = "review",
@@ -39,8 +44,7 @@ def text_sides(
     times 10,000 means training.  MD5 is available in every SQL engine, so
     the split can be reproduced outside Spark.
     """
-    digest = F.md5(F.concat(F.lit(f"{salt}:"), F.col(text)))
-    bucket = F.pmod(F.conv(F.substring(digest, 1, 8), 16, 10).cast("long"), F.lit(HASH_BUCKETS))
+    bucket = F.pmod(text_bucket(text, salt), F.lit(HASH_BUCKETS))
     return df.withColumn(side, F.when(bucket < int(train_fraction * HASH_BUCKETS), TRAIN).otherwise(TEST))
 
 

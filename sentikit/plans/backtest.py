@@ -3,21 +3,14 @@
 from __future__ import annotations
 
 import datetime
-from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
-import numpy as np
 from pyspark import inheritable_thread_target
-from pyspark.ml.feature import ElementwiseProduct
-from pyspark.ml.linalg import Vectors
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentikit.operators.features import hashing_tf, kept_reviews, with_tokens
-from sentikit.operators.training import logistic_regression
+from sentikit.operators.parted_tfidf import PartedReviews
 from sentikit.plans.corpus import corpus
-from sentikit.session import run_dir
 
 RESULTS = "quarter_start date, n_train long, n_test long, accuracy_pct double, majority_pct double"
 
@@ -25,43 +18,24 @@ RESULTS = "quarter_start date, n_train long, n_test long, accuracy_pct double, m
 def backtest_by_quarter(reviews: DataFrame, parallelism: int = 3) -> DataFrame:
     """Test every quarter of uploads but the first with a TF-IDF model of all earlier ones.
 
-    ``reviews`` has review, sentiment and uploaded_at.  Texts are hashed once
-    and written by quarter.  Document frequencies and class counts are taken
-    per quarter and added up, so a fit only reads the quarters before its own,
-    and later rows cannot shape it.  Predictions of a class are right when its
-    name equals the sentiment.
+    ``reviews`` has review, sentiment and uploaded_at.  Later rows cannot
+    shape a quarter's model.  Predictions of a class are right when its name
+    equals the sentiment.
     """
-    spark = reviews.sparkSession
-    path = f"{run_dir(spark, 'backtest')}/hashed"
-    quarter = F.make_date(F.year("uploaded_at"), F.quarter("uploaded_at") * 3 - 2, F.lit(1)).alias("quarter")
-    tokens = with_tokens(kept_reviews(reviews)).select(quarter, "sentiment", "filtered")
-    hashing_tf("filtered", "counts").transform(tokens).drop("filtered").write.partitionBy("quarter").parquet(path)
-    hashed = spark.read.parquet(path)
-
-    documents, classes = {}, defaultdict(Counter)
-    for row in hashed.groupBy("quarter").agg(Summarizer.numNonZeros(F.col("counts")).alias("documents")).collect():
-        documents[row["quarter"]] = row["documents"].toArray()
-    for row in hashed.groupBy("quarter", "sentiment").count().collect():
-        classes[row["quarter"]][row["sentiment"]] = row["count"]
+    quarter = F.make_date(F.year("uploaded_at"), F.quarter("uploaded_at") * 3 - 2, F.lit(1))
+    parted = PartedReviews(reviews, quarter)
 
     def test(start: datetime.date) -> tuple:
-        before = [q for q in documents if q < start]
-        known = sum((classes[q] for q in before), Counter())
-        n_train, labels = known.total(), sorted(known, key=lambda c: (-known[c], c))
-        weights = np.log((n_train + 1) / (np.sum([documents[q] for q in before], axis=0) + 1))
-        weigh = ElementwiseProduct(scalingVec=Vectors.dense(weights), inputCol="counts", outputCol="features")
-        names = F.array(*[F.lit(c) for c in labels])
-        train = weigh.transform(hashed.where(F.col("quarter") < F.lit(start)))
-        label = (F.array_position(names, F.col("sentiment")) - 1).cast("double").alias("label")
-        model = logistic_regression(max_iter=10).fit(train.select(label, "features"))
-        scored = model.transform(weigh.transform(hashed.where(F.col("quarter") == F.lit(start))))
-        right = scored.agg(F.count_if(F.get(names, F.col("prediction").cast("int")) == F.col("sentiment"))).first()[0]
-        n_test = classes[start].total()
-        return start, n_train, n_test, right / n_test * 100, max(classes[start].values()) / n_test * 100
+        before = [q for q in parted.documents if q < start]
+        model, labels = parted.fit(before)
+        scored = model.transform(parted.rows.where(F.col("part") == F.lit(start)))
+        right = scored.agg(F.count_if(F.get(F.lit(labels), F.col("prediction").cast("int")) == F.col("sentiment"))).first()[0]
+        n_train, n_test = sum(parted.classes[q].total() for q in before), parted.classes[start].total()
+        return start, n_train, n_test, right / n_test * 100, max(parted.classes[start].values()) / n_test * 100
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = list(pool.map(inheritable_thread_target(spark)(test), sorted(documents)[1:]))
-    return spark.createDataFrame(results, RESULTS)
+        results = list(pool.map(inheritable_thread_target(reviews.sparkSession)(test), sorted(parted.documents)[1:]))
+    return reviews.sparkSession.createDataFrame(results, RESULTS)
 
 
 def quarterly_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sentikit.operators.cooccurrence import cooccurrence_vectors
 from sentikit.operators.featurize import feature_set, fit_featurizers, tokens_frame
 from sentikit.operators.features import (
+    FEATURE_WIDTH,
     as_array,
     fit_word2vec,
     hashing_tf,
@@ -24,7 +26,7 @@ from sentikit.operators.features import (
     word_vector_table,
 )
 from sentikit.operators.scaling import fit_bounds, scale_array
-from sentikit.plans.corpus import KEPT_FILTERED_SQL, kept_tokens
+from sentikit.plans.corpus import KEPT_FILTERED_SQL, embedding_vocabulary, kept_tokens
 from sentikit.plans.murmur_sql import term_bucket_sql
 from sentikit.session import materialize, run_dir
 from sentikit.sources.tables import EMBEDDINGS, read_table
@@ -71,6 +73,14 @@ def word_embedding_fit(spark: SparkSession, data_dir: str) -> DataFrame:
         tokens.unpersist()
 
 
+def cooccurrence_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A vector for every frequent word, from the words near it; no machine ever holds all of them."""
+    path = f"{run_dir(spark, 'cooccurrence_vectors')}/vectors"
+    texts = kept_tokens(spark, data_dir).select(F.col("filtered").alias("words"))
+    cooccurrence_vectors(texts, embedding_vocabulary(spark, data_dir), FEATURE_WIDTH).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def document_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """(review_id, embedding): known word vectors summed over all filtered words."""
     tokens = materialize(kept_tokens(spark, data_dir).select("review_id", "filtered"))

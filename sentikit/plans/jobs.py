@@ -14,7 +14,6 @@ from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel, inheritable_thread_target
-from pyspark.errors import AnalysisException
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,6 +23,7 @@ from pyspark.sql import types as T
 from sentikit.functions.metrics import accuracy
 from sentikit.functions.text import truncated_text
 from sentikit.operators import audit, profile
+from sentikit.operators.explain import explain_predictions
 from sentikit.operators.featurize import feature_set, fit_featurizers, tokens_frame
 from sentikit.operators.features import FEATURE_SETS, FEATURE_WIDTH, text_stages, with_tokens
 from sentikit.operators.splitting import random_sides, sides, text_sides
@@ -33,6 +33,7 @@ from sentikit.operators.versions import INBOX_VERSION_ORDER, latest_versions
 from sentikit.session import materialize, run_dir, store_dir
 from sentikit.sources.csv_io import read_exact_csv, write_exact_csv
 from sentikit.sources.models import load_model, load_published, publish_model, save_model, switch_model
+from sentikit.sources.published import published, switch
 from sentikit.sources.tables import REVIEW_CORPUS, REVIEW_CORPUS_SCHEMA, REVIEW_INBOX, read_table
 
 RESULT_COLUMNS = ["feature_set", "classifier", "best_max_iter", "n_train", "n_test", "accuracy_pct", "result"]
@@ -391,15 +392,17 @@ def current_predictions(table: DataFrame) -> DataFrame:
 
 
 def newest_version(spark: SparkSession, table_path: str) -> tuple[int, DataFrame | None]:
-    """Number and rows of a versioned table's newest version; 0 and None if nothing was written yet."""
-    try:
-        table = spark.read.parquet(table_path)
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return 0, None
-    newest = table.agg(F.max("version")).first()[0]
-    return newest or 0, table.where(F.col("version") == newest).drop("version")
+    """Number and rows of a table's published version; 0 and None if nothing was published yet."""
+    version, path = published(spark, table_path)
+    return version, spark.read.parquet(path) if path else None
+
+
+def replace_table(table: DataFrame, table_path: str) -> DataFrame:
+    """Write ``table`` as a whole beside earlier versions, then switch readers of ``table_path`` to it."""
+    spark, path = table.sparkSession, f"{table_path}/versions/{uuid.uuid4().hex}"
+    table.write.parquet(path)
+    switch(spark, table_path, path)
+    return spark.read.parquet(path)
 
 
 def upsert_inbox_predictions(
@@ -407,16 +410,15 @@ def upsert_inbox_predictions(
 ) -> DataFrame:
     """One current prediction per review after merging the inbox into the predictions table.
 
-    Every merge writes the next version of ``table_path`` (default: a new
-    table) beside the earlier ones, so a failed merge leaves the table as it
-    was.  Only one merge may run at a time.
+    Every merge publishes a new version of ``table_path`` (default: a new
+    table), so a failed merge leaves the table as it was.  Only one merge may
+    run at a time.
     """
     model = scoring_model(spark, data_dir, model_path)
     table_path = table_path or f"{run_dir(spark, 'inbox_predictions')}/table"
-    version, current = newest_version(spark, table_path)
+    _, current = newest_version(spark, table_path)
     merged = merge_inbox_predictions(model, current, read_table(spark, data_dir, REVIEW_INBOX))
-    merged.write.mode("overwrite").parquet(f"{table_path}/version={version + 1}")
-    return current_predictions(newest_version(spark, table_path)[1])
+    return current_predictions(replace_table(merged, table_path))
 
 
 def retrain_and_publish(
@@ -458,6 +460,42 @@ def retrain_and_publish_job(spark: SparkSession, data_dir: str, audit_path: str
     )
 
 
+def rescore_predictions(model: PipelineModel, spark: SparkSession, table_path: str) -> DataFrame:
+    """Predict every review of the predictions table again and count the moves from class to class.
+
+    The new version of the table replaces the old one as a whole; a failure
+    before that leaves the old predictions in place.  It keeps each review's
+    former class as ``old_sentiment``.  Classes are compared by name, since
+    models may number them differently.
+    """
+    _, current = newest_version(spark, table_path)
+    if current is None:
+        raise FileNotFoundError(f"no predictions table at {table_path}")
+    current = current.drop("old_sentiment")
+    rows = current.withColumn("old_sentiment", F.col("predicted_sentiment")).drop("prediction", "predicted_sentiment", "probability")
+    has_text = F.col("review").isNotNull()
+    scored = model.transform(rows.where(has_text)).withColumn("probability", top_probability())
+    renewed = scored.select(*current.columns, "old_sentiment").unionByName(rows.where(~has_text), allowMissingColumns=True)
+    renewed = replace_table(renewed, table_path)
+    moves = renewed.where(has_text).groupBy("old_sentiment", F.col("predicted_sentiment").alias("new_sentiment"))
+    moves = moves.agg(F.count("*").alias("n_reviews"))  # a row for each pair of classes
+    share = F.col("n_reviews") / F.sum("n_reviews").over(Window.partitionBy("old_sentiment")) * 100
+    return moves.withColumn("pct", share)
+
+
+def rescore_reviews_job(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Predict the inbox, retrain, and bring the predictions in line with the model then published."""
+    table_path = table_path or f"{run_dir(spark, 'inbox_predictions')}/table"
+    upsert_inbox_predictions(spark, data_dir, table_path)
+    retrain_and_publish_job(spark, data_dir)
+    return rescore_predictions(scoring_model(spark, data_dir), spark, table_path)
+
+
+def explain_predictions_job(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
+    """The words of every new review that did most to give it its predicted class."""
+    return explain_predictions(scoring_model(spark, data_dir), latest_inbox_versions(spark, data_dir), top)
+
+
 def csv_round_trip_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write review_id, review and sentiment as CSV and read them back exactly."""
     rows = read_table(spark, data_dir, REVIEW_CORPUS).select("review_id", "review", "sentiment")

@@ -9,12 +9,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
-VERSION_SCHEMA = "version long, path string"
+from sentikit.sources.published import published
+from sentikit.sources.published import switch as switch_model
 
 
 def save_model(model: PipelineModel, path: str) -> str:
@@ -34,23 +33,6 @@ def load_model(path: str) -> PipelineModel:
         raise
 
 
-def _published(spark: SparkSession, folder: str) -> tuple[int, str | None]:
-    try:
-        newest = spark.read.schema(VERSION_SCHEMA).parquet(f"{folder}/published").agg(F.max(F.struct("version", "path"))).first()[0]
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-        newest = None
-    return (newest["version"], newest["path"]) if newest else (0, None)
-
-
-def switch_model(spark: SparkSession, folder: str, path: str) -> int:
-    """Make the saved model at ``path`` the published one of ``folder``; returns its version.  One caller at a time."""
-    version = _published(spark, folder)[0] + 1
-    spark.createDataFrame([(version, path)], VERSION_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/published")
-    return version
-
-
 def publish_model(spark: SparkSession, folder: str, model: PipelineModel) -> int:
     """Save ``model`` as a new version under ``folder``, then switch to it; earlier versions stay."""
     return switch_model(spark, folder, save_model(model, f"{folder}/versions/{uuid.uuid4().hex}"))
@@ -58,7 +40,7 @@ def publish_model(spark: SparkSession, folder: str, model: PipelineModel) -> int
 
 def load_published(spark: SparkSession, folder: str) -> PipelineModel:
     """The published model of ``folder``; FileNotFoundError names the folder if there is none."""
-    path = _published(spark, folder)[1]
+    path = published(spark, folder)[1]
     if path is None:
         raise FileNotFoundError(f"no published model in {folder}")
     return load_model(path)
