@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from sentikit.operators import cooccurrence
 from sentikit.operators.cooccurrence import context_strengths, cooccurrence_vectors
 
 
@@ -27,8 +28,9 @@ def strengths_by_hand(texts, terms, window=5):
     return np.where(counts > 0, np.maximum(found, 0), 0)
 
 
-@pytest.mark.parametrize("n_words,size", [(120, 20), (12, 20)])
-def test_vectors_come_near_the_best_possible(spark, n_words, size):
+@pytest.mark.parametrize("n_words,size,block_words", [(120, 20, 50), (12, 20, 2048)])
+def test_vectors_come_near_the_best_possible(spark, monkeypatch, n_words, size, block_words):
+    monkeypatch.setattr(cooccurrence, "BLOCK_WORDS", block_words)
     texts = [*made_up_texts(n_words, 600), ["w1"], []]
     terms = [f"w{i}" for i in range(n_words)] + ["lonely"]
     matrix = strengths_by_hand(texts, terms)
