@@ -50,6 +50,17 @@ def store_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{PACKAGE_FOLDER}/store/{name}"
 
 
+def saved_table(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once as Parquet to a new folder and read from there.
+
+    Later readers take only the columns and rows they need, and a lost executor
+    costs a re-read.
+    """
+    folder = run_dir(df.sparkSession, job)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it from there.
 
