@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentikit.plans import jobs
+from sentikit.sources.csv_files import read_csv_files
 from sentikit.sources.csv_io import read_csv_lines
 from sentikit.sources.models import load_model
 
@@ -27,7 +28,7 @@ from sentikit.sources.models import load_model
 def read_input(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
     if path.lower().endswith(".csv"):
         if multiline:
-            return spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
+            return read_csv_files(spark, path)
         return read_csv_lines(spark, path)
     return spark.read.parquet(path)
 

@@ -1,19 +1,26 @@
 """Streaming jobs over the review inbox: versions, audit, label counts, scoring.
 
-Stateful results use an *update log*: a streaming aggregation in update mode
-emits, per micro-batch, the new value of every key it changed, and
-``foreachBatch`` writes those rows to ``<table>/epoch=<batch id>``, replacing
-that folder.  A replayed micro-batch rewrites the same folder, so it changes
-nothing; a stop and restart resumes from the checkpoint.  Reading the table
-keeps, per key, the row of the latest epoch.  Each micro-batch costs work in
-proportion to the keys it touched, not to the table.
-
-Scoring is stateless and writes through the file sink, whose commit log makes
-every row appear exactly once.
+Results that change are kept in an *update log*: ``foreachBatch`` writes each
+micro-batch's rows to ``<table>/epoch=<batch id>``, replacing that folder.  A
+replayed micro-batch rewrites the same folder, so it changes nothing; a stop
+and restart resumes from the checkpoint.  Reading the table picks one row per
+key.
+
+* Running counts come from a streaming aggregation, whose state holds a few
+  numbers per key; the row of the latest epoch wins.
+* Review versions and their predictions need no state.  A micro-batch logs the
+  latest version it holds of each review, and the latest of all wins on
+  reading, whatever the order of arrival.  No text is kept in a state store,
+  and a micro-batch costs work in proportion to its own rows.
+
+Scoring every row is stateless too and writes through the file sink, whose
+commit log makes every row appear exactly once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +29,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from sentikit.operators.text_model import score_reviews
-from sentikit.operators.versions import INBOX_VERSION_ORDER
+from sentikit.operators.versions import INBOX_VERSION_ORDER, latest_versions
 
 EPOCH = "epoch"
 AUDIT_COUNTS_SCHEMA = T.StructType(
@@ -41,19 +48,23 @@ AUDIT_DISTINCT_SCHEMA = T.StructType(
 BALANCE_SCHEMA = T.StructType([T.StructField("sentiment", T.StringType()), T.StructField("n_rows", T.LongType())])
 
 
-def _log_writer(path: str):
+def _log_writer(path: str, rows_of: Callable[[DataFrame], DataFrame] = lambda batch: batch):
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/{EPOCH}={epoch_id}")
+        rows_of(batch).write.mode("overwrite").parquet(f"{path}/{EPOCH}={epoch_id}")
 
     return write
 
 
-def start_update_log(
-    updates: DataFrame, path: str, checkpoint: str, available_now: bool = True, processing_time: str | None = None
+def start_log(
+    rows: DataFrame,
+    write: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    mode: str = "append",
+    available_now: bool = True,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Run a streaming aggregation in update mode into an update log at ``path``."""
-    writer = updates.writeStream.outputMode("update").foreachBatch(_log_writer(path))
-    writer = writer.option("checkpointLocation", checkpoint)
+    """Run a stream whose micro-batches ``write`` puts into an update log."""
+    writer = rows.writeStream.outputMode(mode).foreachBatch(write).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -61,14 +72,20 @@ def start_update_log(
     return writer.start()
 
 
+def start_update_log(updates: DataFrame, path: str, checkpoint: str, **trigger) -> StreamingQuery:
+    """Run a streaming aggregation in update mode into an update log at ``path``."""
+    return start_log(updates, _log_writer(path), checkpoint, mode="update", **trigger)
+
+
 SNAPSHOTS = "_snapshots"
 UPTO = "upto"
 
 
-def _latest(log: DataFrame, keys: list[str], schema: T.StructType) -> DataFrame:
-    values = [f.name for f in schema.fields if f.name not in keys]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(EPOCH)).alias("_row"))
-    return latest.select(*keys, *[F.col(f"_row.{v}").alias(v) for v in values]).select(*schema.fieldNames())
+def _latest(log: DataFrame, keys: list[str], schema: T.StructType, order: tuple[str, ...]) -> DataFrame:
+    """Per key the row that is largest by ``order``, ties by its other columns."""
+    fields = [*order, *[c for c in schema.fieldNames() if c not in keys and c not in order]]
+    latest = log.groupBy(*keys).agg(F.max(F.struct(*fields)).alias("_row"))
+    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in fields]).select(*schema.fieldNames())
 
 
 def _read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
@@ -78,9 +95,13 @@ def _read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         return None
 
 
-def read_update_log(spark: SparkSession, path: str, keys: list[str], schema: T.StructType) -> DataFrame:
+def read_update_log(
+    spark: SparkSession, path: str, keys: list[str], schema: T.StructType, order: tuple[str, ...] = (EPOCH,)
+) -> DataFrame:
     """The latest row per key of an update log; an empty log gives no rows.
 
+    The latest row is that of the newest epoch, or the largest by ``order``.
+
     When the log has been compacted, the newest snapshot stands for every
     epoch up to it, and only later epochs are read (partition pruning).
     """
@@ -98,10 +119,12 @@ def read_update_log(spark: SparkSession, path: str, keys: list[str], schema: T.S
     elif log is not None:
         parts.append(log)
     combined = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return _latest(combined, keys, schema)
+    return _latest(combined, keys, schema, order)
 
 
-def compact_update_log(spark: SparkSession, path: str, keys: list[str], schema: T.StructType) -> int | None:
+def compact_update_log(
+    spark: SparkSession, path: str, keys: list[str], schema: T.StructType, order: tuple[str, ...] = (EPOCH,)
+) -> int | None:
     """Write the resolved table as a snapshot up to the newest epoch present.
 
     Readers then skip the epochs the snapshot covers.  Returns that epoch, or
@@ -118,39 +141,34 @@ def compact_update_log(spark: SparkSession, path: str, keys: list[str], schema:
         return None
     # Epochs written after ``newest`` may slip into the snapshot; readers still
     # read those epochs and they win, with the same values.
-    read_update_log(spark, path, keys, schema).write.mode("overwrite").parquet(f"{path}/{SNAPSHOTS}/{UPTO}={newest}")
+    read_update_log(spark, path, keys, schema, order).write.mode("overwrite").parquet(f"{path}/{SNAPSHOTS}/{UPTO}={newest}")
     return newest
 
 
 # -- latest versions ------------------------------------------------------------
 
 
-def version_updates(inbox: DataFrame) -> DataFrame:
-    """Per review_id, the latest version so far as a struct column ``v``."""
-    rest = [c for c in inbox.columns if c != "review_id" and c not in INBOX_VERSION_ORDER]
-    return inbox.groupBy("review_id").agg(F.max(F.struct(*INBOX_VERSION_ORDER, *rest)).alias("v"))
+def batch_versions(batch: DataFrame) -> DataFrame:
+    """The latest version of each review among the rows of one micro-batch."""
+    return latest_versions(batch, "review_id", INBOX_VERSION_ORDER)
 
 
 def start_version_upserts(inbox: DataFrame, table: str, checkpoint: str, **trigger) -> StreamingQuery:
     """Keep ``table`` holding the latest version of every inbox review."""
-    return start_update_log(version_updates(inbox), table, checkpoint, **trigger)
+    return start_log(inbox, _log_writer(table, batch_versions), checkpoint, **trigger)
 
 
 def read_versions(spark: SparkSession, table: str, inbox_schema: T.StructType) -> DataFrame:
-    rest = [c for c in inbox_schema.fieldNames() if c != "review_id" and c not in INBOX_VERSION_ORDER]
-    struct_type = T.StructType([inbox_schema[c] for c in (*INBOX_VERSION_ORDER, *rest)])
-    schema = T.StructType([inbox_schema["review_id"], T.StructField("v", struct_type)])
-    latest = read_update_log(spark, table, ["review_id"], schema)
-    return latest.select("review_id", *[F.col(f"v.{c}").alias(c) for c in struct_type.fieldNames()]).select(
-        *inbox_schema.fieldNames()
-    )
+    return read_update_log(spark, table, ["review_id"], inbox_schema, INBOX_VERSION_ORDER)
 
 
+# The text stays in the log, as it decides between versions received at the same moment.
+PREDICTION_ORDER = INBOX_VERSION_ORDER[:2]
 PREDICTION_SCHEMA = T.StructType(
     [
         T.StructField("review_id", T.LongType()),
         T.StructField("received_at", T.TimestampNTZType()),
-        T.StructField("has_text", T.BooleanType()),
+        T.StructField("review", T.StringType()),
         T.StructField("prediction", T.DoubleType()),
         T.StructField("predicted_sentiment", T.StringType()),
         T.StructField("probability", T.DoubleType()),
@@ -161,42 +179,27 @@ PREDICTION_SCHEMA = T.StructType(
 def start_prediction_upserts(inbox: DataFrame, model: PipelineModel, table: str, checkpoint: str, **trigger) -> StreamingQuery:
     """Keep one current prediction per review as new versions arrive.
 
-    The state store holds the latest version of every review and emits, per
-    micro-batch, only the reviews whose latest version changed; just those
-    are scored and logged.  A latest version without text is logged without
-    a prediction, so the review drops out of the table.
+    Each micro-batch scores the latest version it holds of each review.  A
+    version that arrives late is scored as well, but loses against the later one
+    on reading.  A version without text is logged without a prediction, so the
+    review drops out of the table while that version is the latest.
     """
 
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        rows = batch.select("review_id", "v.*").persist()  # read by both branches below
-        scored = score_reviews(model, rows, ["review_id", "received_at"]).withColumn("has_text", F.lit(True))
-        gone = rows.where(F.col("review").isNull()).select(
-            "review_id",
-            "received_at",
-            F.lit(False).alias("has_text"),
-            F.lit(None).cast("double").alias("prediction"),
-            F.lit(None).cast("string").alias("predicted_sentiment"),
-            F.lit(None).cast("double").alias("probability"),
+    def predictions(batch: DataFrame) -> DataFrame:
+        rows = batch_versions(batch)
+        scored = score_reviews(model, rows, ["review_id", "received_at", "review"])
+        without_text = batch.sparkSession.createDataFrame([], PREDICTION_SCHEMA).unionByName(
+            rows.where(F.col("review").isNull()).select("review_id", "received_at", "review"), allowMissingColumns=True
         )
-        out = scored.select(*PREDICTION_SCHEMA.fieldNames()).unionByName(gone)
-        try:
-            out.write.mode("overwrite").parquet(f"{table}/{EPOCH}={epoch_id}")
-        finally:
-            rows.unpersist()
+        return scored.unionByName(without_text)
 
-    writer = version_updates(inbox).writeStream.outputMode("update").foreachBatch(write)
-    writer = writer.option("checkpointLocation", checkpoint)
-    if trigger.get("available_now", True):
-        writer = writer.trigger(availableNow=True)
-    elif trigger.get("processing_time"):
-        writer = writer.trigger(processingTime=trigger["processing_time"])
-    return writer.start()
+    return start_log(inbox, _log_writer(table, predictions), checkpoint, **trigger)
 
 
 def read_predictions(spark: SparkSession, table: str) -> DataFrame:
     """Current predictions: one row per review whose latest version has text."""
-    latest = read_update_log(spark, table, ["review_id"], PREDICTION_SCHEMA)
-    return latest.where("has_text").drop("has_text")
+    latest = read_update_log(spark, table, ["review_id"], PREDICTION_SCHEMA, PREDICTION_ORDER)
+    return latest.where(F.col("review").isNotNull()).drop("review")
 
 
 # -- per-batch audit --------------------------------------------------------------

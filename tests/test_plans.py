@@ -59,8 +59,16 @@ def test_upload_windows_are_bounded_by_blocks(spark, sf001):
     from sentikit.sources import uploads
 
     lines = spark.read.parquet(f"{sf001}/upload_lines.parquet")
-    plan = plan_text(uploads.parse_records(lines, block_lines=8))
+    plan = plan_text(uploads.record_lines(lines, block_lines=8))
     specs = re.findall(r"windowspecdefinition\(([^,]+), ([^,]+),", plan)
     assert specs
     for first, second in specs:
         assert first.startswith("file_id") and second.startswith("_b"), (first, second)
+
+
+def test_uploaded_records_are_parsed_once(spark, sf001):
+    from sentikit.plans import uploads
+
+    # The records were parsed into a table; the plan only picks columns and joins headers.
+    plan = plan_text(uploads.parse_upload_csv_records(spark, sf001))
+    assert "regexp" not in plan and scans(plan) == 2

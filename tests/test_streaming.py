@@ -67,7 +67,7 @@ def test_versions_and_audit_survive_restart(spark, inbox, scratch):
 
 
 def test_replayed_batch_changes_nothing(spark, inbox, scratch):
-    updates = streams.version_updates(inbox)
+    updates = streams.batch_versions(inbox)
     write = streams._log_writer(f"{scratch}/log")
     write(updates, 0)
     first = streams.read_versions(spark, f"{scratch}/log", REVIEW_INBOX_SCHEMA)
@@ -91,7 +91,7 @@ def test_stream_scoring_is_exactly_once(spark, inbox, sf0001, scratch):
 
 
 def test_compaction_keeps_the_table_and_skips_old_epochs(spark, inbox, scratch):
-    updates = streams.version_updates(inbox)
+    updates = streams.batch_versions(inbox)
     write = streams._log_writer(f"{scratch}/log")
     halves = [updates.where("review_id % 2 = 0"), updates.where("review_id % 2 = 1")]
     write(halves[0], 0)
@@ -99,7 +99,7 @@ def test_compaction_keeps_the_table_and_skips_old_epochs(spark, inbox, scratch):
     before = streams.read_versions(spark, f"{scratch}/log", REVIEW_INBOX_SCHEMA)
     before = spark.createDataFrame(before.collect(), before.schema)
     schema = spark.read.parquet(f"{scratch}/log").drop("epoch").schema
-    assert streams.compact_update_log(spark, f"{scratch}/log", ["review_id"], schema) == 1
+    assert streams.compact_update_log(spark, f"{scratch}/log", ["review_id"], schema, INBOX_VERSION_ORDER) == 1
     write(halves[0], 2)  # a later epoch after compaction still wins
     _same(streams.read_versions(spark, f"{scratch}/log", REVIEW_INBOX_SCHEMA), before)
 
@@ -118,3 +118,32 @@ def test_streamed_prediction_upserts_equal_the_batch_merge(spark, inbox, sf0001,
     got = streams.read_predictions(spark, f"{scratch}/pred")
     want = current_predictions(merge_inbox_predictions(model, None, inbox))
     _same(got, want)
+
+
+def test_late_versions_lose_and_no_text_is_kept_as_state(spark, sf0001, scratch):
+    # Made-up reviews: the newest version of review 1 arrives first, review 2 loses its text.
+    train, _ = sides(random_sides(models.kept_job_rows(spark, sf0001)))
+    model = train_text_model(train, "hashed_tf", grid=(10,)).model
+    arrivals = [
+        [(1, "newest words", 9), (2, "first words", 1)],
+        [(1, "older words", 3), (2, None, 5)],
+        [(1, "oldest words", 2), (3, None, 4), (3, "same moment", 4)],
+    ]
+    columns = "review_id long, review string, day int"
+    for i, rows in enumerate(arrivals):
+        part = spark.createDataFrame(rows, columns).selectExpr(
+            "review_id", "1L AS title_id", "review", "CAST(NULL AS string) AS sentiment", "CAST(NULL AS string) AS lang_hint",
+            "make_timestamp_ntz(2024, 1, day, 0, 0, 0) AS written_at", "make_timestamp_ntz(2024, 1, day, 0, 0, 0) AS received_at",
+            f"{i}L AS batch_id",
+        )
+        part.coalesce(1).write.parquet(f"{scratch}/src/part{i}")
+        stream = spark.readStream.schema(REVIEW_INBOX_SCHEMA).parquet(f"{scratch}/src/part*")
+        versions = streams.start_version_upserts(stream, f"{scratch}/versions", f"{scratch}/ck_v")
+        predictions = streams.start_prediction_upserts(stream, model, f"{scratch}/pred", f"{scratch}/ck_p")
+        for query in (versions, predictions):
+            query.awaitTermination()
+            assert query.lastProgress["stateOperators"] == []
+    latest = {r["review_id"]: r["review"] for r in streams.read_versions(spark, f"{scratch}/versions", REVIEW_INBOX_SCHEMA).collect()}
+    assert latest == {1: "newest words", 2: None, 3: "same moment"}
+    scored = {r["review_id"]: r["received_at"].day for r in streams.read_predictions(spark, f"{scratch}/pred").collect()}
+    assert scored == {1: 9, 3: 4}

@@ -22,6 +22,7 @@ CASES = [
     (streams.stream_inbox_batch_audit, streams.INBOX_BATCH_AUDIT_SQL),
     (streams.stream_inbox_class_balance, streams.INBOX_CLASS_BALANCE_SQL),
     (uploads.validate_upload_headers, uploads.UPLOAD_HEADER_STATUS_SQL),
+    (uploads.read_review_exports, uploads.REVIEW_EXPORTS_SQL),
     (features.minmax_scale_embeddings, features.MINMAX_SCALE_EMBEDDINGS_SQL),
     (features.minmax_scale_unseen, features.MINMAX_SCALE_UNSEEN_SQL),
     (features.hashed_term_frequency, features.HASHED_TERM_FREQUENCY_SQL),
