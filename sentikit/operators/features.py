@@ -212,7 +212,6 @@ def sparse_entries(df: DataFrame, keys: list[str], arrays: dict[str, str], index
     """
     names = list(arrays)
     zipped = F.arrays_zip(*[F.col(arrays[n]).alias(n) for n in names])
-    exploded = df.select(*keys, F.posexplode_outer(zipped).alias(index, "__entry"))
-    return exploded.where(F.col(f"__entry.{names[0]}") != 0).select(
-        *keys, F.col(index).cast(T.IntegerType()).alias(index), *[F.col(f"__entry.{n}").alias(n) for n in names]
-    )
+    entries = F.transform(zipped, lambda entry, i: F.struct(i.cast(T.IntegerType()).alias(index), *[entry[n].alias(n) for n in names]))
+    filled = F.filter(entries, lambda entry: entry[names[0]] != 0)  # before they become rows
+    return df.select(*keys, F.inline(filled))

@@ -50,7 +50,7 @@ def idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """(review_id, bucket, tfidf) per non-zero count, stored zeros kept."""
-    counts = _counts(spark, data_dir)
+    counts = materialize(_counts(spark, data_dir).select("review_id", "rawfeatures"))  # read by the fit and by the weighting
     weighted = idf("rawfeatures", "features").fit(counts).transform(counts)
     arrays = weighted.select(
         "review_id", as_array("rawfeatures").alias("tf"), as_array("features").alias("tfidf")
