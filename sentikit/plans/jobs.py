@@ -273,22 +273,24 @@ def featurize_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts
 
 
-def _compared(spark: SparkSession, data_dir: str, classifiers: Classifiers) -> DataFrame:
+def _compared(spark: SparkSession, data_dir: str, classifiers: Classifiers, features: str | None) -> DataFrame:
     folder = run_dir(spark, "train_compare")
-    featurize_reviews_job(spark, read_table(spark, data_dir, REVIEW_CORPUS), f"{folder}/features")
-    dirs = {name: f"{folder}/features/{name}" for name in FEATURE_SETS}
+    if features is None:
+        features = f"{folder}/features"
+        featurize_reviews_job(spark, read_table(spark, data_dir, REVIEW_CORPUS), features)
+    dirs = {name: f"{features}/{name}" for name in FEATURE_SETS}
     return train_compare_feature_sets(spark, dirs, f"{folder}/models", classifiers)
 
 
-def train_compare_feature_sets_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Featurize, then tune and test one classifier per feature set."""
-    return _compared(spark, data_dir, default_classifiers()).select(RESULT_COLUMNS)
+def train_compare_feature_sets_job(spark: SparkSession, data_dir: str, features: str | None = None) -> DataFrame:
+    """Tune and test one classifier per feature set; the sets are written first unless ``features`` holds them."""
+    return _compared(spark, data_dir, default_classifiers(), features).select(RESULT_COLUMNS)
 
 
-def compare_classifiers_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Featurize, then tune and test a logistic regression and a random forest per feature set."""
+def compare_classifiers_job(spark: SparkSession, data_dir: str, features: str | None = None) -> DataFrame:
+    """Tune and test a logistic regression and a random forest per feature set, written first unless ``features`` holds them."""
     forest = RandomForestClassifier(labelCol="label", featuresCol="features", seed=FOLD_SEED)
-    results = _compared(spark, data_dir, [*default_classifiers(), (forest, {"maxDepth": (5, 10)})])
+    results = _compared(spark, data_dir, [*default_classifiers(), (forest, {"maxDepth": (5, 10)})], features)
     return results.drop("best_max_iter")
 
 

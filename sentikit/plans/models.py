@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sentikit.operators.features import FEATURE_SETS, hashing_tf, idf, kept_reviews, label_indexer, with_tokens
 from sentikit.operators.splitting import random_sides, sides, text_sides
-from sentikit.operators.text_model import holdout_accuracy, train_text_model, train_text_models
+from sentikit.operators.text_model import holdout_accuracy, token_model, tokenized, train_text_model, train_text_models
 from sentikit.operators.training import (
     CLASSIFIER_NAME,
     coefficient_table,
@@ -98,10 +98,11 @@ def leakage_free_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feature set, accuracy with every transformer fitted on training texts only."""
     train, test = sides(text_sides(kept_job_rows(spark, data_dir)))
     trained_sets = train_text_models(train, FEATURE_SETS)
+    test = materialize(tokenized(test.select("review", "sentiment")))  # three models read the same tokens
     results = None
     for name in FEATURE_SETS:
         trained = trained_sets[name]
-        row = holdout_accuracy(trained.model, test).select(
+        row = holdout_accuracy(token_model(trained.model), test).select(
             F.lit(name).alias("feature_set"),
             F.lit(trained.n_train).cast("long").alias("n_train"),
             F.col("n_rows").alias("n_test"),

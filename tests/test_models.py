@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sentikit.functions.metrics import accuracy, weighted_f1
 from sentikit.operators.splitting import random_sides, sides, text_sides
-from sentikit.operators.text_model import holdout_accuracy, score_reviews, train_text_model
+from sentikit.operators.text_model import holdout_accuracy, score_reviews, token_model, tokenized, train_text_model
 from sentikit.operators.training import coefficient_table, cross_validate, grid_scores, logistic_regression
 from sentikit.plans import churn, jobs, models
 from sentikit.sources.models import load_model, save_model
@@ -215,3 +215,19 @@ def test_removing_test_rows_changes_no_fitted_weight(spark, sf0001):
     assert a.n_train == b.n_train
     assert np.array_equal(a.model.stages[4].idf.toArray(), b.model.stages[4].idf.toArray())
     assert np.allclose(a.model.stages[5].coefficientMatrix.toArray(), b.model.stages[5].coefficientMatrix.toArray())
+
+
+def test_tokenized_rows_are_scored_like_raw_text(spark, sf0001):
+    train, test = sides(random_sides(models.kept_job_rows(spark, sf0001)))
+    model = train_text_model(train, "tfidf", grid=(10,)).model
+    odd_texts = spark.createDataFrame([(-1, None), (-2, "")], "review_id long, review string")
+    rows = test.select("review_id", "review").unionByName(odd_texts)
+    raw = score_reviews(model, rows, ["review_id"]).collect()
+    by_tokens = score_reviews(token_model(model), tokenized(rows), ["review_id"]).collect()
+    assert sorted(raw) == sorted(by_tokens) and -2 in {r["review_id"] for r in raw}
+
+
+def test_written_feature_sets_are_reused(spark, sf0001, scratch):
+    jobs.featurize_reviews_job(spark, spark.read.parquet(f"{sf0001}/review_corpus.parquet"), scratch)
+    reused = jobs.train_compare_feature_sets_job(spark, "no such folder", features=scratch).collect()
+    assert {r["feature_set"] for r in reused} == {"hashed_tf", "tfidf", "word2vec"} and all(r["accuracy_pct"] > 0 for r in reused)
