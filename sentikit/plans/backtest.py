@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import datetime
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentikit.operators.parted_tfidf import PartedReviews
 from sentikit.plans.corpus import corpus
+from sentikit.session import in_threads
 
 RESULTS = "quarter_start date, n_train long, n_test long, accuracy_pct double, majority_pct double"
 
@@ -33,8 +32,7 @@ def backtest_by_quarter(reviews: DataFrame, parallelism: int = 3) -> DataFrame:
         n_train, n_test = sum(parted.classes[q].total() for q in before), parted.classes[start].total()
         return start, n_train, n_test, right / n_test * 100, max(parted.classes[start].values()) / n_test * 100
 
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = list(pool.map(inheritable_thread_target(reviews.sparkSession)(test), sorted(parted.documents)[1:]))
+    results = in_threads(reviews.sparkSession, test, sorted(parted.documents)[1:], parallelism)
     return reviews.sparkSession.createDataFrame(results, RESULTS)
 
 

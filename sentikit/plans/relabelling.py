@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +11,7 @@ from pyspark.sql import functions as F
 from sentikit.operators.parted_tfidf import PartedReviews
 from sentikit.operators.splitting import text_bucket
 from sentikit.plans.corpus import JOB_COLUMNS, corpus
-from sentikit.session import run_dir
+from sentikit.session import in_threads, run_dir
 
 CLASSES = ("positive", "negative")
 
@@ -37,8 +35,7 @@ def unseen_label_probabilities(reviews: DataFrame, n_groups: int = 5, parallelis
         # A class that the other groups lack has no probability.
         return model.transform(rows).select(*JOB_COLUMNS, F.when(F.col("sentiment").isin(labels), own).otherwise(0.0).alias("label_probability"))
 
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        scored = list(pool.map(inheritable_thread_target(reviews.sparkSession)(score), sorted(parted.documents)))
+    scored = in_threads(reviews.sparkSession, score, sorted(parted.documents), parallelism)
     if not scored:
         return parted.rows.select(*JOB_COLUMNS, F.lit(0.5).alias("label_probability"))
     return reduce(DataFrame.unionByName, scored)

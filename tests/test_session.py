@@ -2,8 +2,9 @@
 
 import contextlib
 import io
+import threading
 
-from sentikit.session import materialize, run_dir, shared_dir
+from sentikit.session import in_threads, materialize, run_dir, shared_dir
 
 
 def test_materialize_cuts_lineage(spark):
@@ -21,6 +22,17 @@ def test_run_folders_are_fresh_and_shared(spark):
     assert a != b and a.startswith(shared_dir(spark))
 
 
+def test_threads_do_not_share_job_properties(spark):
+    both_set = threading.Barrier(2, timeout=60)
+
+    def work(name: str) -> str:
+        spark.sparkContext.setLocalProperty("sentikit.test", name)
+        both_set.wait()
+        return spark.sparkContext.getLocalProperty("sentikit.test")
+
+    assert in_threads(spark, work, ["a", "b"], parallelism=2) == ["a", "b"]
+
+
 def _plan(df) -> str:
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
