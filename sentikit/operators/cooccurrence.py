@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
@@ -51,8 +52,9 @@ def context_strengths(texts: DataFrame, vocabulary: DataFrame, window: int = 5)
 
     pairs = words.select(F.explode(F.flatten(F.array(*[apart(F.lit(d)) for d in range(1, window + 1)]))).alias("p"))
     counts = _saved(pairs.groupBy("p.a", "p.b").count())
-    # Both directions count, also for a word near itself.
-    both = counts.unionByName(counts.select(F.col("b").alias("a"), F.col("a").alias("b"), "count")).groupBy("a", "b").agg(F.sum("count").alias("n"))
+    # Both directions count, also for a word near itself; every pair has one row, so nothing needs to be grouped again.
+    forth = counts.select("a", "b", (F.col("count") * F.when(F.col("a") == F.col("b"), 2).otherwise(1)).alias("n"))
+    both = forth.unionByName(forth.where("a != b").select(F.col("b").alias("a"), F.col("a").alias("b"), "n"))
     totals = _saved(both.groupBy("a").agg(F.sum("n").alias("n_a")))
     total = totals.agg(F.sum("n_a")).first()[0] or 0
     found = both.join(totals, "a").join(totals.select(F.col("a").alias("b"), F.col("n_a").alias("n_b")), "b")
@@ -135,7 +137,20 @@ def factorise(strengths: DataFrame, size: int) -> DataFrame:
     width = size + EXTRA_COLUMNS
     words = strengths.select(F.col("a").alias("term")).distinct()
     n_blocks = -(-words.count() // BLOCK_WORDS)
-    strengths = _saved(strengths.withColumns({"block_a": _block("a", n_blocks), "block_b": _block("b", n_blocks)}))
+    # Every multiplication needs the entries by block, so they are moved there once.
+    n_parts = int(strengths.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    strengths = strengths.withColumns({"block_a": _block("a", n_blocks), "block_b": _block("b", n_blocks)})
+    strengths = strengths.repartition(n_parts, "block_a", "block_b").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        vectors = _factors(strengths, words, width, n_blocks)
+    finally:
+        strengths.unpersist()
+    _, axes = np.linalg.eigh(_products(vectors, width))
+    return _turned(vectors, axes[:, ::-1][:, :size])
+
+
+def _factors(strengths: DataFrame, words: DataFrame, width: int, n_blocks: int) -> DataFrame:
+    """term and vector: the matrix times ``width`` directions in which it is strong."""
     signs = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda i: F.when(F.xxhash64("term", i) < 0, -1.0).otherwise(1.0))
     vectors = _multiplied(strengths, words.withColumn("vector", signs), n_blocks)
     for _ in range(ITERATIONS):
@@ -144,8 +159,7 @@ def factorise(strengths: DataFrame, size: int) -> DataFrame:
         held = values > values.max(initial=0) * 1e-12
         lengths = np.divide(1, np.sqrt(np.abs(values)), out=np.zeros(width), where=held)
         vectors = _multiplied(strengths, _turned(vectors, axes * lengths), n_blocks)
-    _, axes = np.linalg.eigh(_products(vectors, width))
-    return _turned(vectors, axes[:, ::-1][:, :size])
+    return vectors
 
 
 def cooccurrence_vectors(texts: DataFrame, vocabulary: DataFrame, size: int, window: int = 5) -> DataFrame:

@@ -1,5 +1,6 @@
 """Word vectors from neighbouring words, against the whole matrix in memory."""
 
+import math
 import random
 
 import numpy as np
@@ -54,3 +55,13 @@ def test_nothing_to_learn(spark):
     with pytest.raises(ValueError, match="frequent"):
         cooccurrence_vectors(texts, spark.createDataFrame([], "term string"), 4)
     assert [tuple(r) for r in cooccurrence_vectors(texts, spark.createDataFrame([("a",)], "term string"), 4).collect()] == [("a", [0.0] * 4)]
+
+
+def test_pair_counts_are_not_grouped_again_for_each_direction(spark, capsys):
+    texts = spark.createDataFrame([(["good", "good", "film"],), (["plot", "film"],)], "words array<string>")
+    strengths = context_strengths(texts, spark.createDataFrame([("good",), ("film",), ("plot",)], "term string"))
+    # Of the 8 counted places 2 are good beside itself; good has 4 in all, film 3 and plot 1.
+    found = {(r.a, r.b): r.strength for r in strengths.collect()}
+    assert math.isclose(found["film", "plot"], math.log(1 * 8 / (3 * 1))) and found["film", "plot"] == found["plot", "film"]
+    strengths.explain()
+    assert "hashpartitioning(a" not in capsys.readouterr().out
