@@ -16,8 +16,12 @@ from functools import partial
 
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 PACKAGE_FOLDER = "sentikit"
+# Rows that are worth a task of their own, and how many a task gets at most, where every row has a text to work on.
+ROWS_PER_TASK = 2_000
+MAX_ROWS_PER_TASK = 25_000
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -65,6 +69,19 @@ def in_threads(spark: SparkSession, work: Callable, items: Iterable, parallelism
         return list(pool.map(lambda call: call(), calls))
 
 
+def spread(df: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """``df`` dealt evenly to all cores, for steps that are costly per row; a small table stays as it is.
+
+    A Parquet row group is read by one task, and one may hold a million
+    reviews.  ``n_rows`` is about the number of rows; by default they are
+    counted, which reads no column of a plain table.
+    """
+    n_rows = df.count() if n_rows is None else n_rows
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(n_rows // ROWS_PER_TASK, 2 * cores), n_rows // MAX_ROWS_PER_TASK)
+    return df.repartition(tasks, F.monotonically_increasing_id()) if tasks > 1 else df
+
+
 def saved_table(df: DataFrame, job: str) -> DataFrame:
     """``df`` written once as Parquet to a new folder and read from there.
 

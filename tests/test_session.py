@@ -4,7 +4,9 @@ import contextlib
 import io
 import threading
 
-from sentikit.session import in_threads, materialize, run_dir, shared_dir
+from pyspark.sql import functions as F
+
+from sentikit.session import in_threads, materialize, run_dir, shared_dir, spread
 
 
 def test_materialize_cuts_lineage(spark):
@@ -33,6 +35,14 @@ def test_threads_do_not_share_job_properties(spark):
     assert in_threads(spark, work, ["a", "b"], parallelism=2) == ["a", "b"]
 
 
+def test_rows_of_one_task_are_dealt_to_all_cores(spark):
+    rows = spark.range(0, 20_000, 1, 1)
+    sizes = [r["count"] for r in spread(rows).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 20_000 and len(sizes) == 2 * spark.sparkContext.defaultParallelism
+    assert max(sizes) < 1.2 * min(sizes)
+    assert spread(rows.limit(100)).rdd.getNumPartitions() == 1
+
+
 def _plan(df) -> str:
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
