@@ -18,7 +18,7 @@ from sentikit.operators.training import (
     prediction_columns,
 )
 from sentikit.plans.corpus import JOB_COLUMNS, corpus
-from sentikit.session import materialize
+from sentikit.session import materialize, spread
 
 
 def kept_job_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +26,11 @@ def kept_job_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept_reviews(corpus(spark, data_dir).select(*JOB_COLUMNS))
 
 
+def _random_sides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kept rows with their random side, drawn straight after the scan, on all cores."""
+    return spread(random_sides(kept_job_rows(spark, data_dir)), corpus(spark, data_dir).count())
+
+
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """review_id and side: a seeded 70/30 random split of the kept rows."""
     return random_sides(kept_job_rows(spark, data_dir)).select("review_id", "side")
@@ -38,7 +43,7 @@ def split_by_review_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_with_sides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept rows with side, label and TF-IDF features fitted on all kept rows."""
-    rows = with_tokens(random_sides(kept_job_rows(spark, data_dir)))
+    rows = with_tokens(_random_sides(spark, data_dir))
     counts = hashing_tf("filtered", "rawfeatures").transform(rows)
     counts = materialize(counts.select("review_id", "sentiment", "side", "rawfeatures"))
     labelled = label_indexer().fit(counts).transform(counts)
@@ -83,7 +88,7 @@ def predict_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out accuracy of a TF-IDF logistic regression fitted on training rows only."""
-    train, test = sides(random_sides(kept_job_rows(spark, data_dir)))
+    train, test = sides(_random_sides(spark, data_dir))
     trained = train_text_model(train, "tfidf", grid=(10,))
     result = holdout_accuracy(trained.model, test)
     return result.select(
@@ -96,7 +101,7 @@ def tfidf_holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leakage_free_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feature set, accuracy with every transformer fitted on training texts only."""
-    train, test = sides(text_sides(kept_job_rows(spark, data_dir)))
+    train, test = sides(text_sides(kept_reviews(spread(corpus(spark, data_dir).select(*JOB_COLUMNS)))))
     trained_sets = train_text_models(train, FEATURE_SETS)
     test = materialize(tokenized(test.select("review", "sentiment")))  # three models read the same tokens
     results = None
