@@ -13,6 +13,7 @@ from sentikit.functions.text import ENGLISH_STOP_WORDS, clean_text, strip_markup
 from sentikit.operators import profile
 from sentikit.operators.features import kept_reviews, label_indexer, term_buckets, with_tokens
 from sentikit.plans.murmur_sql import term_bucket_sql
+from sentikit.session import spread
 from sentikit.sources.tables import REVIEW_CORPUS, read_table
 
 # Columns a review job needs from the corpus.
@@ -25,7 +26,7 @@ def corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kept_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept rows with clean text, words and filtered words."""
-    return with_tokens(kept_reviews(corpus(spark, data_dir)))
+    return with_tokens(kept_reviews(spread(corpus(spark, data_dir))))
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
