@@ -75,8 +75,9 @@ def _learner(words: Broadcast, estimator: Word2Vec) -> Callable[[Iterator[pa.Rec
         if not len(own):
             return
         # A word starts from the same vector in every task, so that their results can be averaged.
-        start = [np.random.default_rng([seed, i]).random(size, np.float32) for i in own]
-        vectors, contexts = (np.array(start) - np.float32(0.5)) / size, np.zeros((len(own), size), np.float32)
+        # These are overlapping stretches of one random line: as good as unrelated, and quick to make.
+        line = (np.random.default_rng(seed).random(len(words.value) + size, np.float32) - np.float32(0.5)) / size
+        vectors, contexts = np.lib.stride_tricks.sliding_window_view(line, size)[own], np.zeros((len(own), size), np.float32)
         rng, odds = np.random.default_rng(seed), np.cumsum(counts**0.75)
         for at in range(0, rounds * len(ids), batch_words):
             part = np.arange(at, min(at + batch_words, rounds * len(ids))) % len(ids)
