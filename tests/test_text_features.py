@@ -1,6 +1,7 @@
 """Cleaning, tokens, hashing, TF-IDF, embeddings and scaling on small built rows."""
 
 import math
+import time
 
 import pytest
 from pyspark.ml.feature import StopWordsRemover
@@ -50,6 +51,27 @@ def test_cleaning_examples(spark):
     assert all(r.got == r.want for r in got)
 
 
+def test_cleaning_keeps_letters_and_spaces_of_all_characters(spark):
+    codes = spark.range(0x110000).where("id < 55296 or id > 57343")  # all but halves of surrogate pairs
+    chars = codes.select(F.decode(F.unhex(F.lpad(F.hex("id"), 8, "0")), "UTF-32").alias("c"))
+    kept = chars.where(clean_text(F.concat(F.lit("A"), "c", "c", F.lit("z"))) != "az").select("c").collect()
+    assert sorted(r.c for r in kept) == sorted(" ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz")
+
+
+def test_cleaning_takes_no_more_than_a_few_plain_passes_over_the_text(spark):
+    text = F.repeat(F.concat(F.lit("Well, it's a film (of 1999) that I'd see again. "), "id"), 25)
+    texts = spark.range(0, 20_000, 1, 4).select(text.alias("text"))
+
+    def seconds(column) -> float:
+        start = time.perf_counter()
+        texts.select(F.sum(F.length(column))).collect()
+        return time.perf_counter() - start
+
+    plain = F.regexp_replace("text", r"[\x00-\x1F!-@\[-`{-\x{10FFFF}]+", "")
+    times = [(seconds(clean_text("text")), seconds(plain)) for _ in range(4)]
+    assert min(t for t, _ in times) < 4 * min(t for _, t in times), times
+
+
 def test_cleaning_is_idempotent(spark, sf001):
     df = spark.read.parquet(f"{sf001}/review_corpus.parquet")
     once = df.select(clean_text("review").alias("c"))
