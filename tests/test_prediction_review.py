@@ -8,10 +8,12 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
-from sentikit.operators.explain import explain_predictions
+from sentikit.operators.explain import explain_predictions, word_scores
 from sentikit.operators.text_model import train_text_model
 from sentikit.plans import jobs, relabelling
 
+from tests.test_plans import plan_text
+
 WORDS = {"positive": ["great", "lovely", "fine"], "negative": ["awful", "dull", "poor"], "mixed": ["average", "middling"]}
 
 
@@ -48,6 +50,13 @@ def test_effects_equal_predicting_without_the_word(spark, classes):
     assert dict(found) == want and want
 
 
+def test_explaining_needs_no_shuffle_and_scores_words_in_tasks(spark):
+    reviews = made_up_reviews(spark, ("positive", "negative"), 10)
+    model = train_text_model(reviews, "word2vec", grid=(10,)).model
+    assert "Exchange" not in plan_text(explain_predictions(model, reviews))
+    assert "MapInArrow" in plan_text(word_scores(model))
+
+
 def named(table):
     """A model that names the class by the first letter of the text."""
     statement = f"SELECT *, 0D AS prediction, CASE {table} END AS predicted_sentiment FROM __THIS__"
