@@ -10,6 +10,7 @@ is an ordinary ``Word2VecModel``.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +23,10 @@ from pyspark.sql import functions as F
 from sentikit.session import run_dir
 
 # Words whose neighbours are learned in one step.
-BATCH_WORDS = 300
+BATCH_WORDS = 100
 # Each pair of neighbours weighs as much as one of these pairs with words drawn at random, which a batch shares.
 RANDOM_PAIRS = 5
-RANDOM_WORDS = 64
+RANDOM_WORDS = 21
 # A word that fills a batch moves by no more than this many times its mean gradient.
 MAX_STEP = 1.0
 PART_SCHEMA = "id int, n long, vector array<float>"
@@ -58,16 +59,38 @@ def _learner(words: Broadcast, estimator: Word2Vec) -> Callable[[Iterator[pa.Rec
         piece = (np.arange(len(text)) - np.searchsorted(text, text)) // longest
         return np.concatenate(ids), np.cumsum(np.diff(text, prepend=0).astype(bool) | np.diff(piece, prepend=0).astype(bool))
 
-    def neighbours(word: np.ndarray, sentence: np.ndarray, reach: np.ndarray, n: int) -> np.ndarray:
-        """How often each of ``n`` words has each other within its reach."""
-        pairs = [np.zeros(0, np.int64)]
-        for d in range(1, min(window, len(word) - 1) + 1):
-            left, right, together = word[:-d], word[d:], sentence[:-d] == sentence[d:]
-            pairs += [(left * n + right)[together & (reach[:-d] >= d)], (right * n + left)[together & (reach[d:] >= d)]]
-        return np.bincount(np.concatenate(pairs), minlength=n * n).reshape(n, n).astype(np.float32)
-
-    def share(x: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+    def distinct(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each row sorted, where a new number begins in it, and the place of every entry among the row's distinct numbers."""
+        order = np.argsort(rows, axis=1)
+        ordered = np.take_along_axis(rows, order, 1)
+        begins = np.diff(ordered, axis=1, prepend=-1) != 0
+        place = np.empty_like(order)
+        np.put_along_axis(place, order, np.cumsum(begins, axis=1) - 1, 1)
+        return ordered, begins, place
+
+    def batches_of(word: np.ndarray, sentence: np.ndarray, odds: np.ndarray, rng: np.random.Generator) -> Iterator[tuple]:
+        """Of every batch: its distinct words, how often each has each other within its reach, and words drawn at random.
+
+        Neighbours in the next batch count too, so the words that follow a batch belong to it as well.
+        """
+        n, width = len(word), batch_words + window
+        word, sentence = np.pad(word, (0, width)), np.pad(sentence, (0, width), constant_values=-1)
+        reach = rng.integers(1, window + 1, len(word), np.int8)
+        starts = np.arange(0, n, batch_words)
+        for at in range(0, len(starts), 100):  # a hundred batches are prepared together, which is quicker
+            spots = starts[at : at + 100, None] + np.arange(width)
+            words, begins, place = distinct(word[spots])
+            drawn, drawn_begins, _ = distinct(np.searchsorted(odds, rng.random((len(spots), random_words)) * odds[-1], side="right"))
+            text, far, left, pairs = sentence[spots], reach[spots], place[:, :batch_words], []
+            for d in range(1, window + 1):
+                right, together = place[:, d : d + batch_words], text[:, :batch_words] == text[:, d : d + batch_words]
+                pairs.append(np.where(together & (far[:, :batch_words] >= d), left * width + right, width**2))
+                pairs.append(np.where(together & (far[:, d : d + batch_words] >= d), right * width + left, width**2))
+            pairs = np.concatenate(pairs, axis=1)  # the last number stands for no pair
+            for i in range(len(spots)):
+                here = words[i][begins[i]]
+                near = np.bincount(pairs[i], minlength=width**2 + 1)[:-1].reshape(width, width)
+                yield here, near[: len(here), : len(here)].astype(np.float32), drawn[i][drawn_begins[i]]
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, sentence = read(batches)
@@ -79,17 +102,17 @@ def _learner(words: Broadcast, estimator: Word2Vec) -> Callable[[Iterator[pa.Rec
         line = (np.random.default_rng(seed).random(len(words.value) + size, np.float32) - np.float32(0.5)) / size
         vectors, contexts = np.lib.stride_tricks.sliding_window_view(line, size)[own], np.zeros((len(own), size), np.float32)
         rng, odds = np.random.default_rng(seed), np.cumsum(counts**0.75)
-        for at in range(0, rounds * len(ids), batch_words):
-            part = np.arange(at, min(at + batch_words, rounds * len(ids))) % len(ids)
-            step = first_step * max(1 - at / (rounds * len(ids)), 1e-4)
-            here, word = np.unique(place[part], return_inverse=True)
-            near = neighbours(word, sentence[part], rng.integers(1, window + 1, len(part)), len(here))
-            drawn = np.unique(np.searchsorted(odds, rng.random(random_words) * odds[-1], side="right"))
-            n_out, n_in, each = near.sum(1, keepdims=True), near.sum(0)[:, None], random_pairs / len(drawn)
+        passes = chain.from_iterable(batches_of(place, sentence, odds, rng) for _ in range(rounds))
+        n_batches = rounds * -(-len(ids) // batch_words)
+        for done, (here, near, drawn) in enumerate(passes):
+            step = first_step * max(1 - done / n_batches, 1e-4)
+            n_out, n_in, each = near.sum(1, keepdims=True), near.sum(0)[:, None], np.float32(random_pairs / len(drawn))
             x, y, z = vectors[here], contexts[here], contexts[drawn]
-            pull, push = near * share(-(x @ y.T)), -each * n_out * share(x @ z.T)
-            vectors[here] += np.minimum(step, max_step / np.maximum(n_out, 1)) * (pull @ y + push @ z)
-            contexts[here] += np.minimum(step, max_step / np.maximum(n_in, 1)) * (pull.T @ x)
+            # Each pair's share of its gradient, by the logistic function.
+            pull = near / (1 + np.exp(np.minimum(x @ y.T, 30)))
+            push = -each * n_out / (1 + np.exp(np.minimum(-(x @ z.T), 30)))
+            vectors[here] = x + np.minimum(step, max_step / np.maximum(n_out, 1)) * (pull @ y + push @ z)
+            contexts[here] = y + np.minimum(step, max_step / np.maximum(n_in, 1)) * (pull.T @ x)
             contexts[drawn] += min(step, max_step / max(each * n_out.sum(), 1)) * (push.T @ x)
         for at in range(0, len(own), 5_000):
             rows = vectors[at : at + 5_000].astype(np.float32)

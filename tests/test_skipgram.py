@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import numpy as np
 
+from sentikit.operators import skipgram
 from sentikit.operators.features import fit_word2vec, word2vec
 
 
@@ -33,3 +34,12 @@ def test_null_texts_and_words_are_passed_over_and_settings_are_kept(spark):
     model = fit_word2vec(spark.createDataFrame(rows, "filtered array<string>"), word2vec(output="e", vector_size=4))
     assert vectors(model).keys() == {"good", "film"}
     assert (model.getVectorSize(), model.getMinCount(), model.getOutputCol()) == (4, 5, "e")
+
+
+def test_neighbours_count_where_one_batch_ends_and_the_next_begins(spark, monkeypatch):
+    monkeypatch.setattr(skipgram, "BATCH_WORDS", 1)
+    # Texts made up for the test: "tea" and "coffee" stand beside the same word, "nail" beside another.
+    texts = spark.createDataFrame([(t.split(),) for t in ("tea cup", "coffee cup", "nail wood", "screw wood")] * 200, "filtered array<string>")
+    found = vectors(fit_word2vec(texts, word2vec(vector_size=10).setMaxIter(10)))
+    tea, coffee, nail = (found[w] / np.linalg.norm(found[w]) for w in ("tea", "coffee", "nail"))
+    assert tea @ coffee > 0.8 > tea @ nail
